@@ -28,9 +28,9 @@ def split_line(line: Column) -> Column:
     )
 
 
-def null_if_missing(text: Column) -> Column:
-    """Turn the `NULL_TEXTS` into null."""
-    return F.when(~text.isin(*NULL_TEXTS), text)
+def missing_as_null(fields: Column) -> Column:
+    """Turn the `NULL_TEXTS` among a line's fields into null."""
+    return F.transform(fields, lambda text: F.when(~text.isin(*NULL_TEXTS), text))
 
 
 def read_value(text: Column, kind: str, is_flag: bool = False) -> Column:

@@ -9,6 +9,7 @@ _YEAR = r"(?!0000)\d{4}"
 _DAY = rf"\d\d?/\d\d?/{_YEAR}|\d\d?-\d\d?-{_YEAR}|{_YEAR}-\d\d-\d\d"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 _TIME_TEXT = rf"\A *(?:{_DAY})(?: {_CLOCK})? *\z"
+_USUAL_TIME_TEXT = r"\A\d\d/\d\d/[12]\d\d\d (?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
 def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
@@ -24,23 +25,28 @@ def parse_dayfirst_date(text: Column) -> Column:
     """Read the date in a store's time text, or give null if the text is unreadable.
 
     Readable are ``d/m/yyyy``, ``d-m-yyyy`` and ``yyyy-mm-dd``, each with an optional ``h:mm`` or
-    ``h:mm:ss``. A slash date that is impossible day-first is read month-first. This runs on every
-    raw row, so it matches one pattern and casts, which is cheaper than trying format after format.
+    ``h:mm:ss``. A slash date that is impossible day-first is read month-first.
+
+    This runs on every raw row. Matching a pattern and casting is cheaper than trying format after
+    format, and the tills' usual ``dd/mm/yyyy hh:mm`` is cheaper still when read by position.
     """
+    by_position = _try_date(text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     day_text = F.substring_index(F.trim(text), " ", 1)
     first, second, year = _three_parts(day_text, "/")
     slashed = F.coalesce(_try_date(year, second, first), _try_date(year, first, second))
     dashed = F.coalesce(day_text.try_cast("date"), _try_date(*_three_parts(day_text, "-")[::-1]))
-    return F.when(text.rlike(_TIME_TEXT), F.when(text.contains("/"), slashed).otherwise(dashed))
+    return F.coalesce(
+        F.when(text.rlike(_USUAL_TIME_TEXT), by_position),
+        F.when(text.rlike(_TIME_TEXT), F.when(text.contains("/"), slashed).otherwise(dashed)),
+    )
 
 
 def parse_dayfirst(text: Column, date: Column | None = None) -> Column:
     """Read time text as a UTC timestamp. Pass ``date`` if the text's date is already parsed."""
-    clock = F.split_part(F.trim(text), F.lit(" "), F.lit(2))
-    seconds = sum(
-        F.coalesce(F.split_part(clock, F.lit(":"), F.lit(part)).try_cast("byte"), F.lit(0)) * unit
-        for part, unit in enumerate((3600, 60, 1), start=1)
-    )
+    clock = F.when(text.contains(":"), F.substring_index(F.trim(text), " ", -1)).otherwise("0:00")
+    with_seconds = F.when(F.length(clock) > 5, clock).otherwise(F.concat(clock, F.lit(":00")))
+    hour, minute, second = (part.try_cast("int") for part in _three_parts(with_seconds, ":"))
+    seconds = (hour.cast("long") * 60 + minute) * 60 + second
     return utc_time(parse_dayfirst_date(text) if date is None else date, seconds)
 
 

@@ -1,5 +1,7 @@
 """Arithmetic with the rules on missing values that all reports follow."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,20 @@ def total(number: Column | str) -> Column:
 def cut_toward_zero(number: Column) -> Column:
     """Drop a double's fraction. Unlike a cast to an integer type, this cannot overflow."""
     return F.nanvl(number - number % 1, number)
+
+
+def whole_part_below(number: Column, bound: float) -> Column:
+    """Whether ``cut_toward_zero(number) < bound``, as one comparison."""
+    least = float(math.ceil(bound))
+    return number < least if least > 0 else number - least <= -1
+
+
+def whole_part_above(number: Column, bound: float) -> Column:
+    """Whether ``cut_toward_zero(number) > bound``, as one comparison."""
+    most = float(math.floor(bound))
+    return number > most if most < 0 else number - most >= 1
+
+
+def whole_part_within(number: Column, low: float, high: float) -> Column:
+    """Whether a number lies within inclusive bounds once its fraction is dropped."""
+    return ~(whole_part_below(number, low) | whole_part_above(number, high))

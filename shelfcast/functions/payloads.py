@@ -1,20 +1,21 @@
 """Reading the JSON payload of a scoring request.
 
 Spark's JSON parser gives ``300.5`` and ``"300.5"`` as the same text, but only the first is a
-number. So before parsing, every string in the payload gets a mark in front, field names included.
+number. So before parsing, every string in the payload is marked with a space in front, field
+names included.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "'"
+_MARK = " "
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
 }
-_WHOLE_NUMBER = rf"\A{_MARK}?\s*+[+-]?\d++\s*+\z"
+_WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
 
 
 def marked(name: str) -> str:
@@ -34,7 +35,10 @@ def parse_payload(payload: Column) -> Column:
     two list elements. The second has an unmarked key, which no payload can supply: reaching it
     proves that nothing was left over.
     """
-    text = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
+    # Without escapes every quote opens or closes a string, and a space after either is harmless.
+    text = F.when(
+        payload.contains("\\"), F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
+    ).otherwise(F.replace(payload, F.lit('"'), F.lit(f'"{_MARK}')))
     pair = F.concat(F.lit("["), text, F.lit(',{"end":""}]'))
     return F.from_json(pair, "array<map<string,string>>", _STRICT_JSON)
 
@@ -62,4 +66,4 @@ def read_number(value: Column, decimals_allowed: Column) -> Column:
     """
     readable = (decimals_allowed & ~value.startswith(_MARK)) | value.rlike(_WHOLE_NUMBER)
     # The parser gives a number beyond the range of a double as "Infinity", quotes included.
-    return F.when(readable, F.btrim(value, F.lit(_MARK + '"')).try_cast("double"))
+    return F.when(readable, F.replace(value, F.lit('"')).try_cast("double"))

@@ -29,13 +29,13 @@ class WeeklySalesTable(ItemView):
     @property
     def applied_loads(self) -> list[str]:
         """The names of the loads that the table holds."""
-        return self.note.get("loads", [])
+        return self.progress or []
 
     def apply_load(self, name: str, movement: DataFrame) -> None:
         """Add a load of raw sales, unless a load of that name has been added before."""
         if name not in self.applied_loads:
             spans = weekly.item_weeks(cohort.dated_sales(movement))
-            self.apply(spans, {"loads": [*self.applied_loads, name]})
+            self.apply(spans, [*self.applied_loads, name])
 
     def apply_monthly_loads(self, movement: DataFrame) -> None:
         """Add raw sales as one load per month of delivery, in order. Each month must be complete."""

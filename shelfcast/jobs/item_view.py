@@ -2,77 +2,69 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM
 from shelfcast.functions.combine import any_of
+from shelfcast.operators.cohort import History
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.scratch import materialize, materialize_and_measure
 
-
-class History(NamedTuple):
-    """The first and the last sale date of all items so far."""
-
-    start: date | None = None
-    end: date | None = None
-
-    def extended(self, *days: date | None) -> "History":
-        """The history that also covers these days."""
-        known = [day for day in (*self, *days) if day]
-        return History(min(known), max(known)) if known else self
+MAX_SPAN_FOLDERS = 16
 
 
 class ItemView(ABC):
     """A stored result whose rows for an item follow from its sale spans and the `History`.
 
-    The spans are kept in a state table, so earlier raw sales are never read again. New spans
-    rewrite only the items that they touch, and those that the longer history affects. The view is
-    written before the state: after a stop between the two, applying the same spans again writes
-    the same view rows.
+    The spans are kept beside the result, so earlier raw sales are never read again. New spans
+    rewrite only the items that they touch, and those that the longer history affects. Spans, result
+    and progress are published in one step, so a stopped update leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.state = KeyedTable(spark, f"{path}/state", [ITEM])
-        self.view = KeyedTable(spark, f"{path}/view", [ITEM])
+        self.table = KeyedTable(spark, path, [ITEM])
 
     @abstractmethod
     def combine(self, spans: DataFrame) -> DataFrame:
-        """Merge stored and new spans."""
+        """Merge spans that came at different times."""
 
     @abstractmethod
     def derive(self, spans: DataFrame) -> DataFrame:
-        """Compute view rows from items' whole spans, ``history_start`` and ``history_end``."""
+        """Compute result rows from items' whole spans, ``history_start`` and ``history_end``."""
 
     def affected(self, before: History, now: History) -> list[Column]:
-        """Conditions on stored spans whose items can change without a sale of their own."""
+        """Conditions on the spans of items that can change without a sale of their own."""
         return [F.col("first_sold") == before.start] if now.start != before.start else []
 
     @property
-    def note(self) -> dict[str, Any]:
-        """The note of the last finished `apply`."""
-        return self.state.note
+    def progress(self) -> Any:
+        """What the last finished `apply` recorded, or None before the first."""
+        return self.table.note.get("progress")
 
     def read(self) -> DataFrame:
-        """The current rows of the view."""
-        return self.view.read()
-
-    def apply(self, spans: DataFrame, note: dict[str, Any]) -> None:
-        """Take in the spans of new sales, and record the note in the same step."""
-        spans, new = materialize_and_measure(
-            spans, start=F.min("first_sold"), end=F.max("last_sold")
-        )
-        before = History(*map(date.fromisoformat, self.note.get("history", ())))
-        now = before.extended(new["start"], new["end"])
-        if self.state.exists:
-            items = spans.select(ITEM)
-            if conditions := self.affected(before, now):
-                items = items.union(self.state.read().where(any_of(conditions)).select(ITEM))
-            stored = self.state.read(only=items.distinct())
-            spans = materialize(self.combine(stored.unionByName(spans)))
-
-        history = {f"history_{name}": F.lit(day).cast("date") for name, day in now._asdict().items()}
-        self.view.merge(self.derive(spans.withColumns(history)), spans.select(ITEM).distinct())
-        self.state.merge(spans, note={**note, "history": [day.isoformat() for day in now if day]})
+        """The current result."""
+        return self.table.read()
+
+    def apply(self, spans: DataFrame, progress: Any) -> None:
+        """Take in the spans of new sales, and record any JSON value as the caller's progress."""
+        journal, note = self.table.journal, self.table.note
+        folders = [*note.get("spans", ()), journal.write(spans)]
+        items = journal.read(folders[-1:], spans.schema)
+        before = History(*map(date.fromisoformat, note.get("history", ())))
+        now = before.extended(*items.agg(F.min("first_sold"), F.max("last_sold")).first())
+
+        if len(folders) > MAX_SPAN_FOLDERS:
+            folders = [journal.write(self.combine(journal.read(folders, spans.schema)))]
+        known = journal.read(folders, spans.schema)
+        if conditions := self.affected(before, now):
+            items = items.union(known.where(any_of(conditions)))
+        items = items.select(ITEM).distinct()
+        if self.table.exists:
+            known = known.join(items, ITEM, "semi")
+
+        dates = {f"history_{end}": F.lit(day).cast("date") for end, day in now._asdict().items()}
+        result = self.derive(self.combine(known.repartition(ITEM)).withColumns(dates))
+        history = [day.isoformat() for day in now if day]
+        self.table.merge(result, items, {"progress": progress, "spans": folders, "history": history})

@@ -15,16 +15,12 @@ def screen_requests(
 ) -> DataFrame:
     """Give each request's status, and overwrite the quarantine with the rejected ones."""
     rejected = F.col("status") != validation.OK
-    # Only rejected payloads are needed again, so the others stay out of the shuffle.
-    checked = validation.validate(requests, contract).select(
-        "request_id",
-        "received_at",
-        "channel",
-        "status",
-        "failed_column",
-        F.when(rejected, F.col("payload")).alias("payload"),
+    checked = validation.validate(validation.once_per_request(requests), contract)
+    checked = materialize(
+        checked.select(*requests.columns, "status", "failed_column").withColumn(
+            "payload", F.when(rejected, F.col("payload"))
+        )
     )
-    checked = materialize(validation.once_per_request(checked))
     snapshot(checked.where(rejected), quarantine_path)
     return checked.drop("received_at", "payload")
 
@@ -33,10 +29,9 @@ def write_answers(
     requests: DataFrame, forest: Forest, contract: RangeContract, path: str
 ) -> DataFrame:
     """Overwrite ``path`` with one JSON answer per request, and return the answers as read back."""
-    answers = scoring.answer_requests(requests, forest, contract).select(
-        "request_id", *scoring.ANSWER_COLUMNS, "expected_min", "expected_max"
-    )
-    answers = scoring.with_error_details(validation.once_per_request(answers), forest, contract)
+    answers = scoring.answer_requests(validation.once_per_request(requests), forest, contract)
+    answers = answers.select("request_id", *scoring.ANSWER_COLUMNS, "expected_min", "expected_max")
+    answers = scoring.with_error_details(answers, forest, contract)
     answers.write.mode("overwrite").json(path)
     return requests.sparkSession.read.schema(answers.schema).json(path)
 

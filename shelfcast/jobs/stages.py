@@ -76,15 +76,19 @@ class Stages:
 
     spark: SparkSession
     paths: StagePaths
-    features: FeatureSettings = FeatureSettings()
+    settings: FeatureSettings = FeatureSettings()
     split: SplitSettings = SplitSettings()
     search: SearchSettings = SearchSettings()
     source_format: str = "parquet"
 
     def run_all(self) -> DataFrame:
-        """Run the stages that are not up to date, and return the model's train and test results."""
+        """Run the stages that are not up to date, and return the `results`."""
         for name in STAGE_NAMES:
             self.run(name)
+        return self.results()
+
+    def results(self) -> DataFrame:
+        """The model's train and test results, as the train stage last wrote them."""
         return self.spark.read.parquet(self.paths.results)
 
     def run(self, name: str) -> bool:
@@ -120,7 +124,7 @@ class Stages:
         sides = [paths.train, paths.test]
         return {
             "snapshot": _Stage(self._snapshot, sources, raw, self.source_format),
-            "features": _Stage(self._features, raw, [paths.features], self.features),
+            "features": _Stage(self._features, raw, [paths.features], self.settings),
             "split": _Stage(self._split, [paths.features], sides, self.split),
             "train": _Stage(
                 self._train, sides, [paths.results], self.search, (paths.model, paths.metrics)
@@ -148,7 +152,7 @@ class Stages:
     def _features(self) -> None:
         movement = read_checked(self.spark, self.paths.raw_movement, source_columns(MOVEMENT))
         waste = read_checked(self.spark, self.paths.raw_adjustments, source_columns(ADJUSTMENTS))
-        write_feature_csv(launch_features(movement, waste, self.features), self.paths.features)
+        write_feature_csv(launch_features(movement, waste, self.settings), self.paths.features)
 
     def _split(self) -> None:
         features = read_feature_csv(self.spark, self.paths.features)
@@ -156,7 +160,7 @@ class Stages:
 
     def _train(self) -> None:
         rows = training.read_split(self.spark, self.paths.train, self.paths.test)
-        inputs = input_columns(self.features.weeks)
+        inputs = input_columns(self.settings.weeks)
         results = training.train_and_measure(
             rows, ITEM, self.search, self.paths.model, self.paths.metrics, inputs
         )

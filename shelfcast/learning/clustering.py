@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LABEL
 from shelfcast.functions.combine import all_of
 from shelfcast.learning.datasets import in_fixed_layout, input_assembler
-from shelfcast.sources.scratch import materialize_and_measure
 
 MAX_ITERATIONS = 200
 MAX_STARTS = 10
@@ -40,11 +39,10 @@ def assign_clusters(
     # k-means can end with an empty cluster. That is rare, and another start cures it.
     for attempt in range(MAX_STARTS):
         model = KMeans(k=clusters, seed=seed + attempt, maxIter=MAX_ITERATIONS).fit(vectors)
-        numbered = model.transform(vectors).select(
+        assigned = model.transform(vectors).select(
             *shapes.columns, (F.col("prediction") + 1).alias("cluster_no")
         )
-        assigned, found = materialize_and_measure(numbered, used=F.collect_set("cluster_no"))
-        if len(found["used"]) == clusters:
+        if assigned.select("cluster_no").distinct().count() == clusters:
             return assigned
     raise RuntimeError(f"the shapes are too alike to fill {clusters} clusters")
 

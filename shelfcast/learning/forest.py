@@ -3,6 +3,7 @@
 Scoring this way needs no join, no shuffle and no Python worker, and works on streams as well.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -45,26 +46,39 @@ class Forest:
     inputs: tuple[str, ...] = MODEL_INPUTS
 
     def score(self) -> Column:
-        """The probability of success: the mean share of the leaves that a row reaches."""
+        """The mean share of the leaves that a row reaches, or null if it lacks an input."""
         # Written as SQL text, since building hundreds of Columns costs a JVM call for each.
+        complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.inputs)
         shares = [self._tree_sql(tree) for tree in self.trees]
-        return F.expr(f"{_nested_sum(shares)} / {len(shares)}")
+        return F.expr(f"if({complete}, {_nested_sum(shares)} / {len(shares)}, NULL)")
 
     def prediction(self) -> Column:
         """The class, 0 or 1."""
         return classify(self.score())
 
-    def _tree_sql(self, tree: Tree) -> str:
-        cases = (
-            f"WHEN {' AND '.join(map(self._condition_sql, conditions)) or 'true'}"
-            f" THEN double('{share!r}')"
-            for conditions, share in tree
+    def _tree_sql(self, leaves: Sequence[Leaf]) -> str:
+        """Nest the leaves by their conditions, so that a row tests only those on its path."""
+        if not leaves:
+            return "NULL"
+        if not leaves[0].conditions:
+            return f"double('{leaves[0].success_share!r}')"
+        tests = Counter((c.input_no, c.threshold) for leaf in leaves for c in leaf.conditions)
+        input_no, threshold = max(tests, key=tests.get)
+        above, rest = (
+            self._tree_sql(_leaves_given(leaves, Condition(input_no, side, threshold)))
+            for side in (True, False)
         )
-        return f"CASE {' '.join(cases)} END"
+        return f"if({quoted(self.inputs[input_no - 1])} > double('{threshold!r}'), {above}, {rest})"
 
-    def _condition_sql(self, condition: Condition) -> str:
-        column = quoted(self.inputs[condition.input_no - 1])
-        return f"{column} {'>' if condition.above else '<='} double('{condition.threshold!r}')"
+
+def _leaves_given(leaves: Sequence[Leaf], known: Condition) -> list[Leaf]:
+    """The leaves that can still hold once a condition is known to, without that condition."""
+    opposite = known._replace(above=not known.above)
+    return [
+        leaf._replace(conditions=tuple(c for c in leaf.conditions if c != known))
+        for leaf in leaves
+        if opposite not in leaf.conditions
+    ]
 
 
 def _nested_sum(terms: Sequence[str]) -> str:

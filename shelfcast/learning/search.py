@@ -45,7 +45,7 @@ def draw_points(search: SearchSettings) -> list[ForestSettings]:
     """Draw the grid points to try, without repeats."""
     grid = [
         ForestSettings(*point, success_weight=search.success_weight, seed=search.seed)
-        for point in product(search.num_trees, search.max_features, search.max_depth)
+        for point in product(search.num_trees, map(str, search.max_features), search.max_depth)
     ]
     return random.Random(search.seed).sample(grid, min(search.trials, len(grid)))
 

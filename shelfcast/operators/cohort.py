@@ -1,11 +1,8 @@
-"""Finding the new items, and the sales that count toward their features and labels.
-
-Several functions take a ``scope``: columns, such as the store, within whose groups all rules apply
-separately. Without one they apply to the whole chain.
-"""
+"""Finding the new items, and the sales that count toward their features and labels."""
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +13,7 @@ from shelfcast.functions.dates import maturity_date, parse_dayfirst_date, week_s
 from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.settings import FeatureSettings
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 # What is kept of a raw sales record. Its weight and the source's calendar fields are not used.
 TRANSACTION_COLUMNS = (
@@ -29,6 +26,18 @@ TRANSACTION_COLUMNS = (
 )
 
 
+class History(NamedTuple):
+    """The first and the last sale date of all items so far."""
+
+    start: date | None = None
+    end: date | None = None
+
+    def extended(self, *days: date | None) -> "History":
+        """The history that also covers these days."""
+        known = [day for day in (*self, *days) if day]
+        return History(min(known), max(known)) if known else self
+
+
 def with_sale_dates(movement: DataFrame) -> DataFrame:
     """Add ``sale_date`` and ``week_date``, null for unreadable times, and turn NaN into null."""
     sale_date = evaluated_once(parse_dayfirst_date(F.col("sold_at")))
@@ -67,18 +76,16 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     )
 
 
-def with_history_start(spans: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``history_start``, the first date on which any named item was sold.
+def history_start() -> Column:
+    """Aggregate spans to ``history_start``, the first date on which any named item was sold."""
+    return F.min(F.when(F.col(ITEM).isNotNull(), F.col("first_sold"))).alias("history_start")
 
-    The spans are materialized on the way, so the raw sales behind them are read only once.
-    """
-    start = F.min(F.when(F.col(ITEM).isNotNull(), F.col("first_sold")))
-    if not scope:
-        spans, history = materialize_and_measure(spans, start=start)
-        return spans.withColumn("history_start", F.lit(history["start"]).cast("date"))
+
+def with_history_start(spans: DataFrame) -> DataFrame:
+    """Add the `history_start`. The spans are materialized, so their raw sales are read once."""
     spans = materialize(spans)
-    starts = spans.groupBy(*scope).agg(start.alias("history_start"), F.count("*").alias("_spans"))
-    return join_lookup(spans, starts, scope, "_spans").drop("_spans")
+    (start,) = spans.agg(history_start()).first()
+    return spans.withColumn("history_start", F.lit(start).cast("date"))
 
 
 def attach_lifespan(spans: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

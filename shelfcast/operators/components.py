@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.sources.scratch import materialize, materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Throughout, an edge points from its greater end to its lesser one.
     links = _settle(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
     while True:
-        neighbours, state = materialize_and_measure(
-            _least_neighbours(links.union(links.select("root", "node"))),
-            unsettled=F.count_if((F.col("least") < F.col("node")) & (F.col("degree") > 1)),
-        )
-        if not state["unsettled"]:
+        neighbours = materialize(_least_neighbours(links.union(links.select("root", "node"))))
+        # The components are stars once a node with a lesser neighbour has no other.
+        if neighbours.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return links
         links = _small_star(_large_star(links, neighbours))
 

@@ -55,18 +55,27 @@ def month_end_labels(movement: DataFrame, settings: FeatureSettings) -> DataFram
     """Each item's label as it stood at the end of every month that had a delivery.
 
     The raw sales are rolled up once, by month of delivery. Only those weekly totals are repeated
-    for each later month.
+    for each later month, and only after the shuffle that brings an item's weeks together.
     """
     month_end = F.last_day(utc_date(F.col("delivered_at")))
-    month_ends = sorted(day for (day,) in movement.select(month_end).distinct().collect())
-    calendar = F.lit(month_ends).cast("array<date>")
-    loads = weekly.item_weeks(cohort.dated_sales(movement).withColumn("load", month_end), ["load"])
-    repeated = loads.withColumn("as_of_date", F.explode(calendar)).where("as_of_date >= load")
+    records = cohort.with_sale_dates(movement).withColumn("load", month_end)
+    loads = materialize(weekly.item_weeks(records, ["load"]))
+    history, months = cohort.History(), []
+    for day, start in sorted(loads.groupBy("load").agg(cohort.history_start()).collect()):
+        history = history.extended(start)
+        months.append(F.struct(F.lit(day), F.lit(history.start).cast("date")))
+    calendar = F.array(*months).cast("array<struct<as_of_date:date,history_start:date>>")
+    repeated = (
+        loads.where(cohort.is_dated_sale())
+        .repartition(ITEM)
+        .select("*", F.inline(calendar))
+        .where(F.col("as_of_date") >= F.col("load"))
+    )
 
     scope = ["as_of_date"]
-    weeks = cohort.with_history_start(weekly.merge_item_weeks(repeated, scope), scope)
+    weeks = weekly.merge_item_weeks(repeated, [*scope, "history_start"])
     sales = weekly.keep_new_item_weeks(weeks, settings, scope)
-    final_label = F.when(F.col("as_of_date") == F.array_max(calendar), F.col(LABEL))
+    final_label = F.when(F.col("as_of_date") == F.array_max(calendar["as_of_date"]), F.col(LABEL))
     return (
         label_launches(sales, settings.percentile, scope)
         .groupBy("as_of_date", ITEM)
@@ -79,13 +88,14 @@ def store_labels(movement: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Label launches within each store, beside their chain-wide label. Reads the sales once."""
 
     def label(weeks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        sales = weekly.keep_new_item_weeks(cohort.with_history_start(weeks, scope), settings, scope)
+        sales = weekly.keep_new_item_weeks(weeks, settings, scope)
         return label_launches(sales, settings.percentile, scope)
 
     store_weeks = materialize(weekly.item_weeks(cohort.dated_sales(movement), [STORE]))
-    chain = label(weekly.merge_item_weeks(store_weeks))
+    chain = label(cohort.with_history_start(weekly.merge_item_weeks(store_weeks)))
+    starts = store_weeks.groupBy(STORE).agg(cohort.history_start(), F.count("*").alias("weeks"))
     return (
-        label(store_weeks.where(F.col(STORE).isNotNull()), [STORE])
+        label(join_lookup(store_weeks, starts, [STORE], "weeks"), [STORE])
         .join(chain.select(*LAUNCH, F.col(LABEL).alias("chain_success")), list(LAUNCH), "left")
         .select(STORE, *LAUNCH, "weeks_count", "average_sales", "threshold", LABEL, "chain_success")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.combine import any_of
 from shelfcast.functions.numbers import total
-from shelfcast.sources.scratch import materialize_and_measure
+from shelfcast.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 5_000
@@ -31,12 +31,11 @@ def join_lookup(
         row_count: The lookup's column that says how many rows have the key.
     """
     keys = list(keys)
-    lookup, size = materialize_and_measure(
-        lookup, bytes=total(_row_bytes(lookup)), rows=total(row_count)
-    )
-    if size["bytes"] <= BROADCAST_BYTES:
+    lookup = materialize(lookup)
+    size, all_rows = lookup.agg(total(_row_bytes(lookup)), total(row_count)).first()
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = lookup.where(F.col(row_count) > size["rows"] / MAX_HOT_KEYS)
+    hot = lookup.where(F.col(row_count) > all_rows / MAX_HOT_KEYS)
     # Rows with a null key match nothing. They stay in place too, since they would all hash alike.
     flagged = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
     stays = F.col("_hot").isNotNull() | any_of(F.col(key).isNull() for key in keys)

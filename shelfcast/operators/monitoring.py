@@ -26,7 +26,7 @@ def _with_received_date(requests: DataFrame) -> DataFrame:
 
 def rejections_by_day(requests: DataFrame, contract: RangeContract) -> DataFrame:
     """Rejected requests per day, channel, reason and field, beside all requests of that day."""
-    checked = validation.once_per_request(validation.validate(requests, contract))
+    checked = validation.validate(validation.once_per_request(requests), contract)
     # Callers choose the field names, so a day can have any number of these groups.
     outcomes = materialize(
         _with_received_date(checked)
@@ -48,13 +48,13 @@ def model_agreement(
     """Replay accepted requests through two forests, and count their classes per day and channel."""
     inputs = list(dict.fromkeys(live.inputs + candidate.inputs))
     scored = (
-        validation.validate(requests, contract, inputs)
+        validation.validate(validation.once_per_request(requests), contract, inputs)
         .where(F.col("status") == validation.OK)
         .withColumns({"live": live.score(), "candidate": candidate.score()})
     )
     by_live, by_candidate = (classify(F.col(name)) == 1 for name in ("live", "candidate"))
     return (
-        _with_received_date(validation.once_per_request(scored))
+        _with_received_date(scored)
         .groupBy(*DAY_AND_CHANNEL)
         .agg(
             F.count("*").alias("request_count"),
@@ -81,7 +81,7 @@ def input_drift(
     for name, cut in deciles.select("column_name", "nearest_rank").collect():
         cuts[name].append(cut)
 
-    requested = validation.once_per_request(validation.with_inputs(requests, inputs))
+    requested = validation.with_inputs(validation.once_per_request(requests), inputs)
     weeks = requested.withColumn(WEEK, week_start(utc_date(F.col("received_at"))))
     # One row for each input, so it is safe to broadcast.
     expected = _bin_shares(training, cuts).select("field_name", F.col("shares").alias("expected"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.columns import LABEL, LAUNCH_ID
 from shelfcast.functions.combine import quoted
-from shelfcast.functions.numbers import cut_toward_zero, nan_to_null
+from shelfcast.functions.numbers import nan_to_null, whole_part_above, whole_part_below
 from shelfcast.operators.ordering import running_totals
 from shelfcast.operators.percentiles import exact_percentiles
 from shelfcast.sources.range_contract import Bounds, RangeContract
@@ -72,28 +72,34 @@ def contract_coverage(
     features: DataFrame, contract: RangeContract, inputs: Sequence[str]
 ) -> DataFrame:
     """For each input, how many labelled launches the contract's bounds would refuse."""
-    bounds = {name: contract.bounds_of(name) for name in inputs}
-    below = {name: cut_toward_zero(F.col(name)) < bounds[name].min for name in inputs}
-    above = {name: cut_toward_zero(F.col(name)) > bounds[name].max for name in inputs}
-    outside = {name: below[name] | above[name] for name in inputs}
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(bounds[name].min).alias("min_allowed"),
-            F.lit(bounds[name].max).alias("max_allowed"),
-            F.min(name).alias("min_seen"),
-            F.max(name).alias("max_seen"),
-            F.count_if(below[name]).alias("below_count"),
-            F.count_if(above[name]).alias("above_count"),
-            F.count_if(outside[name] & (F.col(LABEL) == 1)).alias("refused_successes"),
-            F.count_if(outside[name] & (F.col("reasons") == 1)).alias("only_reason_count"),
+    cells, reasons = [], F.lit(0)
+    for name in inputs:
+        low, high = contract.bounds_of(name)
+        below, above = whole_part_below(F.col(name), low), whole_part_above(F.col(name), high)
+        reasons += (below | above).cast("int")
+        cells.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(low).alias("min_allowed"),
+                F.lit(high).alias("max_allowed"),
+                F.col(name).alias("value"),
+                below.alias("below"),
+                above.alias("above"),
+            )
         )
-        for name in inputs
-    ]
+    outside = F.col("below") | F.col("above")
     return (
-        features.withColumn("reasons", sum(flag.cast("int") for flag in outside.values()))
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        features.withColumn("reasons", reasons)
+        .select(LABEL, "reasons", F.inline(F.array(*cells)))
+        .groupBy("column_name", "min_allowed", "max_allowed")
+        .agg(
+            F.min("value").alias("min_seen"),
+            F.max("value").alias("max_seen"),
+            F.count_if("below").alias("below_count"),
+            F.count_if("above").alias("above_count"),
+            F.count_if(outside & (F.col(LABEL) == 1)).alias("refused_successes"),
+            F.count_if(outside & (F.col("reasons") == 1)).alias("only_reason_count"),
+        )
     )
 
 

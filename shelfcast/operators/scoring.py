@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import request_name
 from shelfcast.functions.combine import first_match
-from shelfcast.functions.numbers import cut_toward_zero
+from shelfcast.functions.numbers import whole_part_within
 from shelfcast.learning.forest import Forest
 from shelfcast.operators.validation import (
     FORM,
@@ -91,7 +91,7 @@ def predict_within_ranges(
 ) -> DataFrame:
     """Score the feature rows that the contract admits, and name the first bad input of the rest."""
     first_outside = first_match(
-        (~cut_toward_zero(F.col(name)).between(*contract.bounds_of(name)), name)
+        (~whole_part_within(F.col(name), *contract.bounds_of(name)), name)
         for name in forest.inputs
     )
     admitted = F.col("failed_column").isNull()

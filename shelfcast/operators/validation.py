@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_INPUTS, request_name
 from shelfcast.functions import payloads
-from shelfcast.functions.combine import evaluated_once
-from shelfcast.functions.numbers import cut_toward_zero
+from shelfcast.functions.combine import evaluated_once, first_match
+from shelfcast.functions.numbers import cut_toward_zero, whole_part_within
 from shelfcast.sources.range_contract import RangeContract
 
 API, FORM = "api", "form"
@@ -21,9 +21,9 @@ OUT_OF_RANGE = "not_in_range"
 MISSING_FIELD = "missing_cols"
 
 
-def once_per_request(rows: DataFrame) -> DataFrame:
-    """Drop the copies of requests that were logged more than once."""
-    return rows.dropDuplicates(["request_id"])
+def once_per_request(requests: DataFrame) -> DataFrame:
+    """Drop the copies of requests that were logged again, before they cost any parsing."""
+    return requests.dropDuplicates(["request_id"])
 
 
 def _with_fields(requests: DataFrame) -> DataFrame:
@@ -70,33 +70,27 @@ def validate(
     Of a payload's failing fields the first one decides. An absent field is reported only if all
     fields that are present pass.
     """
-    keys = F.map_keys("fields")
-    known = F.lit([payloads.marked(request_name(name)) for name in inputs])
-
-    def failure(key: Column, status: Column) -> Column:
-        place = F.array_position(keys, key)
-        found = F.struct(place.alias("place"), status.alias("status"), key.alias("key"))
-        return F.when(status.isNotNull() & (place > 0), found)
-
-    failures = [failure(F.get(F.array_except(keys, known), 0), F.lit(UNKNOWN_FIELD))]
-    for no, name in enumerate(inputs):
-        value = F.col(name)
-        inside = cut_toward_zero(value).between(*contract.bounds_of(name))
-        status = F.when(value.isNull(), BAD_VALUE).when(~inside, OUT_OF_RANGE)
-        failures.append(failure(known[no], status))
-
-    first, absent = F.col("first_failure"), F.col("first_absent")
-    status = (
-        F.when(F.col("fields").isNull(), BAD_PAYLOAD)
-        .when(first.isNotNull(), first["status"])
-        .when(absent.isNotNull(), MISSING_FIELD)
-        .otherwise(OK)
+    known = [payloads.marked(request_name(name)) for name in inputs]
+    passing = [
+        F.when(whole_part_within(F.col(name), *contract.bounds_of(name)), key)
+        for name, key in zip(inputs, known)
+    ]
+    # Listing the known fields after the payload's own makes absent ones fail last.
+    keys, failed = F.map_keys("fields"), F.col("failed_column")
+    first_failing = F.get(F.array_except(F.concat(keys, F.lit(known)), F.array(*passing)), 0)
+    status = first_match(
+        [
+            (F.col("fields").isNull(), BAD_PAYLOAD),
+            (failed.isNull(), OK),
+            (~F.array_contains(keys, failed), MISSING_FIELD),
+            (~failed.isin(known), UNKNOWN_FIELD),
+            *[((failed == key) & F.isnull(name), BAD_VALUE) for name, key in zip(inputs, known)],
+        ],
+        otherwise=OUT_OF_RANGE,
     )
     return (
         with_inputs(requests, inputs)
-        .withColumn("first_failure", F.least(*failures))
-        .withColumn("first_absent", F.get(F.array_except(known, keys), 0))
-        .withColumn("status", evaluated_once(status))
-        .withColumn("failed_column", payloads.unmarked(F.coalesce(first["key"], absent)))
-        .drop("fields", "first_failure", "first_absent")
+        .withColumn("failed_column", evaluated_once(first_failing))
+        .withColumns({"status": status, "failed_column": payloads.unmarked(failed)})
+        .drop("fields")
     )

@@ -2,6 +2,8 @@
 
 Every cohort rule can be decided on an item's weekly totals. So the raw sales are rolled up first,
 in one pass that aggregates before it shuffles, and all later steps work on that far smaller table.
+
+A ``scope`` lists columns, such as the store, within whose groups the rules apply separately.
 """
 
 from collections.abc import Sequence

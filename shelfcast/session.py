@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame uses it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column takes longer than planning the query.

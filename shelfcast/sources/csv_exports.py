@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.combine import evaluated_once, first_match
-from shelfcast.functions.csv_fields import null_if_missing, read_value, split_line
+from shelfcast.functions.csv_fields import missing_as_null, read_value, split_line
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.session import fallback_options
-from shelfcast.sources.schemas import EXPORT_FIELDS
+from shelfcast.sources.schemas import EXPORT_FIELDS, source_columns
 from shelfcast.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+LINES_PER_CHUNK = 10_000
 
 
 def _header_names(line: Column) -> Column:
@@ -62,7 +63,9 @@ def head_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     # The ids rise within a block. They are kept, because another scan could hand out others.
     place = F.struct("file_block_start", F.monotonically_increasing_id().alias("id"))
-    placed = materialize(lines.withColumn("place", F.when(line != "", place)))
+    # Packing more small files into a task keeps the tables made of them from fragmenting.
+    with fallback_options(lines.sparkSession, {"spark.sql.files.openCostInBytes": 256 * 1024}):
+        placed = materialize(lines.withColumn("place", F.when(line != "", place)))
     headers = placed.groupBy("file_path").agg(
         _header_names(F.min_by(line, "place")).alias("header"),
         F.min("place").alias("header_place"),
@@ -76,12 +79,13 @@ def head_lines(lines: DataFrame) -> DataFrame:
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
-    """Turn rows that hold a whole file in ``csv_text`` into headed lines."""
+    """Turn rows that hold a whole file in ``csv_text`` into headed lines, spread over tasks."""
     lines = F.split("csv_text", "\r?\n")
     first_line = F.rtrim(F.substring_index("csv_text", "\n", 1), F.lit("\r"))
     return (
         archive.withColumn("header", _header_names(first_line))
         .select("*", F.posexplode(lines).alias("line_no", "line"))
+        .repartition("file_name", F.floor(F.col("line_no") / LINES_PER_CHUNK))
         .withColumn("line", F.when(F.col("line_no") > 0, F.nullif("line", F.lit(""))))
         .drop("csv_text", "line_no")
     )
@@ -93,36 +97,29 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     Unknown columns are ignored and absent ones are null. A bad line has a ``reason`` and keeps its
     text in ``line``; both are null for the others.
     """
-    layout = EXPORT_FIELDS[source]
     fields, header = F.col("fields"), F.col("header")
-    texts = {
-        field.column: F.get(fields, F.array_position(header, field.header).cast("int") - 1)
-        for field in layout
-    }
-    values = {f"{f.column}_value": read_value(F.col(f.column), f.type, f.is_flag) for f in layout}
+    values = []
     faults = [
         (fields.isNull() | header.isNull(), "broken quotes"),
         (F.size(fields) < F.size(header), "too few fields"),
         (F.size(fields) > F.size(header), "too many fields"),
-        *[
-            (F.isnotnull(f.column) & F.isnull(f"{f.column}_value"), f"bad number in {f.header}")
-            for f in layout
-            if f.type != "string"
-        ],
     ]
+    texts = {}
+    for field in EXPORT_FIELDS[source]:
+        text = f"{field.column}_text"
+        texts[text] = F.get(fields, F.array_position(header, field.header).cast("int") - 1)
+        values.append(read_value(F.col(text), field.type, field.is_flag).alias(field.column))
+        if field.type != "string":
+            unreadable = F.isnotnull(text) & F.isnull(field.column)
+            faults.append((unreadable, f"bad number in {field.header}"))
+    carried = [name for name in lines.columns if name not in ("header", "line")]
     return (
         lines.where(F.col("line").isNotNull())
-        .withColumn("fields", evaluated_once(split_line(F.col("line"))))
+        .withColumn("fields", evaluated_once(missing_as_null(split_line(F.col("line")))))
         .withColumns(texts)
-        .withColumns({name: null_if_missing(F.col(name)) for name in texts})
-        .withColumns(values)
-        .withColumn("reason", first_match(faults))
-        .select(
-            *[name for name in lines.columns if name not in ("header", "line")],
-            *[F.col(f"{name}_value").alias(name) for name in texts],
-            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-            "reason",
-        )
+        .select("*", *values)
+        .select(*carried, *source_columns(source), "line", first_match(faults).alias("reason"))
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     )
 
 

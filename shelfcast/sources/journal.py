@@ -2,9 +2,11 @@
 
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
@@ -33,6 +35,16 @@ class Journal:
         """The path of a folder that an entry names."""
         return f"{self.path}/{folder}"
 
+    def write(self, rows: DataFrame) -> str:
+        """Write rows as Parquet to a new folder, and return its name."""
+        folder = self.new_folder()
+        rows.write.parquet(self.locate(folder))
+        return folder
+
+    def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Read folders that `write` wrote as one table."""
+        return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
+
     def publish(self, entry: dict[str, Any]) -> None:
         """Make an entry the current one. Fails if another writer has published in between."""
         files.write_json(self.spark, self._entry_path(self._length), entry, replace=False)

@@ -45,8 +45,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Make the rows the table's whole content."""
-        entry = {"base": self._write(rows), "changes": [], "schema": rows.schema.jsonValue()}
-        self.journal.publish({**entry, "note": note or {}})
+        entry = {"base": self.journal.write(rows), "changes": [], "note": note or {}}
+        self.journal.publish({**entry, "schema": rows.schema.jsonValue()})
 
     def merge(
         self, rows: DataFrame, delete: DataFrame | None = None, note: dict[str, Any] | None = None
@@ -60,18 +60,13 @@ class KeyedTable:
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_change_no", F.lit(len(entry["changes"]))))
+        folder = self.journal.write(changes.withColumn("_change_no", F.lit(len(entry["changes"]))))
         entry = {**entry, "changes": [*entry["changes"], folder], "note": note or {}}
         if self._needs_folding(entry):
             self.replace(self._read(entry), note)
         else:
             self.journal.publish(entry)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.journal.new_folder()
-        rows.write.parquet(self.journal.locate(folder))
-        return folder
-
     def _needs_folding(self, entry: dict[str, Any]) -> bool:
         base, *changes = (
             files.size_in_bytes(self.spark, self.journal.locate(folder))
@@ -81,7 +76,7 @@ class KeyedTable:
 
     def _read(self, entry: dict[str, Any], only: DataFrame | None = None) -> DataFrame:
         def scan(folders: list[str], schema: StructType) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*map(self.journal.locate, folders))
+            rows = self.journal.read(folders, schema)
             return rows if only is None else rows.join(only.select(self.keys), self.keys, "semi")
 
         schema = StructType.fromJson(entry["schema"])

@@ -80,6 +80,7 @@ class StreamJob:
             # State grows with the data, so it is kept on disk and checkpointed by its changes.
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
         }
         writer = (

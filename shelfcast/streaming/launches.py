@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from shelfcast.columns import ITEM, LAUNCH, MEASURES, WEEK
 from shelfcast.functions.dates import maturity_date, week_start
 from shelfcast.functions.numbers import total
-from shelfcast.jobs.item_view import History, ItemView
+from shelfcast.jobs.item_view import ItemView
 from shelfcast.learning.forest import Forest
 from shelfcast.operators import cohort, features, weekly
+from shelfcast.operators.cohort import History
 from shelfcast.operators.scoring import predict
 from shelfcast.settings import FeatureSettings
 from shelfcast.streaming.base import StreamJob
@@ -91,16 +92,16 @@ class _ViewJob(StreamJob):
         """Apply each batch of dated rows to the view, once."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > view.note.get("batch_id", -1):
-                view.apply(view.combine(batch), {"batch_id": batch_id})
+            if view.progress is None or batch_id > view.progress:
+                view.apply(view.combine(batch), progress=batch_id)
 
         sale_date = F.col("sale_date")
         spans = {"first_sold": sale_date, "last_sold": sale_date, "record_count": F.lit(1)}
-        self._start("view", rows.withColumns(spans), apply)
+        self._start("items", rows.withColumns(spans), apply)
 
     def items(self) -> DataFrame:
         """The current row of each item that qualifies."""
-        return self._table("view", [ITEM]).read()
+        return self._table("items", [ITEM]).read()
 
 
 class NewItemWatcher(_ViewJob):
@@ -109,7 +110,7 @@ class NewItemWatcher(_ViewJob):
     def start(self, movement: DataFrame, settings: FeatureSettings = FeatureSettings()) -> None:
         """Start on a stream of raw sales."""
         sales = cohort.dated_sales(movement).select(ITEM, "sale_date", "delivered_at")
-        self._start_view(_NewItems(self.spark, self.folder, settings.min_months), sales)
+        self._start_view(_NewItems(self.spark, f"{self.folder}/items", settings.min_months), sales)
 
 
 class LaunchScorer(_ViewJob):
@@ -125,5 +126,5 @@ class LaunchScorer(_ViewJob):
         """Start on streams of raw sales and raw adjustments."""
         sales = cohort.dated_sales(movement).select(*weekly.WEEKLY_SALES_COLUMNS, "sale_date")
         waste = weekly.dated_adjustments(adjustments).select(ITEM, WEEK, "adjustment_amount")
-        view = _LaunchScores(self.spark, self.folder, forest, settings)
+        view = _LaunchScores(self.spark, f"{self.folder}/items", forest, settings)
         self._start_view(view, sales.unionByName(waste, allowMissingColumns=True))

@@ -2,18 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.schemas import TABLE_COLUMNS, ddl
+from shelfcast.sources.tables import small_table
 
 
 def data_folder(name: str) -> str:
@@ -35,6 +37,34 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Mapping] | pa.Table) ->
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
+def input_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A DataFrame with an input table's schema. Columns that a row leaves out are null."""
+    return small_table(spark, list(rows), ddl(TABLE_COLUMNS[table]))
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str
+) -> list:
+    """Apply a column function to each of the values."""
+    rows = frame(spark, f"no int, value {kind}", enumerate(values)).repartition(2)
+    results = rows.select("no", function(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("no")["result"].to_pylist()
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    raise Stopped
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
