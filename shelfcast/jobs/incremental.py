@@ -41,6 +41,8 @@ class WeeklySalesTable(ItemView):
         """Add raw sales as one load per month of delivery, in order. Each month must be complete."""
         delivered = F.col("delivered_at")
         months = movement.select(F.trunc(utc_date(delivered), "month")).distinct().collect()
+        if not months and not self.table.exists:
+            self.apply_load("empty", movement)
         for (month,) in sorted(months):
             # Plain bounds on the column reach the scan, which then skips the other months' data.
             start, end = utc_time(F.lit(month)), utc_time(F.add_months(F.lit(month), 1))

@@ -34,7 +34,8 @@ def save_forest(
 ) -> None:
     """Make a forest the ``live`` model of the store at ``path``, with its metrics and contract.
 
-    Scoring switches to all three at once, and until then keeps loading the earlier model.
+    The written forest is reloaded and compared first. Scoring then switches to all three at once,
+    and until then keeps loading the earlier model.
     """
     store = Journal(spark, path)
     folder = store.new_folder()
@@ -51,6 +52,8 @@ def save_forest(
     ]
     target = store.locate(folder)
     small_table(spark, leaves, _LEAF_SCHEMA).coalesce(1).write.parquet(f"{target}/leaves")
+    if _read_leaves(spark, f"{target}/leaves", forest.inputs) != {LIVE: forest}:
+        raise RuntimeError(f"the forest written to {target} does not load as the same model")
     if metrics is not None:
         files.write_json(spark, f"{target}/{METRICS_FILE}", metrics)
     if contract is not None:
@@ -73,19 +76,10 @@ def saved_file(spark: SparkSession, path: str, name: str) -> str | None:
 def load_forests(spark: SparkSession, path: str) -> dict[str, Forest]:
     """Load all forests, by name, of a store that `save_forest` wrote or a plain table of leaves."""
     store = Journal(spark, path)
-    table = f"{store.locate(store.entry['folder'])}/leaves" if store.entry else path
-    inputs = tuple(store.entry.get("inputs", MODEL_INPUTS))
-    leaves = spark.read.schema(_LEAF_SCHEMA).parquet(table).take(MAX_LEAVES + 1)
-    if len(leaves) > MAX_LEAVES:
-        raise ValueError(f"{path} holds more than {MAX_LEAVES} leaves")
-    leaves.sort(key=attrgetter("model_name", "tree_no", "leaf_id"))
-    return {
-        name: Forest(
-            tuple(tuple(map(_leaf, tree)) for _, tree in groupby(rows, attrgetter("tree_no"))),
-            inputs,
-        )
-        for name, rows in groupby(leaves, attrgetter("model_name"))
-    }
+    if not store.entry:
+        return _read_leaves(spark, path, MODEL_INPUTS)
+    folder = store.locate(store.entry["folder"])
+    return _read_leaves(spark, f"{folder}/leaves", tuple(store.entry["inputs"]))
 
 
 def load_forest(spark: SparkSession, path: str, name: str = LIVE) -> Forest:
@@ -96,5 +90,17 @@ def load_forest(spark: SparkSession, path: str, name: str = LIVE) -> Forest:
     return forests[name]
 
 
+def _read_leaves(spark: SparkSession, path: str, inputs: tuple[str, ...]) -> dict[str, Forest]:
+    leaves = spark.read.schema(_LEAF_SCHEMA).parquet(path).take(MAX_LEAVES + 1)
+    if len(leaves) > MAX_LEAVES:
+        raise ValueError(f"{path} holds more than {MAX_LEAVES} leaves")
+    leaves.sort(key=attrgetter("model_name", "tree_no", "leaf_id"))
+    forests = {}
+    for name, rows in groupby(leaves, attrgetter("model_name")):
+        trees = (tuple(map(_leaf, tree)) for _, tree in groupby(rows, attrgetter("tree_no")))
+        forests[name] = Forest(tuple(trees), inputs)
+    return forests
+
+
 def _leaf(row: Row) -> Leaf:
     return Leaf(tuple(Condition(**step.asDict()) for step in row.conditions), row.success_share)

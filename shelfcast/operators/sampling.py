@@ -11,18 +11,18 @@ from collections.abc import Callable
 from fractions import Fraction
 from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
-from shelfcast.functions.combine import any_of
 from shelfcast.settings import SplitSettings
+from shelfcast.sources.tables import small_table
 
 TRAIN, TEST = "train", "test"
 
-# The leading hash bits that name a bucket. Only the buckets that hold a cut point are sorted.
-BUCKET_BITS = 16
+# Of n uniform draws, the one at a rank lies within this many times sqrt(n) ranks of where it is
+# expected, but for a chance below 1e-21 (Dvoretzky-Kiefer-Wolfowitz). Only that band is sorted.
+BAND_WIDTH = 5
 
 LabelCounts = dict[int, int]
 PartSizes = dict[int, list[int]]
@@ -80,50 +80,57 @@ def _part_number(
     rows: DataFrame, key: str, salt: str, part_sizes: Callable[[LabelCounts], PartSizes]
 ) -> Column:
     """The expression that numbers, from 0, the part in which a row lies."""
-    draw = F.xxhash64(F.lit(salt), key)
-    ticket = F.struct(draw.alias("draw"), F.col(key).alias("key"))
+    ticket = _ticket(F.xxhash64(F.lit(salt), key), F.col(key))
     usable = F.col(LABEL).isin(0, 1) & F.col(key).isNotNull()
-    tickets = rows.select(
-        F.when(usable, F.col(LABEL).cast("int")).otherwise(-1).alias("label"),
-        F.shiftright(draw, 64 - BUCKET_BITS).alias("bucket"),
-        ticket.alias("ticket"),
-    )
-    cuts = _locate_cuts(tickets, part_sizes)
-    cuts_reached = [
-        (F.col(LABEL) == label)
-        & (ticket >= F.struct(F.lit(first.draw).alias("draw"), F.lit(first.key).alias("key")))
-        for (label, _, _), first in zip(cuts, _tickets_at(tickets, cuts))
+    tickets = rows.select(F.when(usable, F.col(LABEL)).alias("label"), ticket.alias("ticket"))
+    counts = dict(tickets.groupBy("label").count().collect())
+    if None in counts:
+        raise ValueError(f"every row needs a {key}, and a {LABEL} of 0 or 1")
+    cuts = [
+        (label, rank)
+        for label, sizes in part_sizes(counts).items()
+        for rank in accumulate(sizes[:-1])
+        if rank < counts[label]
     ]
+    firsts = _tickets_at(tickets, counts, set(cuts))
+    if firsts.keys() != set(cuts):
+        raise ValueError(f"{key} does not identify the rows")
+    cuts_reached = (
+        (F.col(LABEL) == label) & (ticket >= _ticket(*map(F.lit, firsts[label, rank])))
+        for label, rank in cuts
+    )
     return sum((reached.cast("int") for reached in cuts_reached), F.lit(0))
 
 
-def _locate_cuts(
-    tickets: DataFrame, part_sizes: Callable[[LabelCounts], PartSizes]
-) -> list[tuple[int, int, int]]:
-    """Find the label, bucket and rank within it at which each part but the first begins."""
-    histogram = tickets.groupBy("label", "bucket").count().toArrow().to_pandas()
-    if (histogram["label"] < 0).any():
-        raise ValueError(f"every row needs a key, and a {LABEL} of 0 or 1")
-    buckets = {int(label): rows for label, rows in histogram.sort_values("bucket").groupby("label")}
-    sizes = part_sizes({label: int(rows["count"].sum()) for label, rows in buckets.items()})
-    cuts = []
-    for label, rows in buckets.items():
-        starts = np.concatenate([[0], rows["count"].cumsum()])
-        for rank in accumulate(sizes[label][:-1]):
-            if rank < starts[-1]:
-                at = np.searchsorted(starts, rank, side="right") - 1
-                cuts.append((label, int(rows["bucket"].iloc[at]), int(rank - starts[at])))
-    return cuts
-
-
-def _tickets_at(tickets: DataFrame, cuts: list[tuple[int, int, int]]) -> list:
-    in_bucket = Window.partitionBy("label", "bucket").orderBy("ticket")
-    place = F.array("label", "bucket", "rank")
+def _ticket(draw: Column, key: Column) -> Column:
+    """A row's place in the pseudo-random order. The key settles the rare equal draws."""
+    return F.struct(draw.alias("draw"), key.alias("key"))
+
+
+def _tickets_at(
+    tickets: DataFrame, counts: LabelCounts, cuts: set[tuple[int, int]]
+) -> dict[tuple[int, int], Row]:
+    """Find the ticket at each pair of a label and a rank among that label's tickets."""
+    bands = [
+        {
+            "label": label,
+            "rank": rank,
+            "expected": rank / counts[label],
+            "slack": BAND_WIDTH / math.sqrt(counts[label]),
+        }
+        for label, rank in cuts
+    ]
+    schema = "label int, rank bigint, expected double, slack double"
+    offset = F.col("ticket.draw") / 2.0**64 + 0.5 - F.col("expected")
+    # The tickets below a band are only counted, as one null ticket that sorts first.
+    in_band = F.when(offset >= -F.col("slack"), F.col("ticket")).alias("ticket")
+    up_to_here = F.sum("count").over(Window.partitionBy("label", "rank").orderBy("ticket"))
     found = (
-        tickets.where(F.col("bucket").isin([bucket for _, bucket, _ in cuts]))
-        .withColumn("rank", F.row_number().over(in_bucket) - 1)
-        .where(any_of(place == F.lit(list(cut)).cast("array<bigint>") for cut in cuts))
-        .collect()
+        tickets.join(F.broadcast(small_table(tickets.sparkSession, bands, schema)), "label")
+        .where(offset <= F.col("slack"))
+        .groupBy("label", "rank", in_band)
+        .count()
+        .withColumn("before", up_to_here - F.col("count"))
+        .where((F.col("before") == F.col("rank")) & F.col("ticket").isNotNull())
     )
-    by_place = {(row.label, row.bucket, row.rank): row.ticket for row in found}
-    return [by_place[cut] for cut in cuts]
+    return {(row.label, row.rank): row.ticket for row in found.collect()}

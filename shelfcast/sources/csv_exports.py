@@ -51,6 +51,8 @@ def unpack_files(archive: DataFrame, folder: str) -> DataFrame:
     tasks = spark.sparkContext.defaultParallelism
     texts = archive.select("file_name", "csv_text").repartition(tasks, "file_name")
     texts.write.mode("overwrite").partitionBy("file_name").text(folder)
+    if archive.isEmpty():
+        return read_lines(spark.read, folder)
     # Spark would otherwise start one task to list each of the folders.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with fallback_options(spark, listing):

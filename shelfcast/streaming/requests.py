@@ -20,7 +20,7 @@ class RequestScorer(StreamJob):
 
     def start(self, requests: DataFrame, forest: Forest, contract: RangeContract) -> None:
         """Start on a stream of requests."""
-        answers = answer_requests(requests, forest, contract)
+        answers = answer_requests(_spread(requests), forest, contract)
         answers = answers.select("request_id", "channel", *ANSWER_COLUMNS)
         self._start_appends("answers", first_sightings(answers, ["request_id"]))
 
@@ -43,7 +43,7 @@ class RequestHealthMonitor(StreamJob):
             "out_of_range_count": status == OUT_OF_RANGE,
             "success_count": F.col("prediction") == 1,
         }
-        flags = answer_requests(requests, forest, contract).select(
+        flags = answer_requests(_spread(requests), forest, contract).select(
             "request_id", "received_at", *[flag.alias(name) for name, flag in outcomes.items()]
         )
         table = self._table("windows", self.KEYS)
@@ -59,6 +59,11 @@ class RequestHealthMonitor(StreamJob):
         return self._table("windows", self.KEYS).read().withColumn("out_of_range_share", share)
 
 
+def _spread(requests: DataFrame) -> DataFrame:
+    """A batch is often one file. Shuffling it costs far less than parsing it in one task."""
+    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+
+
 def _add_to_windows(table: KeyedTable, batch: DataFrame, batch_id: int, flags: list[str]) -> None:
     window = F.window("received_at", HEALTH_WINDOW, HEALTH_SLIDE)
     # A replayed batch is not added again, but must be computed for the stream to save its state.

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import sampling
@@ -57,16 +58,28 @@ def test_tiny_tables_can_be_dealt(spark, failures, successes, held_out):
     assert len(set(folds) - {None}) == failures + successes - held_out
 
 
-def test_the_draw_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
+def test_the_draw_depends_on_the_seed_and_on_nothing_else(spark):
     rows = labelled(spark, 3600, 400)
     first = dealt(rows)
     assert first != dealt(rows, seed=1)
-    monkeypatch.setattr(sampling, "BUCKET_BITS", 2)
     assert first == dealt(rows.repartition(5).sortWithinPartitions(F.desc("id")))
     held_out_per_quarter = Counter(no // 1000 for no, _, split, _ in first if split == "test")
     assert all(200 < count < 300 for count in held_out_per_quarter.values())
 
 
+def test_the_split_equals_sorting_all_rows_by_their_draw(spark):
+    rows = labelled(spark, 90_000, 10_000).withColumn("id", F.col("id").cast("string"))
+    by_draw = Window.partitionBy("sales_success").orderBy(F.xxhash64(F.lit("split:0"), "id"))
+    last_quarter = rows.withColumn("quarter", F.ntile(4).over(by_draw)).where("quarter = 4")
+    held_out = sampling.stratified_split(rows, "id", SplitSettings()).where("split = 'test'")
+    assert rows_of(held_out.select("id")) == rows_of(last_quarter.select("id"))
+
+
+def test_a_key_that_repeats_across_a_cut_is_refused(spark):
+    with pytest.raises(ValueError, match="does not identify"):
+        dealt(labelled(spark, 8, 8).withColumn("id", F.lit(1)))
+
+
 def test_a_lone_or_unknown_label_is_refused(spark):
     with pytest.raises(ValueError, match="only one row"):
         dealt(labelled(spark, 9, 1))
