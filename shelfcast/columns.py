@@ -41,6 +41,11 @@ def is_week_column(name: str) -> bool:
     return re.fullmatch(r"[a-z_]+_week\d+", name) is not None
 
 
+def weeks_covered(columns: Sequence[str]) -> int:
+    """The number of selling weeks that it takes to fill these feature columns."""
+    return max(int(name.rpartition("_week")[2]) for name in columns)
+
+
 def request_name(name: str) -> str:
     """Spell a feature column as requests do, ``QuantitySold_Week1``. Other names stay as is."""
     if not is_week_column(name):

@@ -10,6 +10,7 @@ from shelfcast.operators import cohort, weekly
 from shelfcast.operators.features import feature_changes
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import snapshot
 
 
@@ -38,16 +39,23 @@ class WeeklySalesTable(ItemView):
             self.apply(spans, [*self.applied_loads, name])
 
     def apply_monthly_loads(self, movement: DataFrame) -> None:
-        """Add raw sales as one load per month of delivery, in order. Each month must be complete."""
+        """Add the months of delivery that are not in yet, in order. Each must be complete.
+
+        All of them are rolled up in one pass, and then applied and recorded one by one.
+        """
         delivered = F.col("delivered_at")
-        months = movement.select(F.trunc(utc_date(delivered), "month")).distinct().collect()
-        if not months and not self.table.exists:
+        loads = movement.withColumn("month", F.trunc(utc_date(delivered), "month"))
+        months = sorted(month for (month,) in loads.select("month").distinct().collect())
+        pending = [month for month in months if f"{month:%Y-%m}" not in self.applied_loads]
+        if pending:
+            # A plain bound on the column reaches the scan, which then skips the earlier months.
+            loads = loads.where(delivered >= utc_time(F.lit(pending[0])))
+            spans = materialize(weekly.item_weeks(cohort.dated_sales(loads), ["month"]))
+            for month in pending:
+                load = spans.where(F.col("month") == month).drop("month")
+                self.apply(load, [*self.applied_loads, f"{month:%Y-%m}"])
+        elif not self.table.exists:
             self.apply_load("empty", movement)
-        for (month,) in sorted(months):
-            # Plain bounds on the column reach the scan, which then skips the other months' data.
-            start, end = utc_time(F.lit(month)), utc_time(F.add_months(F.lit(month), 1))
-            load = movement.where((delivered >= start) & (delivered < end))
-            self.apply_load(f"{month:%Y-%m}", load)
 
 
 class PublishedFeatures:

@@ -67,4 +67,5 @@ class ItemView(ABC):
         dates = {f"history_{end}": F.lit(day).cast("date") for end, day in now._asdict().items()}
         result = self.derive(self.combine(known.repartition(ITEM)).withColumns(dates))
         history = [day.isoformat() for day in now if day]
-        self.table.merge(result, items, {"progress": progress, "spans": folders, "history": history})
+        note = {"progress": progress, "spans": folders, "history": history}
+        self.table.merge(result, delete=items, note=note)

@@ -41,7 +41,7 @@ def snapshot_dated_sales(
 
 
 def export_in_date_order(movement: DataFrame, path: str, index_path: str) -> DataFrame:
-    """Write the dated sales in date order, numbered, and return the index of where each date lies."""
+    """Write the dated sales in date order, numbered, and return an index of their dates."""
     numbered = number_rows(cohort.dated_sales(movement).drop(WEEK), ["sale_date"], "position")
     written = snapshot(numbered, path)
     index = written.groupBy("sale_date").agg(

@@ -153,6 +153,8 @@ class Stages:
         movement = read_checked(self.spark, self.paths.raw_movement, source_columns(MOVEMENT))
         waste = read_checked(self.spark, self.paths.raw_adjustments, source_columns(ADJUSTMENTS))
         write_feature_csv(launch_features(movement, waste, self.settings), self.paths.features)
+        if read_feature_csv(self.spark, self.paths.features).isEmpty():
+            raise ValueError(f"the sales in {self.paths.movement} hold no new item to learn from")
 
     def _split(self) -> None:
         features = read_feature_csv(self.spark, self.paths.features)

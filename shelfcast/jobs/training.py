@@ -87,8 +87,8 @@ def challenge_live_model(
     contract = observed_ranges(training.select(*MODEL_INPUTS))
     forests = {LIVE: load_forest(spark, live_path), RETRAINED: fit_forest(training, settings)}
 
-    held_out = rows.where(~sampling.is_training_row())
-    results = materialize(evaluate(predict_with_each(held_out, forests, "model_name"), "model_name"))
+    predicted = predict_with_each(rows.where(~sampling.is_training_row()), forests, "model_name")
+    results = materialize(evaluate(predicted, "model_name"))
     metrics = {row.model_name: metric_values(row) for row in results.collect()}
     improves = (metrics[RETRAINED]["roc_auc"] or 0) > (metrics[LIVE]["roc_auc"] or 0)
     for path in [retrained_path, live_path] if improves else [retrained_path]:

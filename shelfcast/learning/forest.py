@@ -56,6 +56,21 @@ class Forest:
         """The class, 0 or 1."""
         return classify(self.score())
 
+    def leaf_numbers(self) -> Column:
+        """For each tree, the place among its leaves, from 1, of the leaf that a row reaches."""
+        numbered = (
+            [Leaf(leaf.conditions, no) for no, leaf in enumerate(tree, start=1)]
+            for tree in self.trees
+        )
+        return F.expr(f"array({', '.join(map(self._tree_sql, numbered))})").cast("array<int>")
+
+    def rule(self, leaf: Leaf) -> str:
+        """The path to a leaf in words, as in ``quantity_sold_week1 > 1800.5``."""
+        return " and ".join(
+            f"{self.inputs[input_no - 1]} {'>' if above else '<='} {threshold}"
+            for input_no, above, threshold in leaf.conditions
+        )
+
     def _tree_sql(self, leaves: Sequence[Leaf]) -> str:
         """Nest the leaves by their conditions, so that a row tests only those on its path."""
         if not leaves:

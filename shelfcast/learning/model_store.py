@@ -12,14 +12,14 @@ from shelfcast.sources import files
 from shelfcast.sources.journal import Journal
 from shelfcast.sources.range_contract import RangeContract, write_contract
 from shelfcast.sources.schemas import MODEL_LEAVES, TABLE_COLUMNS, ddl
-from shelfcast.sources.tables import small_table
+from shelfcast.sources.tables import read_checked, small_table
 
 LIVE = "live"
 CONTRACT_FILE = "range_contract.json"
 METRICS_FILE = "metrics.json"
 
 # Forests become part of the query plan. Far larger ones need another way of scoring.
-MAX_LEAVES = 50_000
+MAX_LEAVES = 20_000
 
 _LEAF_SCHEMA = ddl(TABLE_COLUMNS[MODEL_LEAVES])
 
@@ -91,7 +91,7 @@ def load_forest(spark: SparkSession, path: str, name: str = LIVE) -> Forest:
 
 
 def _read_leaves(spark: SparkSession, path: str, inputs: tuple[str, ...]) -> dict[str, Forest]:
-    leaves = spark.read.schema(_LEAF_SCHEMA).parquet(path).take(MAX_LEAVES + 1)
+    leaves = read_checked(spark, path, TABLE_COLUMNS[MODEL_LEAVES]).take(MAX_LEAVES + 1)
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"{path} holds more than {MAX_LEAVES} leaves")
     leaves.sort(key=attrgetter("model_name", "tree_no", "leaf_id"))

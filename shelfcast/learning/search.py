@@ -100,7 +100,7 @@ def _accuracies(held_out: DataFrame, forests: Sequence[Forest]) -> Sequence[floa
 def out_of_fold_predictions(
     rows: DataFrame, training: DataFrame, folds: int, settings: ForestSettings
 ) -> DataFrame:
-    """Score each row that has a ``fold`` with a forest fitted on the other folds of ``training``."""
+    """Score each row that has a ``fold`` with a forest fitted on the other training folds."""
     forests = fit_in_parallel(
         rows.sparkSession,
         lambda fold: fit_forest(training.where(F.col("fold") != fold), settings),

@@ -68,7 +68,7 @@ class GrownTrees:
         return Forest(tuple(trees), self.inputs)
 
     def input_importance(self) -> list[dict[str, Any]]:
-        """Per input: its splits, and its share of a tree's impurity decrease, averaged and ranked."""
+        """Per input: its splits, its mean share of a tree's impurity decrease, and its rank."""
         counts = np.zeros(len(self.inputs), dtype=int)
         shares = []
         for root in self.roots:

@@ -25,7 +25,7 @@ def accuracy(tp, fp, tn, fn):
 
 
 def roc_auc(tp, fp, tn, fn):
-    """The ROC AUC of 0/1 predictions: the mean of both labels' recall. Takes what `accuracy` does."""
+    """The ROC AUC of 0/1 predictions: the mean recall of both labels. Takes the same values."""
     return (tp / (tp + fn) + tn / (tn + fp)) / 2
 
 
@@ -68,6 +68,25 @@ def predict_with_each(features: DataFrame, forests: Mapping[object, Forest], by:
     return scored.withColumn("prediction", classify(F.col("score")))
 
 
+def leaf_outcomes(features: DataFrame, forest: Forest) -> DataFrame:
+    """Each leaf's rule and stored share, beside the launches that reach it and how they fared."""
+    leaves = small_table(
+        features.sparkSession,
+        [
+            {"tree_no": tree_no, "leaf_no": leaf_no, "rule": forest.rule(leaf), **leaf._asdict()}
+            for tree_no, tree in enumerate(forest.trees, start=1)
+            for leaf_no, leaf in enumerate(tree, start=1)
+        ],
+        "tree_no int, leaf_no int, rule string, success_share double",
+    )
+    reached = (
+        features.select(LABEL, F.posexplode(forest.leaf_numbers()).alias("place", "leaf_no"))
+        .groupBy((F.col("place") + 1).alias("tree_no"), "leaf_no")
+        .agg(F.count("*").alias("launch_count"), F.avg(LABEL).alias("success_rate"))
+    )
+    return leaves.join(reached, ["tree_no", "leaf_no"], "left").fillna({"launch_count": 0})
+
+
 def cutoff_curve(scored: DataFrame, by: str) -> DataFrame:
     """The confusion counts and rates for every cut-off from 0 to 100 percent.
 

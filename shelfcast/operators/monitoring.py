@@ -42,6 +42,18 @@ def rejections_by_day(requests: DataFrame, contract: RangeContract) -> DataFrame
     )
 
 
+def contract_change(
+    requests: DataFrame, current: RangeContract, proposed: RangeContract
+) -> DataFrame:
+    """Count each channel's requests by their status under two contracts. Parses them once."""
+    checked = validation.with_inputs(validation.once_per_request(requests))
+    for name, contract in (("current_status", current), ("proposed_status", proposed)):
+        checked = validation.check_fields(checked, contract).withColumnRenamed("status", name)
+    return checked.groupBy("channel", "current_status", "proposed_status").agg(
+        F.count("*").alias("request_count")
+    )
+
+
 def model_agreement(
     requests: DataFrame, live: Forest, candidate: Forest, contract: RangeContract
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def answer_requests(requests: DataFrame, forest: Forest, contract: RangeContract
 
 
 def with_error_details(answers: DataFrame, forest: Forest, contract: RangeContract) -> DataFrame:
-    """Add all ``expected_ranges`` to range errors, and the ``expected_columns`` to column errors."""
+    """Add all ``expected_ranges`` to range errors, and ``expected_columns`` to column errors."""
     ranges = {request_name(name): contract.bounds_of(name)._asdict() for name in forest.inputs}
     expected = F.from_json(F.lit(json.dumps(ranges)), "map<string,struct<min:double,max:double>>")
     status = F.col("status")

@@ -57,7 +57,7 @@ def request_fields(requests: DataFrame) -> DataFrame:
 
 
 def with_inputs(requests: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """Add the payload's ``fields``, and a feature column per input: null if absent or unreadable."""
+    """Add the payload's ``fields``, and a column per input: null if absent or unreadable."""
     keys = {name: F.lit(payloads.marked(request_name(name))) for name in inputs}
     return _with_fields(requests).withColumns({name: _field_value(keys[name]) for name in inputs})
 
@@ -65,7 +65,14 @@ def with_inputs(requests: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Da
 def validate(
     requests: DataFrame, contract: RangeContract, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
-    """Add the inputs, ``status`` and ``failed_column``. Works row by row, so on streams too.
+    """Add the inputs, ``status`` and ``failed_column``. Works row by row, so on streams too."""
+    return check_fields(with_inputs(requests, inputs), contract, inputs).drop("fields")
+
+
+def check_fields(
+    parsed: DataFrame, contract: RangeContract, inputs: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
+    """Add ``status`` and ``failed_column`` to the result of `with_inputs`.
 
     Of a payload's failing fields the first one decides. An absent field is reported only if all
     fields that are present pass.
@@ -88,9 +95,6 @@ def validate(
         ],
         otherwise=OUT_OF_RANGE,
     )
-    return (
-        with_inputs(requests, inputs)
-        .withColumn("failed_column", evaluated_once(first_failing))
-        .withColumns({"status": status, "failed_column": payloads.unmarked(failed)})
-        .drop("fields")
+    return parsed.withColumn("failed_column", evaluated_once(first_failing)).withColumns(
+        {"status": status, "failed_column": payloads.unmarked(failed)}
     )

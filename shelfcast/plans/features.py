@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, WEEK
+from shelfcast.columns import HIERARCHY, ITEM, MEASURES, WEEK
 from shelfcast.functions.dates import utc_time
 from shelfcast.jobs.incremental import PublishedFeatures, WeeklySalesTable
 from shelfcast.operators import cohort, weekly
-from shelfcast.operators.features import launch_features
+from shelfcast.operators.features import first_weeks, launch_features
 from shelfcast.plans import inputs
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.feature_csv import read_feature_csv, write_feature_csv
@@ -59,6 +59,15 @@ def weekly_master(
     return weekly.weekly_master(sales, inputs.waste(spark, data_dir))
 
 
+def first_selling_weeks(
+    spark: SparkSession, data_dir: str, *, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """The week and hierarchy behind each feature column, to trace a surprising value back."""
+    sales, waste = inputs.sales(spark, data_dir, settings), inputs.waste(spark, data_dir)
+    numbered = first_weeks(sales, waste, settings.weeks)
+    return numbered.select(ITEM, "week_no", WEEK, *HIERARCHY, *MEASURES)
+
+
 def item_success_labels(
     spark: SparkSession, data_dir: str, *, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:

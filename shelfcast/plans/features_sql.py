@@ -121,6 +121,12 @@ WEEKLY_WASTE = f"WITH {WASTE_STEPS} SELECT * FROM waste ORDER BY item_descriptio
 
 WEEKLY_MASTER = f"WITH {FEATURE_STEPS} SELECT *, 'Week' || week_no AS sale_week FROM master"
 
+FIRST_SELLING_WEEKS = f"""
+WITH {FEATURE_STEPS}
+SELECT item_description, week_no, week_date, family_name, category_name, class_name,
+       quantity_sold, on_promotion, adjustment_amount
+FROM master WHERE week_no <= 4"""
+
 ITEM_SUCCESS_LABELS = f"WITH {SALES_STEPS} SELECT * EXCLUDE (scope) FROM launch_labels"
 
 LAUNCH_FEATURES = f"WITH {FEATURE_STEPS} SELECT * FROM features"

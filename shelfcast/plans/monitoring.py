@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CATEGORY, ITEM
+from shelfcast.columns import CATEGORY, ITEM, weeks_covered
 from shelfcast.learning.model_store import LIVE, METRICS_FILE
 from shelfcast.operators import metrics, monitoring
 from shelfcast.operators.features import early_measures
 from shelfcast.operators.labels import best_labels, label_launches
+from shelfcast.operators.profiling import observed_ranges
 from shelfcast.operators.scoring import predict
 from shelfcast.plans import inputs
 from shelfcast.settings import FeatureSettings
@@ -35,6 +36,14 @@ def evaluate_saved_models(
     return results.drop("row_count", "positives")
 
 
+def forest_leaf_report(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
+    """The live forest's rules in words, with how many launches meet each and how they fared."""
+    forest = inputs.forest(spark, data_dir, model_path)
+    return metrics.leaf_outcomes(inputs.history(spark, data_dir), forest)
+
+
 def score_cutoff_curve(
     spark: SparkSession, data_dir: str, *, model_path: str | None = None
 ) -> DataFrame:
@@ -66,7 +75,7 @@ def evaluate_by_category(
     sales, waste = inputs.sales(spark, data_dir, settings), inputs.waste(spark, data_dir)
     outcomes = best_labels(label_launches(sales, settings.percentile), [ITEM, CATEGORY])
     forest = inputs.forest(spark, data_dir, model_path)
-    predicted = predict(early_measures(sales, waste, settings.weeks), forest)
+    predicted = predict(early_measures(sales, waste, weeks_covered(forest.inputs)), forest)
     return metrics.evaluate(predicted.join(outcomes, ITEM), CATEGORY).drop("row_count", "positives")
 
 
@@ -78,6 +87,15 @@ def request_rejection_report(
     return monitoring.rejections_by_day(inputs.requests(spark, data_dir), contract)
 
 
+def compare_range_contracts(
+    spark: SparkSession, data_dir: str, *, contract_path: str | None = None
+) -> DataFrame:
+    """What would become of the logged requests if scoring took the ranges seen in training."""
+    proposed = observed_ranges(inputs.history(spark, data_dir))
+    requests, current = inputs.requests(spark, data_dir), inputs.contract(spark, contract_path)
+    return monitoring.contract_change(requests, current, proposed)
+
+
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's requested values lie from the training data, input by input."""
     return monitoring.input_drift(inputs.requests(spark, data_dir), inputs.history(spark, data_dir))

@@ -1,8 +1,9 @@
 """DuckDB SQL for the results of `shelfcast.plans.monitoring`."""
 
+from shelfcast.columns import MODEL_INPUTS
 from shelfcast.plans.features_sql import FEATURE_STEPS
-from shelfcast.plans.profiles_sql import CELLS
-from shelfcast.plans.scoring_sql import INPUT_LIST, REQUEST_STEPS, forest_score
+from shelfcast.plans.profiles_sql import CELLS, OBSERVED_RANGES
+from shelfcast.plans.scoring_sql import INPUT_LIST, REQUEST_STEPS, STEPS_AFTER_BOUNDS, forest_score
 
 _SCORED_HISTORY = f"""
 scored AS (
@@ -25,6 +26,20 @@ WITH {_SCORED_HISTORY}
 SELECT model_name, {_METRICS} FROM (SELECT *, score > 0.5 AS called FROM scored) GROUP BY model_name
 """
 
+LEAF_OUTCOMES = f"""
+WITH leaves AS (
+    SELECT (dense_rank() OVER (ORDER BY tree_no))::INT AS tree_no,
+           (row_number() OVER (PARTITION BY tree_no ORDER BY leaf_id))::INT AS leaf_no,
+           array_to_string([{list(MODEL_INPUTS)}[step.input_no] || if(step.above, ' > ', ' <= ')
+                            || step.threshold FOR step IN conditions], ' and ') AS rule,
+           success_share, conditions
+    FROM model_leaves WHERE model_name = 'live')
+SELECT leaves.* EXCLUDE (conditions), count(launch_id) AS launch_count,
+       avg(sales_success) AS success_rate
+FROM leaves LEFT JOIN launch_history ON len([step FOR step IN conditions
+    IF ({INPUT_LIST}[step.input_no] > step.threshold) <> step.above]) = 0
+GROUP BY ALL"""
+
 CUTOFF_CURVE = f"""
 WITH {_SCORED_HISTORY},
 calls AS (
@@ -56,6 +71,16 @@ SELECT received_date, channel, status, coalesce(failed_column, '') AS failed_col
 FROM days WHERE status <> 'ok'
 GROUP BY received_date, channel, status, days.failed_column, request_count"""
 
+CONTRACT_CHANGE = f"""
+WITH {REQUEST_STEPS},
+observed AS (
+    SELECT input_no, field_name, min_value AS low, max_value AS high
+    FROM bounds JOIN ({OBSERVED_RANGES}) USING (column_name)),
+proposed AS (WITH bounds AS (FROM observed), {STEPS_AFTER_BOUNDS} SELECT * FROM checked)
+SELECT checked.channel, checked.status AS current_status, proposed.status AS proposed_status,
+       count(*) AS request_count
+FROM checked JOIN proposed USING (request_id) GROUP BY ALL"""
+
 INPUT_DRIFT = f"""
 WITH {REQUEST_STEPS}, {CELLS},
 sorted AS (

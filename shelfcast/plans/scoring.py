@@ -7,7 +7,7 @@ data folder's table is used. ``contract_path`` is a JSON range contract.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, LAUNCH_ID
+from shelfcast.columns import ITEM, LAUNCH_ID, weeks_covered
 from shelfcast.jobs import scoring
 from shelfcast.learning.model_store import LIVE
 from shelfcast.operators import validation
@@ -96,6 +96,7 @@ def score_new_launches(
     folder = output_folder(spark, output_dir)
     forest, contract = inputs.scoring_model(spark, data_dir, folder, model_path, contract_path)
     sales, waste = inputs.sales(spark, data_dir, settings), inputs.waste(spark, data_dir)
-    answers = predict_within_ranges(early_measures(sales, waste, settings.weeks), forest, contract)
+    measures = early_measures(sales, waste, weeks_covered(forest.inputs))
+    answers = predict_within_ranges(measures, forest, contract)
     answers = answers.select(ITEM, "status", "failed_column", "score", "response")
     return snapshot(answers, f"{folder}/launch_answers")

@@ -7,7 +7,8 @@ INPUT_LIST = f"[{', '.join(MODEL_INPUTS)}]"
 
 BOUNDS = f"""
 bounds AS (
-    SELECT *, if(input_no <= 4, 300, 200)::DOUBLE AS low, if(input_no <= 4, 6000, 500)::DOUBLE AS high
+    SELECT *, if(input_no <= 4, 300, 200)::DOUBLE AS low,
+           if(input_no <= 4, 6000, 500)::DOUBLE AS high
     FROM (SELECT unnest(range(1, 9)) AS input_no, unnest({list(MODEL_INPUTS)}) AS column_name,
                  unnest({list(map(request_name, MODEL_INPUTS))}) AS field_name))"""
 
@@ -20,7 +21,7 @@ def forest_score(model: str, inputs: str) -> str:
         lambda step: ({inputs}[step.input_no] > step.threshold) <> step.above)) = 0)"""
 
 
-REQUEST_STEPS = rf"""{BOUNDS},
+STEPS_AFTER_BOUNDS = rf"""
 requests AS (
     SELECT DISTINCT *, make_timestamp(epoch_us(received_at)) AS received_time,
            coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
@@ -72,6 +73,8 @@ answers AS (
     FROM checked LEFT JOIN classes USING (request_id)
          LEFT JOIN bounds ON status = 'not_in_range' AND failed_column = field_name)"""
 
+REQUEST_STEPS = f"{BOUNDS}, {STEPS_AFTER_BOUNDS}"
+
 REQUEST_FIELDS = f"WITH {REQUEST_STEPS} SELECT * FROM fields"
 
 REQUEST_STATUSES = f"WITH {REQUEST_STEPS} SELECT * EXCLUDE (received_time) FROM checked"

@@ -32,7 +32,7 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Load each arriving sales or waste CSV file once, and return the ledger of what was loaded.
 
-    The files land in a subfolder of ``landing_dir`` per source or, without it, in the exports table.
+    Files land in a subfolder of ``landing_dir`` per source or, without it, in the exports table.
     """
     job = ExportLoader(spark, f"{output_folder(spark, output_dir)}/loaded_exports")
     if landing_dir:

@@ -6,14 +6,14 @@ from shelfcast.plans.scoring_sql import INPUT_LIST, REQUEST_STEPS, forest_score
 from shelfcast.sources.schemas import ADJUSTMENTS, MOVEMENT
 
 FILE_LEDGER = f"""
-WITH judged AS (
+WITH data_lines AS (
     SELECT file_name, good, quantity_sold AS amount FROM ({export_lines(MOVEMENT)})
     UNION ALL
     SELECT file_name, good, adjustment_amount FROM ({export_lines(ADJUSTMENTS)}))
 SELECT file_name, source_name, count(*) FILTER (good) AS loaded_lines,
        count(*) FILTER (NOT good) AS bad_lines,
        coalesce(sum(amount) FILTER (good), 0) AS loaded_amount
-FROM export_files LEFT JOIN judged USING (file_name)
+FROM export_files LEFT JOIN data_lines USING (file_name)
 WHERE source_name IN ('{MOVEMENT}', '{ADJUSTMENTS}') GROUP BY ALL"""
 
 DISTINCT_RECORDS = """

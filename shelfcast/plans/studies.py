@@ -126,7 +126,7 @@ def boosted_trees_challenger(
     boosting: BoostingSettings = BoostingSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and save gradient-boosted trees as a challenger to the forest, and predict every launch."""
+    """Fit and save boosted trees as a challenger to the forest, and predict every launch."""
     folder = output_folder(spark, output_dir)
     rows = inputs.split_history(spark, data_dir, split)
     model = fit_boosted_trees(training_rows(rows, LAUNCH_ID), boosting)
@@ -145,7 +145,7 @@ def cluster_launch_shapes(
     seed: int = 0,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Group launches by the shape of their first four weeks, and write each group's success rate."""
+    """Group launches by the shape of their first four weeks, and write how each group fares."""
     weeks = week_columns(4, ["quantity_sold"])
     shapes = clustering.sales_shapes(inputs.history(spark, data_dir), LAUNCH_ID, weeks)
     assigned = clustering.assign_clusters(shapes, LAUNCH_ID, weeks, clusters, seed)

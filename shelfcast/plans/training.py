@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL, LAUNCH_ID, MODEL_INPUTS
+from shelfcast.columns import ITEM, LABEL, LAUNCH_ID, MODEL_INPUTS
 from shelfcast.jobs import training
 from shelfcast.jobs.stages import StagePaths, Stages
 from shelfcast.learning.datasets import class_weight
@@ -31,9 +31,9 @@ _TRIAL_SCHEMA = (
 )
 
 
-def _write_split(features: DataFrame, split: SplitSettings, folder: str) -> DataFrame:
+def _write_split(features: DataFrame, key: str, split: SplitSettings, folder: str) -> DataFrame:
     sides = f"{folder}/train", f"{folder}/test"
-    training.split_feature_table(features, LAUNCH_ID, split, *sides)
+    training.split_feature_table(features, key, split, *sides)
     return training.read_split(features.sparkSession, *sides)
 
 
@@ -57,10 +57,11 @@ def split_train_test(
     split: SplitSettings = SplitSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Split a feature table into train and test CSV tables of exact size with equal label shares."""
+    """Split a feature table into train and test CSV tables of exact size, keeping label shares."""
     features = inputs.feature_table(spark, data_dir, features_csv)
-    written = _write_split(features, split, output_folder(spark, output_dir))
-    return written.select(LAUNCH_ID, LABEL, "split")
+    key = LAUNCH_ID if LAUNCH_ID in features.columns else ITEM
+    written = _write_split(features, key, split, output_folder(spark, output_dir))
+    return written.select(key, LABEL, "split")
 
 
 def stratified_folds(
@@ -125,7 +126,7 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Split, tune and refit the forest, measure it on both sides, and save it with its metrics."""
     folder = output_folder(spark, output_dir)
-    rows = _write_split(inputs.history(spark, data_dir), split, folder)
+    rows = _write_split(inputs.history(spark, data_dir), LAUNCH_ID, split, folder)
     return training.train_and_measure(
         rows, LAUNCH_ID, search, f"{folder}/model", f"{folder}/{METRICS_FILE}"
     )

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+MIN_CLUSTER_TASKS = 200
+
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a checkpoint once no DataFrame uses it, which long-running streams need.
@@ -20,6 +22,13 @@ def get_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may still be gaining executors."""
+    context = spark.sparkContext
+    floor = 1 if context.master.startswith("local") else MIN_CLUSTER_TASKS
+    return max(context.defaultParallelism, floor)
+
+
 @contextmanager
 def fallback_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """Apply, inside the block, those of the options that the session does not set itself."""

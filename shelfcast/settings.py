@@ -67,7 +67,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The grid of forests, how many of its points to try, and the folds that judge each."""
+    """The grid of forests, how many of its points to try, and the folds that measure each."""
 
     num_trees: tuple[int, ...] = (5, 6, 7, 8, 9, 10)
     max_features: tuple[str, ...] = ("1", "2", "sqrt")

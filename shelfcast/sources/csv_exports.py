@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfcast.functions.combine import evaluated_once, first_match
 from shelfcast.functions.csv_fields import missing_as_null, read_value, split_line
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.session import fallback_options
+from shelfcast.session import fallback_options, task_count
 from shelfcast.sources.schemas import EXPORT_FIELDS, source_columns
 from shelfcast.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def unpack_files(archive: DataFrame, folder: str) -> DataFrame:
     Spark chooses the names of the files it writes, so each lies in a folder that bears its name.
     """
     spark = archive.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = task_count(spark)
     texts = archive.select("file_name", "csv_text").repartition(tasks, "file_name")
     texts.write.mode("overwrite").partitionBy("file_name").text(folder)
     if archive.isEmpty():

@@ -77,7 +77,9 @@ class KeyedTable:
     def _read(self, entry: dict[str, Any], only: DataFrame | None = None) -> DataFrame:
         def scan(folders: list[str], schema: StructType) -> DataFrame:
             rows = self.journal.read(folders, schema)
-            return rows if only is None else rows.join(only.select(self.keys), self.keys, "semi")
+            if only is None:
+                return rows
+            return rows.join(only.select(self.keys).distinct(), self.keys, "semi")
 
         schema = StructType.fromJson(entry["schema"])
         columns = schema.fieldNames()

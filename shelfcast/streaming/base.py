@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import fallback_options
+from shelfcast.session import fallback_options, task_count
 from shelfcast.sources import files
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import TABLE_COLUMNS, ddl
@@ -64,8 +64,9 @@ class StreamJob:
     def wait(self) -> None:
         """Block until the job has stopped, and raise its error if it failed."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
 
@@ -81,7 +82,7 @@ class StreamJob:
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.shuffle.partitions": task_count(self.spark),
         }
         writer = (
             rows.writeStream.outputMode("update")

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, LAUNCH, MEASURES, WEEK
+from shelfcast.columns import ITEM, LAUNCH, MEASURES, WEEK, weeks_covered
 from shelfcast.functions.dates import maturity_date, week_start
 from shelfcast.functions.numbers import total
 from shelfcast.jobs.item_view import ItemView
@@ -73,7 +73,7 @@ class _LaunchScores(ItemView):
         return conditions
 
     def derive(self, spans: DataFrame) -> DataFrame:
-        weeks = self.settings.weeks
+        weeks = weeks_covered(self.forest.inputs)
         waste = spans.groupBy(ITEM, WEEK).agg(F.sum("adjustment_amount").alias("adjustment_amount"))
         sales = cohort.attach_lifespan(spans.drop("adjustment_amount"))
         sales = sales.where(weekly.is_new_item_week(self.settings))

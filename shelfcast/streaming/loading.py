@@ -20,15 +20,13 @@ class ExportLoader(StreamJob):
 
     def start(self, archive: DataFrame) -> None:
         """Load from a stream whose rows hold whole files in ``csv_text``."""
-        self._start("archive", csv_exports.archived_lines(archive), self._load)
+        self._start("files", csv_exports.archived_lines(archive), self._load)
 
     def watch(self, landing: str) -> None:
         """Load the files that land in a folder, which has a subfolder named for each source."""
         lines = csv_exports.read_lines(self.spark.readStream, f"{landing}/*")
         lines = lines.withColumn("source_name", F.split_part("file_path", F.lit("/"), F.lit(-2)))
-        self._start(
-            "landing", lines, lambda batch, no: self._load(csv_exports.head_lines(batch), no)
-        )
+        self._start("files", lines, lambda batch, no: self._load(csv_exports.head_lines(batch), no))
 
     def ledger(self) -> DataFrame:
         """One row per file: its loaded and bad lines, and the amount loaded."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.learning.forest import Forest
 from shelfcast.operators.scoring import ANSWER_COLUMNS, answer_requests
 from shelfcast.operators.validation import OK, OUT_OF_RANGE
+from shelfcast.session import task_count
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.range_contract import RangeContract
 from shelfcast.sources.scratch import materialize
@@ -61,7 +62,7 @@ class RequestHealthMonitor(StreamJob):
 
 def _spread(requests: DataFrame) -> DataFrame:
     """A batch is often one file. Shuffling it costs far less than parsing it in one task."""
-    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    return requests.repartition(task_count(requests.sparkSession))
 
 
 def _add_to_windows(table: KeyedTable, batch: DataFrame, batch_id: int, flags: list[str]) -> None:

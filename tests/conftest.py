@@ -30,7 +30,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables():
-    """Generated tables that are large enough to judge a model on."""
+    """Generated tables that are large enough to measure a model on."""
     return data_folder("sf0.01")
 
 

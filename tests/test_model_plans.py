@@ -1,4 +1,4 @@
-"""The plans that fit models, judged on held-out launches and against each other."""
+"""The plans that fit models, measured on held-out launches and against each other."""
 
 import json
 from statistics import fmean

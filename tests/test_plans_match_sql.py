@@ -35,6 +35,7 @@ PLANS_WITH_SQL = {
     features.weekly_sales: features_sql.WEEKLY_SALES,
     features.weekly_waste: features_sql.WEEKLY_WASTE,
     features.weekly_master: features_sql.WEEKLY_MASTER,
+    features.first_selling_weeks: features_sql.FIRST_SELLING_WEEKS,
     features.item_success_labels: features_sql.ITEM_SUCCESS_LABELS,
     features.build_launch_features: features_sql.LAUNCH_FEATURES,
     features.launch_features_eight_weeks: features_sql.EIGHT_WEEK_FEATURES,
@@ -70,9 +71,11 @@ PLANS_WITH_SQL = {
     scoring.predict_saved_model: scoring_sql.HISTORY_PREDICTIONS,
     scoring.score_new_launches: scoring_sql.NEW_LAUNCH_ANSWERS,
     monitoring.evaluate_saved_models: monitoring_sql.MODEL_METRICS,
+    monitoring.forest_leaf_report: monitoring_sql.LEAF_OUTCOMES,
     monitoring.score_cutoff_curve: monitoring_sql.CUTOFF_CURVE,
     monitoring.evaluate_by_category: monitoring_sql.CATEGORY_METRICS,
     monitoring.request_rejection_report: monitoring_sql.DAILY_REJECTIONS,
+    monitoring.compare_range_contracts: monitoring_sql.CONTRACT_CHANGE,
     monitoring.request_drift: monitoring_sql.INPUT_DRIFT,
     monitoring.compare_saved_models: monitoring_sql.MODEL_AGREEMENT,
     streams.stream_ingest_files: streams_sql.FILE_LEDGER,

@@ -90,7 +90,8 @@ def test_running_totals_carry_across_ranges(spark, either_join, many_partitions)
     draw = random.Random(5)
     amounts = {"long": [draw.randint(-5, 9) for _ in range(3000)], "short": [4]}
     cells = [(name, at, x) for name, values in amounts.items() for at, x in enumerate(values)]
-    totals = running_totals(frame(spark, "name string, at int, x int", cells), ["name"], "at", ["x"])
+    rows = frame(spark, "name string, at int, x int", cells)
+    totals = running_totals(rows, ["name"], "at", ["x"])
     assert rows_of(totals.select("name", "at", "running_x", "total_x")) == [
         (name, at, running, sum(values))
         for name, values in amounts.items()

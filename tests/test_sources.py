@@ -72,7 +72,8 @@ def test_exports_bind_by_header_and_bad_lines_are_quarantined(spark, tmp_path, o
         )
 
     assert rows_of(records) == WASTE_RECORDS
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/{ADJUSTMENTS}")) == BAD_WASTE_LINES
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/{ADJUSTMENTS}")
+    assert rows_of(quarantine) == BAD_WASTE_LINES
 
 
 def test_archived_files_read_the_same_without_unpacking(spark):

@@ -16,7 +16,7 @@ from shelfcast.sources.feature_csv import read_feature_csv, write_feature_csv
 from shelfcast.sources.schemas import ADJUSTMENTS, EXPORT_FIELDS, MOVEMENT
 from shelfcast.sources.tables import table_path
 from tests import bakery
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql
+from tests.support import Stopped, add_file, assert_same_rows, rows_of, run_sql
 
 QUICK_SEARCH = SearchSettings(trials=2, folds=2)
 
@@ -65,3 +65,10 @@ def test_csv_sources_are_loaded_again_when_they_change(spark, bakery_tables, tmp
         read_feature_csv(spark, stages.paths.features),
         run_sql(bakery_tables, features_sql.LAUNCH_FEATURES),
     )
+
+
+def test_sales_without_a_new_item_stop_the_run_at_the_features(spark, tmp_path):
+    add_file(tmp_path, MOVEMENT, bakery.SALES[:2])
+    add_file(tmp_path, ADJUSTMENTS, bakery.WASTE)
+    with pytest.raises(ValueError, match="no new item"):
+        run_all_stages(spark, str(tmp_path))
