@@ -18,7 +18,7 @@ class WeeklySalesTable(ItemView):
     """The weekly sales of new items, with running totals, kept up to date load by load."""
 
     def __init__(self, spark: SparkSession, path: str, settings: FeatureSettings) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules=settings)
         self.settings = settings
 
     def combine(self, spans: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables about items that are kept up to date from new sales alone."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from datetime import date
 from typing import Any
@@ -21,10 +22,15 @@ class ItemView(ABC):
     The spans are kept beside the result, so earlier raw sales are never read again. New spans
     rewrite only the items that they touch, and those that the longer history affects. Spans, result
     and progress are published in one step, so a stopped update leaves no trace.
+
+    Args:
+        rules: The settings and models that `derive` depends on. If they differ from those of the
+            stored result, the next update derives all items again.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: object) -> None:
         self.table = KeyedTable(spark, path, [ITEM])
+        self._rules = hashlib.sha256(repr(rules).encode()).hexdigest()
 
     @abstractmethod
     def combine(self, spans: DataFrame) -> DataFrame:
@@ -49,23 +55,29 @@ class ItemView(ABC):
 
     def apply(self, spans: DataFrame, progress: Any) -> None:
         """Take in the spans of new sales, and record any JSON value as the caller's progress."""
-        journal, note = self.table.journal, self.table.note
-        folders = [*note.get("spans", ()), journal.write(spans)]
-        items = journal.read(folders[-1:], spans.schema)
-        before = History(*map(date.fromisoformat, note.get("history", ())))
-        now = before.extended(*items.agg(F.min("first_sold"), F.max("last_sold")).first())
-
+        journal, last = self.table.journal, self.table.note
+        folders = [*last.get("spans", ()), journal.write(spans)]
+        added = journal.read(folders[-1:], spans.schema)
         if len(folders) > MAX_SPAN_FOLDERS:
             folders = [journal.write(self.combine(journal.read(folders, spans.schema)))]
         known = journal.read(folders, spans.schema)
-        if conditions := self.affected(before, now):
-            items = items.union(known.where(any_of(conditions)))
-        items = items.select(ITEM).distinct()
-        if self.table.exists:
-            known = known.join(items, ITEM, "semi")
-
-        dates = {f"history_{end}": F.lit(day).cast("date") for end, day in now._asdict().items()}
-        result = self.derive(self.combine(known.repartition(ITEM)).withColumns(dates))
-        history = [day.isoformat() for day in now if day]
-        note = {"progress": progress, "spans": folders, "history": history}
-        self.table.merge(result, delete=items, note=note)
+
+        before = History(*map(date.fromisoformat, last.get("history", ())))
+        now = before.extended(*added.agg(F.min("first_sold"), F.max("last_sold")).first())
+        note = {
+            "progress": progress,
+            "rules": self._rules,
+            "spans": folders,
+            "history": [day.isoformat() for day in now if day],
+        }
+        if last.get("rules") == self._rules:
+            changed = added.union(known.where(any_of(self.affected(before, now))))
+            items = changed.select(ITEM).distinct()
+            self.table.merge(self._result(known.join(items, ITEM, "semi"), now), items, note)
+        else:
+            self.table.replace(self._result(known, now), note)
+
+    def _result(self, spans: DataFrame, history: History) -> DataFrame:
+        start, end = (F.lit(day).cast("date") for day in history)
+        combined = self.combine(spans.repartition(ITEM))
+        return self.derive(combined.withColumns({"history_start": start, "history_end": end}))

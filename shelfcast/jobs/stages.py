@@ -81,6 +81,10 @@ class Stages:
     search: SearchSettings = SearchSettings()
     source_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.source_format not in SOURCE_FORMATS:
+            raise ValueError(f"source_format must be one of {SOURCE_FORMATS}")
+
     def run_all(self) -> DataFrame:
         """Run the stages that are not up to date, and return the `results`."""
         for name in STAGE_NAMES:

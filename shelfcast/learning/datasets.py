@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LABEL
 from shelfcast.sources.scratch import materialize
 
-ROWS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 8
+MIN_PARTITIONS = 4
+MAX_ROWS_PER_PARTITION = 1_000_000
 PARALLEL_FITS = 5
 
 # Declaring both classes saves a pass over the rows, and holds even if one class is absent.
@@ -30,7 +30,9 @@ def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
 
     MLlib seeds its sampling per partition, so another layout would give another model.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    count = rows.count()
+    # The square root gives tables of middling size more tasks, without asking about the cluster.
+    partitions = max(MIN_PARTITIONS, math.isqrt(count) // 80, count // MAX_ROWS_PER_PARTITION + 1)
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 

@@ -94,9 +94,8 @@ class GrownTrees:
 
 def _copy_node(node: Any) -> Node:
     """PySpark does not expose a tree's nodes, so they are read from the JVM's objects."""
-    failures, successes = node.impurityStats().stats()
-    weight = failures + successes
-    share = successes / weight if weight else 0.0
+    labels = node.impurityStats()
+    share, weight = labels.prob(1.0), labels.count()
     if node.numDescendants() == 0:
         return Node(share, weight)
     split = node.split()

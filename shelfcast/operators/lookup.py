@@ -19,7 +19,7 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
     """Join each row to the one lookup row of its key, as an inner or a left join.
 
@@ -28,14 +28,14 @@ def join_lookup(
     there can only be that many, are broadcast, and only the rows of the other keys are shuffled.
 
     Args:
-        row_count: The lookup's column that says how many rows have the key.
+        weight: The lookup's column that says how many rows, or bytes of them, have the key.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    size, all_rows = lookup.agg(total(_row_bytes(lookup)), total(row_count)).first()
+    size, all_weight = lookup.agg(total(_row_bytes(lookup)), total(weight)).first()
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = lookup.where(F.col(row_count) > all_rows / MAX_HOT_KEYS)
+    hot = lookup.where(F.col(weight) > all_weight / MAX_HOT_KEYS)
     # Rows with a null key match nothing. They stay in place too, since they would all hash alike.
     flagged = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
     stays = F.col("_hot").isNotNull() | any_of(F.col(key).isNull() for key in keys)

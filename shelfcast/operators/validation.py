@@ -33,24 +33,26 @@ def _with_fields(requests: DataFrame) -> DataFrame:
     )
 
 
-def _field_value(key: Column) -> Column:
+def _number(value: Column) -> Column:
     """A field's number. Forms take whole numbers only."""
-    value = payloads.last_value(F.col("fields"), key)
     return payloads.read_number(value, decimals_allowed=F.col("channel") == API)
 
 
 def request_fields(requests: DataFrame) -> DataFrame:
     """One row per request and distinct field name, in payload order, with its number."""
-    keys = F.posexplode(F.array_distinct(F.map_keys("fields")))
-    value = _field_value(F.col("key"))
+    fields, key = F.col("fields"), F.col("key")
+    value = F.when(F.size("keys") < F.size(fields), payloads.last_value(fields, key)).otherwise(
+        F.get(F.map_values(fields), "place")
+    )
     return (
         _with_fields(requests)
-        .select("request_id", "channel", "fields", keys.alias("place", "key"))
+        .withColumn("keys", evaluated_once(F.array_distinct(F.map_keys(fields))))
+        .select("*", F.posexplode("keys").alias("place", "key"))
         .select(
             "request_id",
             (F.col("place") + 1).alias("field_no"),
-            payloads.unmarked(F.col("key")).alias("field_name"),
-            value.alias("field_value"),
+            payloads.unmarked(key).alias("field_name"),
+            _number(value).alias("field_value"),
         )
         .withColumn("whole_value", cut_toward_zero(F.col("field_value")))
     )
@@ -59,7 +61,9 @@ def request_fields(requests: DataFrame) -> DataFrame:
 def with_inputs(requests: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Add the payload's ``fields``, and a column per input: null if absent or unreadable."""
     keys = {name: F.lit(payloads.marked(request_name(name))) for name in inputs}
-    return _with_fields(requests).withColumns({name: _field_value(keys[name]) for name in inputs})
+    return _with_fields(requests).withColumns(
+        {name: _number(payloads.last_value(F.col("fields"), key)) for name, key in keys.items()}
+    )
 
 
 def validate(

@@ -22,8 +22,7 @@ def _ingest(
     if csv_dir:
         lines = csv_exports.read_lines(spark.read, csv_dir)
     else:
-        archive = _archive(spark, data_dir, source)
-        lines = csv_exports.unpack_files(archive, f"{folder}/exports/{source}")
+        lines = csv_exports.unpack_files(_archive(spark, data_dir, source))
     return loading.load_exports(
         csv_exports.head_lines(lines),
         source,

@@ -17,7 +17,7 @@ from shelfcast.functions.csv_fields import missing_as_null, read_value, split_li
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.session import fallback_options, task_count
 from shelfcast.sources.schemas import EXPORT_FIELDS, source_columns
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, output_folder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINES_PER_CHUNK = 10_000
@@ -31,6 +31,7 @@ def _located(text: DataFrame, file_name: Column) -> DataFrame:
     return text.select(
         file_name.alias("file_name"),
         "_metadata.file_path",
+        "_metadata.file_size",
         "_metadata.file_block_start",
         F.col("value").alias("line"),
     )
@@ -42,15 +43,16 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return _located(reader.text(path), name)
 
 
-def unpack_files(archive: DataFrame, folder: str) -> DataFrame:
+def unpack_files(archive: DataFrame) -> DataFrame:
     """Restore rows of ``file_name`` and ``csv_text`` as files, and read those like `read_lines`.
 
-    Spark chooses the names of the files it writes, so each lies in a folder that bears its name.
+    They go to a new place in the shared folder. Spark chooses the names of the files it writes, so
+    each lies in a folder that bears its name.
     """
     spark = archive.sparkSession
-    tasks = task_count(spark)
+    folder, tasks = output_folder(spark), task_count(spark)
     texts = archive.select("file_name", "csv_text").repartition(tasks, "file_name")
-    texts.write.mode("overwrite").partitionBy("file_name").text(folder)
+    texts.write.partitionBy("file_name").text(folder)
     if archive.isEmpty():
         return read_lines(spark.read, folder)
     # Spark would otherwise start one task to list each of the folders.
@@ -62,21 +64,21 @@ def unpack_files(archive: DataFrame, folder: str) -> DataFrame:
 
 def head_lines(lines: DataFrame) -> DataFrame:
     """Turn the result of `read_lines` into headed lines."""
-    line = F.col("line")
     # The ids rise within a block. They are kept, because another scan could hand out others.
-    place = F.struct("file_block_start", F.monotonically_increasing_id().alias("id"))
+    numbered = lines.withColumn("id", F.monotonically_increasing_id())
     # Packing more small files into a task keeps the tables made of them from fragmenting.
     with fallback_options(lines.sparkSession, {"spark.sql.files.openCostInBytes": 256 * 1024}):
-        placed = materialize(lines.withColumn("place", F.when(line != "", place)))
-    headers = placed.groupBy("file_path").agg(
-        _header_names(F.min_by(line, "place")).alias("header"),
-        F.min("place").alias("header_place"),
-        F.count("*").alias("line_count"),
+        numbered = materialize(numbered)
+    headers = (
+        numbered.where(F.col("file_block_start") == 0)
+        .groupBy("file_path", "file_size")
+        .agg(_header_names(F.min_by("line", "id")).alias("header"), F.min("id").alias("header_id"))
     )
+    is_record = (F.col("id") != F.col("header_id")) & (F.col("line") != "")
     return (
-        join_lookup(placed, headers, ["file_path"], "line_count")
-        .withColumn("line", F.when(F.col("place") != F.col("header_place"), line))
-        .drop("file_path", "file_block_start", "place", "header_place", "line_count")
+        join_lookup(numbered.drop("file_size"), headers, ["file_path"], "file_size")
+        .withColumn("line", F.when(is_record, F.col("line")))
+        .drop("file_path", "file_size", "file_block_start", "id", "header_id")
     )
 
 

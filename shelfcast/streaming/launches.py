@@ -25,7 +25,7 @@ class _NewItems(ItemView):
     """Its spans are an item's sale dates, each with the first delivery that told of it."""
 
     def __init__(self, spark: SparkSession, path: str, min_months: int) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules=min_months)
         self.min_months = min_months
 
     def combine(self, spans: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class _LaunchScores(ItemView):
     def __init__(
         self, spark: SparkSession, path: str, forest: Forest, settings: FeatureSettings
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules=(forest, settings))
         self.forest = forest
         self.settings = settings
 
