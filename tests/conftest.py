@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.session import get_session
 from shelfcast.sources.schemas import ADJUSTMENTS, MOVEMENT, TABLE_COLUMNS
-from tests import bakery
+from tests import bakery, tangled
 from tests.support import add_file, data_folder
 
 
@@ -57,3 +57,11 @@ def bakery_tables(spark, tmp_path_factory):
     add_file(folder, MOVEMENT, bakery.SALES)
     add_file(folder, ADJUSTMENTS, bakery.WASTE)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def tangled_tables(spark, tmp_path_factory):
+    """The small and awkward tables of `tests.tangled`."""
+    folder = tmp_path_factory.mktemp("tangled")
+    tangled.write_tables(folder, seed=0)
+    return str(folder)

@@ -91,7 +91,9 @@ PLANS_WITH_SQL = {
 
 
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, rough_tables, plan):
-    expected = run_sql(rough_tables, PLANS_WITH_SQL[plan])
+@pytest.mark.parametrize("data", ["rough_tables", "tangled_tables"])
+def test_plan_matches_its_sql(spark, request, data, plan):
+    data_dir = request.getfixturevalue(data)
+    expected = run_sql(data_dir, PLANS_WITH_SQL[plan])
     assert expected.num_rows > 0
-    assert_same_rows(plan(spark, rough_tables), expected)
+    assert_same_rows(plan(spark, data_dir), expected)
