@@ -70,8 +70,9 @@ class _Stage(NamedTuple):
 class Stages:
     """Snapshot, features, split and train, with all their paths and parameters.
 
-    A finished stage leaves a receipt of its input files and parameters, and is skipped while those
-    are unchanged. Its tables get their ``_SUCCESS`` marks only when all of them are written.
+    A finished stage leaves a receipt of its parameters and of the files that it read and wrote, and
+    is skipped while those are unchanged. Its tables get their ``_SUCCESS`` marks only when all of
+    them are written.
     """
 
     spark: SparkSession
@@ -102,25 +103,30 @@ class Stages:
             if self._receipt(earlier).get("status") == "started":
                 raise RuntimeError(f"stage {earlier} was stopped and must run before {name}")
 
-        outputs = [*(f"{table}/_SUCCESS" for table in stage.tables), *stage.other_outputs]
-        receipt = {
-            "status": "finished",
-            "inputs": files.listing_digest(self.spark, stage.reads),
-            "parameters": repr(stage.parameters),
-            "outputs": outputs,
-        }
-        if self._receipt(name) == receipt and all(files.exists(self.spark, p) for p in outputs):
+        inputs = files.listing_digest(self.spark, stage.reads)
+        marks = [f"{table}/_SUCCESS" for table in stage.tables]
+        complete = all(files.exists(self.spark, path) for path in (*marks, *stage.other_outputs))
+        if complete and self._receipt(name) == self._finished_receipt(stage, inputs):
             return False
 
         files.write_json(self.spark, self._receipt_path(name), {"status": "started"})
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         with fallback_options(self.spark, unmarked):
             stage.work()
-        for table in stage.tables:
-            files.touch(self.spark, f"{table}/_SUCCESS")
+        for mark in marks:
+            files.touch(self.spark, mark)
+        receipt = self._finished_receipt(stage, inputs)
         files.write_json(self.spark, self._receipt_path(name), receipt)
         return True
 
+    def _finished_receipt(self, stage: _Stage, inputs: str) -> dict:
+        return {
+            "status": "finished",
+            "inputs": inputs,
+            "parameters": repr(stage.parameters),
+            "tables": files.listing_digest(self.spark, stage.tables),
+        }
+
     def _stages(self) -> dict[str, _Stage]:
         paths = self.paths
         sources = [paths.movement, paths.adjustments]

@@ -40,7 +40,7 @@ def read_split(spark: SparkSession, train_path: str, test_path: str) -> DataFram
 
 def training_rows(rows: DataFrame, key: str, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Lay out the training side of split rows for fitting, with nothing a model must not see."""
-    columns = [key, LABEL, *inputs, *({"fold"} & set(rows.columns))]
+    columns = [name for name in rows.columns if name in (key, LABEL, "fold", *inputs)]
     return in_fixed_layout(rows.where(sampling.is_training_row()).select(columns), key)
 
 

@@ -1,4 +1,9 @@
-"""Finding the new items, and the sales that count toward their features and labels."""
+"""Finding the new items, and the sales that count toward their features and labels.
+
+A *span* sums up a group of an item's sales records, such as those of one week, by its
+``first_sold``, ``last_sold`` and ``record_count``. Spans can be merged, and the cohort rules need
+nothing more, so most jobs leave the raw records behind after one pass.
+"""
 
 from collections.abc import Sequence
 from datetime import date

@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import LAUNCH_ID
-from shelfcast.learning import model_store
 from shelfcast.learning.forest import Forest
-from shelfcast.learning.model_store import CONTRACT_FILE, LIVE, saved_file
+from shelfcast.learning.model_store import (
+    CONTRACT_FILE,
+    LIVE,
+    load_forest,
+    load_forests,
+    saved_file,
+)
 from shelfcast.operators import weekly
 from shelfcast.operators.labels import label_launches
 from shelfcast.operators.sampling import stratified_split
 from shelfcast.settings import FeatureSettings, SplitSettings
-from shelfcast.sources import range_contract
 from shelfcast.sources.feature_csv import read_feature_csv, write_feature_csv
-from shelfcast.sources.range_contract import RangeContract
+from shelfcast.sources.range_contract import (
+    SCORING_RANGES,
+    RangeContract,
+    read_contract,
+    write_contract,
+)
 from shelfcast.sources.schemas import ADJUSTMENTS, LAUNCH_HISTORY, MODEL_LEAVES, MOVEMENT, REQUESTS
 from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.tables import load_table, table_path
@@ -73,19 +82,19 @@ def forest(
     spark: SparkSession, data_dir: str, model_path: str | None = None, name: str = LIVE
 ) -> Forest:
     """A saved forest, from ``model_path`` or else from the data folder's table of leaves."""
-    return model_store.load_forest(spark, model_path or table_path(data_dir, MODEL_LEAVES), name)
+    return load_forest(spark, model_path or table_path(data_dir, MODEL_LEAVES), name)
 
 
 def forests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> dict[str, Forest]:
     """All saved forests by name, from the same place as `forest`."""
-    return model_store.load_forests(spark, model_path or table_path(data_dir, MODEL_LEAVES))
+    return load_forests(spark, model_path or table_path(data_dir, MODEL_LEAVES))
 
 
 def contract(spark: SparkSession, contract_path: str | None) -> RangeContract:
     """The range contract in a file or, without one, the chain's standard ranges."""
     if contract_path is None:
-        return range_contract.SCORING_RANGES
-    return range_contract.read_contract(spark, contract_path)
+        return SCORING_RANGES
+    return read_contract(spark, contract_path)
 
 
 def scoring_model(
@@ -102,6 +111,6 @@ def scoring_model(
     """
     contract_path = contract_path or (model_path and saved_file(spark, model_path, CONTRACT_FILE))
     if not contract_path:
-        contract_path = f"{folder}/{CONTRACT_FILE}"
-        range_contract.write_contract(spark, range_contract.SCORING_RANGES, contract_path)
+        contract_path = f"{folder}/standard_ranges.json"
+        write_contract(spark, SCORING_RANGES, contract_path)
     return forest(spark, data_dir, model_path), contract(spark, contract_path)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import total, without_nan
+from shelfcast.functions.numbers import without_nan
 from shelfcast.sources import csv_exports
 from shelfcast.sources.schemas import ADJUSTMENTS, MOVEMENT, source_columns
 from shelfcast.sources.scratch import materialize
@@ -41,25 +41,26 @@ class ExportLoader(StreamJob):
         return self._appended("quarantine")
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        file = ["file_name", "source_name"]
-        good = F.col("reason").isNull()
-        bad_lines, counts = [], []
+        bad_lines, ledgers = [], []
         for source, amount in LEDGER_AMOUNTS.items():
             own = lines.where(F.col("source_name") == source)
             parsed = materialize(csv_exports.parse_lines(own, source))
             self._append(source, csv_exports.good_records(parsed).drop("source_name"), batch_id)
             bad_lines.append(csv_exports.bad_lines(parsed))
-            counts.append(parsed.select(*file, good.alias("good"), F.col(amount).alias("amount")))
-            counts.append(own.where(F.col("line").isNull()).select(file))
-        self._append("quarantine", reduce(DataFrame.unionByName, bad_lines), batch_id)
-
-        counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
-        ledger = counted.groupBy(file).agg(
-            F.count_if("good").alias("loaded_lines"),
-            F.count_if(~F.col("good")).alias("bad_lines"),
-            total(F.when(F.col("good"), F.col("amount"))).alias("loaded_amount"),
-        )
-        self._append("ledger", ledger, batch_id)
+            ledgers.append(_ledger_rows(own, parsed, amount))
+        self._append("quarantine", reduce(DataFrame.union, bad_lines), batch_id)
+        self._append("ledger", reduce(DataFrame.union, ledgers), batch_id)
+
+
+def _ledger_rows(lines: DataFrame, parsed: DataFrame, amount: str) -> DataFrame:
+    """Count each file's parsed lines. A file without records gets zeros."""
+    file, good = ["file_name", "source_name"], F.col("reason").isNull()
+    counts = parsed.groupBy(file).agg(
+        F.count_if(good).alias("loaded_lines"),
+        F.count_if(~good).alias("bad_lines"),
+        F.sum(F.when(good, F.col(amount))).alias("loaded_amount"),
+    )
+    return lines.select(file).distinct().join(counts, file, "left").fillna(0)
 
 
 class DistinctRecords(StreamJob):

@@ -11,6 +11,8 @@ from shelfcast.jobs.scoring import screen_requests, write_answers
 from shelfcast.learning.forest import Condition, Forest, Leaf
 from shelfcast.operators.scoring import answer_requests
 from shelfcast.operators.validation import request_fields, validate
+from shelfcast.plans.profiles import derive_range_contract
+from shelfcast.plans.scoring import score_api_requests
 from shelfcast.sources.range_contract import SCORING_RANGES
 from shelfcast.sources.schemas import REQUESTS
 from tests.support import input_frame, rows_of
@@ -172,3 +174,13 @@ def test_rejected_requests_are_quarantined_with_their_payload(spark, tmp_path):
     screen_requests(requests_of(spark, [changed(), "{}"], "form"), SCORING_RANGES, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path)).select("payload", "status", "failed_column")
     assert rows_of(quarantine) == [("{}", "missing_cols", FIRST)]
+
+
+def test_scoring_keeps_a_derived_contract_and_can_use_it(spark, tangled_tables, tmp_path):
+    def out_of_range(**paths):
+        answers = score_api_requests(spark, tangled_tables, output_dir=str(tmp_path), **paths)
+        return set(rows_of(answers.where("status = 'not_in_range'").select("expected_max")))
+
+    derive_range_contract(spark, tangled_tables, output_dir=str(tmp_path))
+    assert out_of_range() == {(500,), (6000,)}
+    assert out_of_range(contract_path=f"{tmp_path}/range_contract.json") == {(300,)}

@@ -49,7 +49,7 @@ def test_a_stopped_run_resumes_to_the_result_of_an_unbroken_one(
     assert [name for name in STAGE_NAMES if reseeded.run(name)] == ["split", "train"]
 
 
-def test_csv_sources_are_loaded_again_when_they_change(spark, bakery_tables, tmp_path):
+def test_a_stage_runs_again_when_its_input_or_output_changes(spark, bakery_tables, tmp_path):
     def export(source, rows):
         headers = {field.column: field.header for field in EXPORT_FIELDS[source]}
         table = pd.DataFrame(rows, dtype=object).rename(columns=headers)
@@ -61,6 +61,8 @@ def test_csv_sources_are_loaded_again_when_they_change(spark, bakery_tables, tmp
     assert stages.run("snapshot") and not stages.run("snapshot")
     export(ADJUSTMENTS, bakery.WASTE)
     assert stages.run("snapshot") and stages.run("features")
+    write_feature_csv(spark.range(1), stages.paths.features)
+    assert stages.run("features")
     assert_same_rows(
         read_feature_csv(spark, stages.paths.features),
         run_sql(bakery_tables, features_sql.LAUNCH_FEATURES),
