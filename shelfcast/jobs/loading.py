@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import WEEK
-from shelfcast.functions.dates import parse_dayfirst
+from shelfcast.columns import ITEM, WEEK
+from shelfcast.functions.combine import evaluated_once
+from shelfcast.functions.dates import parse_dayfirst, parse_dayfirst_date
 from shelfcast.functions.numbers import without_nan
 from shelfcast.operators import cohort
 from shelfcast.operators.ordering import number_rows
@@ -41,9 +42,10 @@ def snapshot_dated_sales(
 
 
 def export_in_date_order(movement: DataFrame, path: str, index_path: str) -> DataFrame:
-    """Write the dated sales in date order, numbered, and return an index of their dates."""
-    numbered = number_rows(cohort.dated_sales(movement).drop(WEEK), ["sale_date"], "position")
-    written = snapshot(numbered, path)
+    """Write the dated sales unchanged, numbered in date order, and return an index by date."""
+    sale_date = evaluated_once(parse_dayfirst_date(F.col("sold_at")))
+    dated = movement.withColumn("sale_date", sale_date).dropna(subset=[ITEM, "sale_date"])
+    written = snapshot(number_rows(dated, ["sale_date"], "position"), path)
     index = written.groupBy("sale_date").agg(
         F.count("*").alias("row_count"),
         F.min("position").alias("first_position"),

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.plans import (
@@ -90,10 +92,26 @@ PLANS_WITH_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start the selected cases, each in its own session. Small jobs mostly wait, so several run."""
+
+    def run(plan, data_dir):
+        return plan(spark.newSession(), data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["data"], test.callspec.params["plan"]) for test in tests]
+    with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        started = {}
+        for data, plan in cases:
+            pool = stream_pool if plan.__module__ == streams.__name__ else batch_pool
+            started[data, plan] = pool.submit(run, plan, request.getfixturevalue(data))
+        yield started
+
+
 @pytest.mark.parametrize("plan", PLANS_WITH_SQL, ids=lambda plan: plan.__name__)
 @pytest.mark.parametrize("data", ["rough_tables", "tangled_tables"])
-def test_plan_matches_its_sql(spark, request, data, plan):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, PLANS_WITH_SQL[plan])
+def test_plan_matches_its_sql(request, results, data, plan):
+    expected = run_sql(request.getfixturevalue(data), PLANS_WITH_SQL[plan])
     assert expected.num_rows > 0
-    assert_same_rows(plan(spark, data_dir), expected)
+    assert_same_rows(results[data, plan].result(), expected)
