@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
 from shelfcast.functions.combine import all_of
-from shelfcast.learning.datasets import in_fixed_layout, input_assembler
+from shelfcast.learning.datasets import fit_in_parallel, in_fixed_layout, input_assembler
 
 MAX_ITERATIONS = 200
-MAX_STARTS = 10
+STARTS = 3
 # Rounding the means hides the order in which tasks add up, so that a rerun gives the same rows.
 MEAN_DIGITS = 12
 
@@ -36,9 +36,13 @@ def assign_clusters(
         return shapes.withColumn("cluster_no", F.array_position(known, shape).cast("int"))
 
     vectors = input_assembler(weeks).transform(shapes)
-    # k-means can end with an empty cluster. That is rare, and another start cures it.
-    for attempt in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=MAX_ITERATIONS).fit(vectors)
+    models = fit_in_parallel(
+        shapes.sparkSession,
+        lambda start: KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS).fit(vectors),
+        range(STARTS),
+    )
+    # A start can waste a cluster on outliers, or leave it empty. The tightest full result wins.
+    for model in sorted(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")):
         assigned = model.transform(vectors).select(
             *shapes.columns, (F.col("prediction") + 1).alias("cluster_no")
         )
