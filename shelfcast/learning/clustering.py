@@ -10,7 +10,7 @@ from shelfcast.columns import LABEL
 from shelfcast.functions.combine import all_of
 from shelfcast.learning.datasets import fit_in_parallel, in_fixed_layout, input_assembler
 
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1000
 STARTS = 3
 # Rounding the means hides the order in which tasks add up, so that a rerun gives the same rows.
 MEAN_DIGITS = 12
@@ -41,8 +41,11 @@ def assign_clusters(
         lambda start: KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS).fit(vectors),
         range(STARTS),
     )
+    settled = [model for model in models if model.summary.numIter < MAX_ITERATIONS]
+    if not settled:
+        raise RuntimeError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
     # A start can waste a cluster on outliers, or leave it empty. The tightest full result wins.
-    for model in sorted(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")):
+    for model in sorted(settled, key=lambda model: float(f"{model.summary.trainingCost:.9g}")):
         assigned = model.transform(vectors).select(
             *shapes.columns, (F.col("prediction") + 1).alias("cluster_no")
         )

@@ -16,7 +16,7 @@ from shelfcast.sources.scratch import materialize
 
 MIN_PARTITIONS = 4
 MAX_ROWS_PER_PARTITION = 1_000_000
-PARALLEL_FITS = 5
+PARALLEL_FITS = 8
 
 # Declaring both classes saves a pass over the rows, and holds even if one class is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -1,9 +1,8 @@
 """Choosing a forest's settings by randomized search with cross-validation."""
 
 import random
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
@@ -14,7 +13,7 @@ from shelfcast.columns import LABEL, MODEL_INPUTS
 from shelfcast.functions.combine import first_match
 from shelfcast.learning.datasets import fit_in_parallel
 from shelfcast.learning.forest import Forest, classify
-from shelfcast.learning.training import fit_forest, grow_trees, inputs_per_split
+from shelfcast.learning.training import fit_forest
 from shelfcast.settings import ForestSettings, SearchSettings
 
 
@@ -55,35 +54,25 @@ def search_forests(
 ) -> SearchResult:
     """Cross-validate the drawn points on laid-out training rows that have a ``fold``.
 
-    A forest's trees are independent, and each is grown from the top. So the first trees of a large
-    forest, cut at a lesser depth, are a forest fitted with those smaller settings. Points that try
-    the same number of inputs per split therefore share one fit per fold, and the default search
-    takes ten fits and not fifty.
+    Every point is fitted once for each fold, and the best one again on all the rows.
     """
-    points = draw_points(search)
-    families = defaultdict(list)
-    for point in points:
-        families[inputs_per_split(point.max_features, len(inputs))].append(point)
-
-    def measure(task: tuple[list[ForestSettings], int]) -> dict[tuple[ForestSettings, int], float]:
-        family, fold = task
-        largest = replace(
-            family[0],
-            num_trees=max(point.num_trees for point in family),
-            max_depth=max(point.max_depth for point in family),
-        )
-        trees = grow_trees(training.where(F.col("fold") != fold), largest, inputs)
-        forests = [trees.forest(point.num_trees, point.max_depth) for point in family]
-        scores = _accuracies(training.where(F.col("fold") == fold), forests)
-        return {(point, fold): score for point, score in zip(family, scores)}
-
-    folds = range(search.folds)
-    accuracy = {}
-    for part in fit_in_parallel(training.sparkSession, measure, product(families.values(), folds)):
-        accuracy |= part
+    spark, points, folds = training.sparkSession, draw_points(search), range(search.folds)
+
+    def fit(task: tuple[ForestSettings, int]) -> Forest:
+        point, fold = task
+        return fit_forest(training.where(F.col("fold") != fold), point, inputs)
+
+    tasks = list(product(points, folds))
+    forests = dict(zip(tasks, fit_in_parallel(spark, fit, tasks)))
+
+    def measure(fold: int) -> Sequence[float]:
+        held_out = training.where(F.col("fold") == fold)
+        return _accuracies(held_out, [forests[point, fold] for point in points])
+
+    by_point = zip(*fit_in_parallel(spark, measure, folds))
     trials = tuple(
-        Trial(number, point, tuple(accuracy[point, fold] for fold in folds))
-        for number, point in enumerate(points, start=1)
+        Trial(number, point, accuracies)
+        for number, (point, accuracies) in enumerate(zip(points, by_point), start=1)
     )
     best = max(trials, key=lambda trial: (trial.mean_accuracy, -trial.number))
     return SearchResult(trials, best, fit_forest(training, best.settings, inputs))

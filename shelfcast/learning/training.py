@@ -26,20 +26,12 @@ class Node:
     gain: float = 0.0
     children: tuple["Node", ...] = ()
 
-    def leaves(self, depth: float, path: tuple[Condition, ...] = ()) -> list[Leaf]:
-        """The leaves of this node's tree, had it been grown to at most ``depth`` levels.
-
-        Like MLlib, this leaves out a split after which all leaves give the same class.
-        """
-        below = [
-            leaf
-            for above, child in zip((False, True), self.children if depth > 0 else ())
-            for leaf in child.leaves(
-                depth - 1, (*path, Condition(self.input_no, above, self.threshold))
-            )
-        ]
-        decides = len({leaf.success_share > 0.5 for leaf in below}) > 1
-        return below if decides else [Leaf(path, self.success_share)]
+    def leaves(self, path: tuple[Condition, ...] = ()) -> Iterator[Leaf]:
+        """The leaves under this node, given the path to it."""
+        if not self.children:
+            yield Leaf(path, self.success_share)
+        for above, child in zip((False, True), self.children):
+            yield from child.leaves((*path, Condition(self.input_no, above, self.threshold)))
 
     def splits(self) -> Iterator["Node"]:
         """This node, if it splits, and all splitting nodes under it."""
@@ -62,10 +54,9 @@ class GrownTrees:
         roots = (_copy_node(tree.rootNode()) for tree in model._java_obj.trees())
         return cls(tuple(roots), tuple(inputs))
 
-    def forest(self, num_trees: int | None = None, max_depth: float = math.inf) -> Forest:
-        """The whole forest, or the smaller one made of its first trees cut at a depth."""
-        trees = (tuple(root.leaves(max_depth)) for root in self.roots[:num_trees])
-        return Forest(tuple(trees), self.inputs)
+    def forest(self) -> Forest:
+        """The trees in the form that scoring uses."""
+        return Forest(tuple(tuple(root.leaves()) for root in self.roots), self.inputs)
 
     def input_importance(self) -> list[dict[str, Any]]:
         """Per input: its splits, its mean share of a tree's impurity decrease, and its rank."""
