@@ -1,5 +1,6 @@
 """Small helpers for putting expressions together."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -34,6 +35,11 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested Python value as one literal, so that the plan does not grow with its elements."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def quoted(name: str) -> str:
     """Quote a column name, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -6,13 +6,18 @@ Scoring this way needs no join, no shuffle and no Python worker, and works on st
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_INPUTS
-from shelfcast.functions.combine import quoted
+from shelfcast.functions.combine import constant, quoted
+
+# Up to this many leaves, the trees are compiled into the query, which is fastest. Larger forests
+# are walked as data, by a plan whose size does not depend on them.
+INLINE_LEAVES = 256
 
 
 class Condition(NamedTuple):
@@ -48,9 +53,12 @@ class Forest:
     def score(self) -> Column:
         """The mean share of the leaves that a row reaches, or null if it lacks an input."""
         # Written as SQL text, since building hundreds of Columns costs a JVM call for each.
-        complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.inputs)
-        shares = [self._tree_sql(tree) for tree in self.trees]
-        return F.expr(f"if({complete}, {_nested_sum(shares)} / {len(shares)}, NULL)")
+        complete = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.inputs))
+        if sum(map(len, self.trees)) <= INLINE_LEAVES:
+            shares = F.expr(_nested_sum([self._tree_sql(tree) for tree in self.trees]))
+        else:
+            shares = F.aggregate(self._walk(), F.lit(0.0), lambda total, share: total + share)
+        return F.when(complete, shares / len(self.trees))
 
     def prediction(self) -> Column:
         """The class, 0 or 1."""
@@ -58,11 +66,11 @@ class Forest:
 
     def leaf_numbers(self) -> Column:
         """For each tree, the place among its leaves, from 1, of the leaf that a row reaches."""
-        numbered = (
-            [Leaf(leaf.conditions, no) for no, leaf in enumerate(tree, start=1)]
+        numbered = tuple(
+            tuple(Leaf(leaf.conditions, no) for no, leaf in enumerate(tree, start=1))
             for tree in self.trees
         )
-        return F.expr(f"array({', '.join(map(self._tree_sql, numbered))})").cast("array<int>")
+        return Forest(numbered, self.inputs)._walk().cast("array<int>")
 
     def rule(self, leaf: Leaf) -> str:
         """The path to a leaf in words, as in ``quantity_sold_week1 > 1800.5``."""
@@ -77,14 +85,53 @@ class Forest:
             return "NULL"
         if not leaves[0].conditions:
             return f"double('{leaves[0].success_share!r}')"
-        tests = Counter((c.input_no, c.threshold) for leaf in leaves for c in leaf.conditions)
-        input_no, threshold = max(tests, key=tests.get)
-        above, rest = (
-            self._tree_sql(_leaves_given(leaves, Condition(input_no, side, threshold)))
-            for side in (True, False)
-        )
+        input_no, threshold, sides = _first_split(leaves)
+        rest, above = map(self._tree_sql, sides)
         return f"if({quoted(self.inputs[input_no - 1])} > double('{threshold!r}'), {above}, {rest})"
 
+    @cached_property
+    def _nodes(self) -> tuple[list[dict], int]:
+        """The nodes of all trees, level by level from the roots, and the number of levels."""
+        nodes, level, levels = [], list(self.trees), 0
+        while level:
+            next_level, next_start = [], len(nodes) + len(level)
+            for leaves in level:
+                if leaves and leaves[0].conditions:
+                    input_no, threshold, sides = _first_split(leaves)
+                    child = next_start + len(next_level)
+                    nodes.append({"input": input_no - 1, "value": threshold, "child": child})
+                    next_level += sides
+                else:
+                    nodes.append({"value": leaves[0].success_share if leaves else None})
+            level, levels = next_level, levels + 1
+        return nodes, levels
+
+    def _walk(self) -> Column:
+        """For each tree, the share of the leaf that a row reaches in the table of `_nodes`."""
+        nodes, levels = self._nodes
+        table = constant(nodes, "array<struct<input: int, value: double, child: int>>")
+        roots = F.sequence(F.lit(0), F.lit(len(self.trees) - 1))
+        steps = F.array_repeat(F.lit(0), levels - 1)
+
+        def shares(values: Column) -> Column:
+            def step(at: Column, _: Column) -> Column:
+                node = table[at]
+                is_above = values[node["input"]] > node["value"]
+                return F.coalesce(node["child"] + is_above.cast("int"), at)
+
+            return F.transform(roots, lambda root: table[F.aggregate(steps, root, step)]["value"])
+
+        # The outer array has the row's values gathered once, and not at every step.
+        return F.transform(F.array(F.array(*map(quoted, self.inputs))), shares)[0]
+
+
+def _first_split(leaves: Sequence[Leaf]) -> tuple[int, float, list[list[Leaf]]]:
+    """The test that most leaves make, and the leaves at or below its threshold and above it."""
+    tests = Counter((c.input_no, c.threshold) for leaf in leaves for c in leaf.conditions)
+    input_no, threshold = max(tests, key=tests.get)
+    sides = [Condition(input_no, above, threshold) for above in (False, True)]
+    return input_no, threshold, [_leaves_given(leaves, side) for side in sides]
+
 
 def _leaves_given(leaves: Sequence[Leaf], known: Condition) -> list[Leaf]:
     """The leaves that can still hold once a condition is known to, without that condition."""

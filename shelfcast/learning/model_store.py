@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfcast.columns import MODEL_INPUTS
 from shelfcast.learning.forest import Condition, Forest, Leaf
@@ -18,9 +18,6 @@ LIVE = "live"
 CONTRACT_FILE = "range_contract.json"
 METRICS_FILE = "metrics.json"
 
-# Forests become part of the query plan. Far larger ones need another way of scoring.
-MAX_LEAVES = 20_000
-
 _LEAF_SCHEMA = ddl(TABLE_COLUMNS[MODEL_LEAVES])
 
 
@@ -91,16 +88,14 @@ def load_forest(spark: SparkSession, path: str, name: str = LIVE) -> Forest:
 
 
 def _read_leaves(spark: SparkSession, path: str, inputs: tuple[str, ...]) -> dict[str, Forest]:
-    leaves = read_checked(spark, path, TABLE_COLUMNS[MODEL_LEAVES]).take(MAX_LEAVES + 1)
-    if len(leaves) > MAX_LEAVES:
-        raise ValueError(f"{path} holds more than {MAX_LEAVES} leaves")
-    leaves.sort(key=attrgetter("model_name", "tree_no", "leaf_id"))
+    table = read_checked(spark, path, TABLE_COLUMNS[MODEL_LEAVES]).toArrow()
+    leaves = sorted(table.to_pylist(), key=itemgetter("model_name", "tree_no", "leaf_id"))
     forests = {}
-    for name, rows in groupby(leaves, attrgetter("model_name")):
-        trees = (tuple(map(_leaf, tree)) for _, tree in groupby(rows, attrgetter("tree_no")))
+    for name, rows in groupby(leaves, itemgetter("model_name")):
+        trees = (tuple(map(_leaf, tree)) for _, tree in groupby(rows, itemgetter("tree_no")))
         forests[name] = Forest(tuple(trees), inputs)
     return forests
 
 
-def _leaf(row: Row) -> Leaf:
-    return Leaf(tuple(Condition(**step.asDict()) for step in row.conditions), row.success_share)
+def _leaf(row: dict) -> Leaf:
+    return Leaf(tuple(Condition(**step) for step in row["conditions"]), row["success_share"])

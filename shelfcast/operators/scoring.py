@@ -1,6 +1,7 @@
 """Answering scoring requests, and scoring rows of the feature table."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import request_name
 from shelfcast.functions.combine import first_match
 from shelfcast.functions.numbers import whole_part_within
-from shelfcast.learning.forest import Forest
+from shelfcast.learning.forest import Forest, classify
 from shelfcast.operators.validation import (
+    API,
     FORM,
     MISSING_FIELD,
     OK,
@@ -43,8 +45,8 @@ def guard_prediction(prediction: Column) -> Column:
 def answer_requests(requests: DataFrame, forest: Forest, contract: RangeContract) -> DataFrame:
     """Validate and score requests of both channels, without a shuffle and on streams too.
 
-    Adds `ANSWER_COLUMNS`, and the failed field's bounds if it is out of range. Fields bind by name,
-    and decimals reach the model uncut.
+    Adds `ANSWER_COLUMNS`, the ``score``, and the failed field's bounds if it is out of range.
+    Fields bind by name, and decimals reach the model uncut.
     """
     status, prediction = F.col("status"), F.col("prediction")
     response = (
@@ -61,7 +63,8 @@ def answer_requests(requests: DataFrame, forest: Forest, contract: RangeContract
     expected = F.when(status == OUT_OF_RANGE, bounds)
     return (
         validate(requests, contract, forest.inputs)
-        .withColumn("prediction", F.when(status == OK, forest.prediction()))
+        .withColumn("score", F.when(status == OK, forest.score()))
+        .withColumn("prediction", classify(F.col("score")))
         .withColumn("response", response)
         .withColumns({"expected_min": expected[0], "expected_max": expected[1]})
         .drop(*forest.inputs)
@@ -83,7 +86,8 @@ def with_error_details(answers: DataFrame, forest: Forest, contract: RangeContra
 
 def predict(features: DataFrame, forest: Forest) -> DataFrame:
     """Add the forest's ``score`` and ``prediction`` to rows of the feature table."""
-    return features.withColumns({"score": forest.score(), "prediction": forest.prediction()})
+    scored = features.withColumn("score", forest.score())
+    return scored.withColumn("prediction", classify(F.col("score")))
 
 
 def predict_within_ranges(
@@ -95,10 +99,15 @@ def predict_within_ranges(
         for name in forest.inputs
     )
     admitted = F.col("failed_column").isNull()
-    return features.withColumn("failed_column", first_outside).withColumns(
-        {
-            "status": F.when(admitted, OK).otherwise(OUT_OF_RANGE),
-            "score": F.when(admitted, forest.score()),
-            "response": F.when(admitted, verdict(forest.prediction())),
-        }
+    return (
+        features.withColumn("failed_column", first_outside)
+        .withColumn("status", F.when(admitted, OK).otherwise(OUT_OF_RANGE))
+        .withColumn("score", F.when(admitted, forest.score()))
+        .withColumn("response", F.when(admitted, verdict(classify(F.col("score")))))
     )
+
+
+def as_api_requests(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Replace the inputs of feature rows by the request that a caller would send for them."""
+    fields = F.struct(*[F.col(name).alias(request_name(name)) for name in inputs])
+    return features.withColumns({"channel": F.lit(API), "payload": F.to_json(fields)}).drop(*inputs)

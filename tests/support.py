@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,8 @@ from shelfcast.sources.tables import small_table
 
 def data_folder(name: str) -> str:
     """One of the folders of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -102,7 +105,12 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows, in any order and up to float rounding."""
     assert actual.schema.names == expected.schema.names, actual.schema.names
-    got, wanted = rows_of(actual), rows_of(expected)
+    assert_rows(actual, rows_of(expected))
+
+
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+    """The result has just these rows, in any order and up to float rounding."""
+    got, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     for row, other in zip(got, wanted):
         assert row == other or all(map(_same, row, other)), f"{row} is not {other}"
     assert len(got) == len(wanted), f"{len(got)} rows, expected {len(wanted)}"

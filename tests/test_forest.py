@@ -2,7 +2,7 @@
 
 import json
 import random
-from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -14,15 +14,17 @@ from shelfcast.jobs.scoring import write_predictions
 from shelfcast.learning import model_store
 from shelfcast.learning.datasets import in_fixed_layout, input_assembler
 from shelfcast.learning.forest import Condition, Forest, Leaf
+from shelfcast.learning.search import search_forests
 from shelfcast.learning.training import GrownTrees, fit_forest, fit_model, inputs_per_split
 from shelfcast.operators.metrics import evaluate
-from shelfcast.operators.sampling import stratified_split
+from shelfcast.operators.sampling import stratified_split, with_folds
 from shelfcast.operators.scoring import predict
 from shelfcast.settings import ForestSettings, SearchSettings, SplitSettings
 from shelfcast.sources.journal import Journal
 from shelfcast.sources.range_contract import read_contract
 from shelfcast.sources.schemas import LAUNCH_HISTORY
-from tests.support import Stopped, frame, input_frame, rows_of, stop
+from tests.forests import random_forest, score_slowly
+from tests.support import Stopped, assert_rows, frame, input_frame, rows_of, stop
 
 NEVER = Forest(((Leaf((), 0.0),),))
 
@@ -80,11 +82,36 @@ def test_the_leaf_form_scores_and_ranks_inputs_like_mllib(launches):
     assert importance == pytest.approx(model.featureImportances.toArray())
 
 
-def test_cutting_trees_equals_growing_them_less_deep(launches):
-    deep = ForestSettings(max_depth=3)
-    trees = GrownTrees.of(fit_model(launches, deep), MODEL_INPUTS)
-    for depth in (1, 2):
-        assert trees.forest(max_depth=depth) == fit_forest(launches, replace(deep, max_depth=depth))
+def test_every_trial_reports_the_accuracy_of_its_own_fit_on_each_fold(split_launches):
+    search = SearchSettings(num_trees=(2, 6), max_features=("1",), trials=4, folds=2)
+    folded = with_folds(split_launches, "launch_id", search.folds, search.seed)
+    rows = training.training_rows(folded, "launch_id")
+    result = search_forests(rows, search)
+    for trial, fold in product(result.trials, range(search.folds)):
+        forest = fit_forest(rows.where(F.col("fold") != fold), trial.settings)
+        measured = evaluate(predict(rows.where(F.col("fold") == fold), forest)).first()
+        assert trial.fold_accuracy[fold] == measured.accuracy
+    assert result.forest == fit_forest(rows, result.best.settings)
+
+
+def test_a_hundred_deep_trees_are_saved_and_score_like_mllib(spark, launches, tmp_path):
+    noisy = launches.withColumn("sales_success", F.pmod(F.hash("launch_id"), F.lit(2)))
+    model = fit_model(noisy, ForestSettings(num_trees=100, max_depth=8, success_weight=1))
+    model_store.save_forest(spark, GrownTrees.of(model, MODEL_INPUTS).forest(), str(tmp_path))
+    forest = model_store.load_forest(spark, str(tmp_path))
+    scored = model.transform(input_assembler(MODEL_INPUTS).transform(launches))
+    gap = F.abs(vector_to_array("probability")[1] - forest.score())
+    assert scored.agg(F.max(gap)).first()[0] < 1e-12
+
+
+def test_a_forest_of_any_size_is_saved_and_scored(spark, tmp_path):
+    model_store.save_forest(spark, random_forest(100, 8, ("a", "b")), str(tmp_path))
+    forest = model_store.load_forest(spark, str(tmp_path))
+    assert sum(map(len, forest.trees)) == 25_600
+    points = [(0.0, 1.0), (0.3, 0.3), (0.55, 2.0)]
+    rows = frame(spark, "a double, b double", [*points, (None, 1.0)]).repartition(2)
+    expected = [(*point, score_slowly(forest, point)) for point in points]
+    assert_rows(predict(rows, forest).drop("prediction"), [*expected, (None, 1.0, None)])
 
 
 def test_the_square_root_of_the_inputs_rounds_down():
