@@ -14,7 +14,12 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
+# No shorter payload can reach the parser's limits on nesting and on the length of names.
+OVERSIZED_CHARS = 1000
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LEGAL_STRING_START = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+("?)'
 _WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
 
 
@@ -28,34 +33,76 @@ def unmarked(key: Column) -> Column:
     return F.substr(key, F.lit(2))
 
 
-def parse_payload(payload: Column) -> Column:
-    """Run the JSON parser on a payload. `payload_fields` takes the fields from the result.
-
-    The parser ignores whatever follows the first value, so the payload is parsed as the first of
-    two list elements. The second has an unmarked key, which no payload can supply: reaching it
-    proves that nothing was left over.
-    """
+def _with_marks(payload: Column) -> Column:
     # Without escapes every quote opens or closes a string, and a space after either is harmless.
-    text = F.when(
+    return F.when(
         payload.contains("\\"), F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
     ).otherwise(F.replace(payload, F.lit('"'), F.lit(f'"{_MARK}')))
-    pair = F.concat(F.lit("["), text, F.lit(',{"end":""}]'))
+
+
+def _with_sentinel(text: Column) -> Column:
+    """The parser ignores whatever follows the first value, so a payload is put first in a list.
+
+    The second element has a key that no payload can supply: reaching it proves that nothing was
+    left over.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"end":""}]'))
+
+
+def parse_payload(payload: Column) -> Column:
+    """Run the JSON parser on a payload. `payload_fields` takes the fields from the result."""
+    pair = _with_sentinel(_with_marks(payload))
     return F.from_json(pair, "array<map<string,string>>", _STRICT_JSON)
 
 
-def payload_fields(parsed: Column) -> Column:
-    """The fields as a map in payload order, or null unless the payload is exactly one object.
+def payload_fields(parsed: Column, payload: Column) -> Column:
+    """The ``keys`` and ``values`` in payload order, or null unless it is exactly one object.
 
     A repeated name stays repeated among the keys.
     """
+    fields = F.get(parsed, 0)
     complete = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), "end")
-    return F.when(complete, F.get(parsed, 0))
+    return F.when(
+        complete & fields.isNotNull(), _fields(F.map_keys(fields), F.map_values(fields))
+    ).when(F.length(payload) > OVERSIZED_CHARS, oversized_fields(payload))
+
+
+def _fields(keys: Column, values: Column) -> Column:
+    return F.struct(keys.alias("keys"), values.alias("values"))
+
+
+def oversized_fields(payload: Column) -> Column:
+    """`payload_fields` for names of any length and nesting of any depth. It is slower.
+
+    The parser checks the payload with its strings emptied and its values skipped. It then reads
+    the top level alone, as a list in which names are ordinary strings and nested values are null.
+    """
+    skeleton = _with_sentinel(F.regexp_replace(payload, _LEGAL_STRING_START, '"$1'))
+    any_depth = {**_STRICT_JSON, "maxNestingDepth": str(2**31 - 1)}
+    checked = F.to_json(F.from_json(skeleton, "array<struct<end:string>>", any_depth))
+
+    def advance(state: Column, piece: Column) -> Column:
+        step = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        kept = F.when(step == 0, piece).when(step == 1, "null").otherwise("")
+        text = F.when(state["depth"] == 1, F.concat(state["text"], kept)).otherwise(state["text"])
+        return F.struct((state["depth"] + step).alias("depth"), text.alias("text"))
+
+    def read_top_level(state: Column) -> Column:
+        listed = F.regexp_replace(state["text"], rf"({_STRING})\s*+:(\s*+(?:{_STRING})?)", "$1,$2")
+        items = F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>", _STRICT_JSON)
+        keys = F.filter(items, lambda _, place: place % 2 == 0)
+        return _fields(keys, F.filter(items, lambda _, place: place % 2 == 1))
+
+    between_brackets = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'
+    pieces = F.regexp_extract_all(_with_marks(payload), F.lit(between_brackets), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.when(checked == '[{},{"end":""}]', F.aggregate(pieces, start, advance, read_top_level))
 
 
 def last_value(fields: Column, key: Column) -> Column:
     """The last value that a payload gives under a key, or null if it gives none."""
-    from_end = F.array_position(F.reverse(F.map_keys(fields)), key).cast("int")
-    return F.get(F.map_values(fields), F.size(fields) - from_end)
+    from_end = F.array_position(F.reverse(fields["keys"]), key).cast("int")
+    return F.get(fields["values"], F.size(fields["keys"]) - from_end)
 
 
 def read_number(value: Column, decimals_allowed: Column) -> Column:

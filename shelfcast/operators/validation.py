@@ -29,7 +29,7 @@ def once_per_request(requests: DataFrame) -> DataFrame:
 def _with_fields(requests: DataFrame) -> DataFrame:
     parsed = evaluated_once(payloads.parse_payload(F.col("payload")))
     return requests.withColumn("fields", parsed).withColumn(
-        "fields", payloads.payload_fields(F.col("fields"))
+        "fields", evaluated_once(payloads.payload_fields(F.col("fields"), F.col("payload")))
     )
 
 
@@ -41,12 +41,13 @@ def _number(value: Column) -> Column:
 def request_fields(requests: DataFrame) -> DataFrame:
     """One row per request and distinct field name, in payload order, with its number."""
     fields, key = F.col("fields"), F.col("key")
-    value = F.when(F.size("keys") < F.size(fields), payloads.last_value(fields, key)).otherwise(
-        F.get(F.map_values(fields), "place")
+    has_repeats = F.size("keys") < F.size(fields["keys"])
+    value = F.when(has_repeats, payloads.last_value(fields, key)).otherwise(
+        F.get(fields["values"], "place")
     )
     return (
         _with_fields(requests)
-        .withColumn("keys", evaluated_once(F.array_distinct(F.map_keys(fields))))
+        .withColumn("keys", evaluated_once(F.array_distinct(fields["keys"])))
         .select("*", F.posexplode("keys").alias("place", "key"))
         .select(
             "request_id",
@@ -87,7 +88,7 @@ def check_fields(
         for name, key in zip(inputs, known)
     ]
     # Listing the known fields after the payload's own makes absent ones fail last.
-    keys, failed = F.map_keys("fields"), F.col("failed_column")
+    keys, failed = F.col("fields.keys"), F.col("failed_column")
     first_failing = F.get(F.array_except(F.concat(keys, F.lit(known)), F.array(*passing)), 0)
     status = first_match(
         [

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from shelfcast.functions.payloads import oversized_fields
 from shelfcast.jobs.scoring import screen_requests, write_answers
 from shelfcast.learning.forest import Condition, Forest, Leaf
 from shelfcast.operators.scoring import answer_requests
@@ -15,12 +16,15 @@ from shelfcast.plans.profiles import derive_range_contract
 from shelfcast.plans.scoring import score_api_requests
 from shelfcast.sources.range_contract import SCORING_RANGES
 from shelfcast.sources.schemas import REQUESTS
+from shelfcast.streaming.base import read_stream
+from shelfcast.streaming.requests import RequestScorer
 from tests.support import input_frame, rows_of
 
 FIRST, LAST = "QuantitySold_Week1", "AdjustmentAmount_Week4"
 USUAL = {name: "1000" if "Quantity" in name else "300" for name in SCORING_RANGES.ranges}
 LOW, HIGH = Leaf((Condition(1, False, 3000.5),), 0.5), Leaf((Condition(1, True, 3000.5),), 0.9)
 ONE_RULE = Forest(((LOW, HIGH),))
+DEEP = '{"]":[' * 600 + "]}" * 600
 
 
 def payload(fields):
@@ -53,6 +57,9 @@ CASES = [
     (changed(**{FIRST: '"٤٠٠"'}), "bad_value", "bad_value"),
     *[(changed(**{FIRST: v}), "bad_value", "bad_value") for v in ('""', "null", "true", "[400]")],
     (changed(Comment=json.dumps('say "hi" \\ ' * 20_000)), "not_in_cols", "not_in_cols"),
+    (changed(**{"x" * 50_001: "1"}), "not_in_cols", "not_in_cols"),
+    (changed(**{LAST: DEEP}), "bad_value", "bad_value"),
+    (payload([(FIRST, DEEP), *USUAL.items()]), "ok", "ok"),
     (payload([("", "1"), (FIRST, "1")]), "not_in_cols", "not_in_cols"),
     (payload([(FIRST, "1"), ("Comment", "1")]), "not_in_range", "not_in_range"),
     (payload([(FIRST, "1"), *USUAL.items()]), "ok", "ok"),
@@ -69,6 +76,8 @@ CASES = [
             f"[{changed()}]",
             changed()[:-1],
             changed() + " x",
+            changed(**{LAST: DEEP}) + " x",
+            changed(**{LAST: DEEP[:-1]}),
             changed() + "," + changed(),
             changed() + ',{"end":""}]',
             changed().replace('"', "'"),
@@ -116,8 +125,21 @@ def test_statuses(spark, channel, column):
     ]
 
 
-@pytest.mark.parametrize("channel", ["api", "form"])
-def test_damaged_payloads_read_as_they_do_in_python(spark, channel):
+def test_oversized_payloads_are_answered_in_a_stream_too(spark, tmp_path):
+    texts = [changed(**{"x" * 50_001: "1"}), changed(**{LAST: DEEP})]
+    requests_of(spark, texts, "api").write.parquet(f"{tmp_path}/log")
+    job = RequestScorer(spark, f"{tmp_path}/out")
+    job.start(read_stream(spark, f"{tmp_path}/log", REQUESTS), ONE_RULE, SCORING_RANGES)
+    job.wait()
+    answers = job.answers().select("status", "failed_column")
+    assert rows_of(answers) == [("bad_value", LAST), ("not_in_cols", "x" * 50_001)]
+
+
+@pytest.mark.parametrize(("channel", "oversized"), [("api", False), ("form", False), ("api", True)])
+def test_damaged_payloads_read_as_they_do_in_python(spark, monkeypatch, channel, oversized):
+    if oversized:
+        target = "shelfcast.functions.payloads.payload_fields"
+        monkeypatch.setattr(target, lambda _, text: oversized_fields(text))
     draw = random.Random(11)
     pieces = [*'{}[]",:.-+e019 \\\t', "", '\\"', "\\\\", "\\u0041", '","', '":"']
     texts = draw.choices([text for text, *_ in CASES if text and len(text) < 500], k=6000)
