@@ -15,9 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfcast.functions.combine import evaluated_once, first_match
 from shelfcast.functions.csv_fields import missing_as_null, read_value, split_line
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.session import fallback_options, task_count
 from shelfcast.sources.schemas import EXPORT_FIELDS, source_columns
-from shelfcast.sources.scratch import materialize, output_folder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINES_PER_CHUNK = 10_000
@@ -27,9 +25,11 @@ def _header_names(line: Column) -> Column:
     return split_line(F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
 
 
-def _located(text: DataFrame, file_name: Column) -> DataFrame:
-    return text.select(
-        file_name.alias("file_name"),
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Read the lines of a file, a folder or a glob, each with the place it comes from."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return reader.text(path).select(
+        name.alias("file_name"),
         "_metadata.file_path",
         "_metadata.file_size",
         "_metadata.file_block_start",
@@ -37,49 +37,29 @@ def _located(text: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read the lines of a file, a folder or a glob, each with the place it comes from."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return _located(reader.text(path), name)
-
-
-def unpack_files(archive: DataFrame) -> DataFrame:
-    """Restore rows of ``file_name`` and ``csv_text`` as files, and read those like `read_lines`.
-
-    They go to a new place in the shared folder. Spark chooses the names of the files it writes, so
-    each lies in a folder that bears its name.
-    """
-    spark = archive.sparkSession
-    folder, tasks = output_folder(spark), task_count(spark)
-    texts = archive.select("file_name", "csv_text").repartition(tasks, "file_name")
-    texts.write.partitionBy("file_name").text(folder)
-    if archive.isEmpty():
-        return read_lines(spark.read, folder)
-    # Spark would otherwise start one task to list each of the folders.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with fallback_options(spark, listing):
-        text = spark.read.schema("value string, file_name string").text(folder)
-    return _located(text, F.col("file_name"))
-
-
 def head_lines(lines: DataFrame) -> DataFrame:
-    """Turn the result of `read_lines` into headed lines."""
-    # The ids rise within a block. They are kept, because another scan could hand out others.
-    numbered = lines.withColumn("id", F.monotonically_increasing_id())
-    # Packing more small files into a task keeps the tables made of them from fragmenting.
-    with fallback_options(lines.sparkSession, {"spark.sql.files.openCostInBytes": 256 * 1024}):
-        numbered = materialize(numbered)
+    """Turn the result of `read_lines` into headed lines, without storing or shuffling them."""
     headers = (
-        numbered.where(F.col("file_block_start") == 0)
+        lines.where(F.col("file_block_start") == 0)
+        .withColumn("id", F.monotonically_increasing_id())
         .groupBy("file_path", "file_size")
-        .agg(_header_names(F.min_by("line", "id")).alias("header"), F.min("id").alias("header_id"))
+        .agg(F.min_by("line", "id").alias("first_line"))
+        .withColumn("header", _header_names(F.col("first_line")))
     )
-    is_record = (F.col("id") != F.col("header_id")) & (F.col("line") != "")
-    return (
-        join_lookup(numbered.drop("file_size"), headers, ["file_path"], "file_size")
-        .withColumn("line", F.when(is_record, F.col("line")))
-        .drop("file_path", "file_size", "file_block_start", "id", "header_id")
+    joined = join_lookup(lines.drop("file_size"), headers, ["file_path"], "file_size")
+    joined = joined.drop("file_size", "file_block_start")
+    # Lines have no numbers. Of those that read like the header, one is it and the rest are records.
+    like_header = F.col("line") == F.col("first_line")
+    copies = F.array_repeat("line", F.col("count").cast("int") - 1)
+    header_lines = (
+        joined.where(like_header)
+        .groupBy(joined.columns)
+        .count()
+        .withColumn("line", F.explode(F.array_prepend(copies, "")))
+        .drop("count")
     )
+    headed = joined.where(~like_header).unionByName(header_lines).drop("file_path", "first_line")
+    return headed.withColumn("line", F.nullif("line", F.lit("")))
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -99,11 +79,12 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     """Read the records among headed lines into a source's typed columns.
 
     Unknown columns are ignored and absent ones are null. A bad line has a ``reason`` and keeps its
-    text in ``line``; both are null for the others.
+    text in ``line``. A record has neither, and a header or empty line has a reason but no text.
     """
     fields, header = F.col("fields"), F.col("header")
     values = []
     faults = [
+        (F.isnull("line"), "no record"),
         (fields.isNull() | header.isNull(), "broken quotes"),
         (F.size(fields) < F.size(header), "too few fields"),
         (F.size(fields) > F.size(header), "too many fields"),
@@ -118,8 +99,7 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
             faults.append((unreadable, f"bad number in {field.header}"))
     carried = [name for name in lines.columns if name not in ("header", "line")]
     return (
-        lines.where(F.col("line").isNotNull())
-        .withColumn("fields", evaluated_once(missing_as_null(split_line(F.col("line")))))
+        lines.withColumn("fields", evaluated_once(missing_as_null(split_line(F.col("line")))))
         .withColumns(texts)
         .select("*", *values)
         .select(*carried, *source_columns(source), "line", first_match(faults).alias("reason"))
@@ -134,4 +114,4 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The file name, text and reason of the bad lines among the result of `parse_lines`."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+    return parsed.where(F.col("line").isNotNull()).select("file_name", "line", "reason")

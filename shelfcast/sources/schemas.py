@@ -47,6 +47,10 @@ EXPORT_FIELDS = {
     ),
 }
 
+# Each source's time text, and the amount by which its loads are reconciled with the sender.
+TIME_COLUMNS = {MOVEMENT: "sold_at", ADJUSTMENTS: "adjusted_at"}
+AMOUNT_COLUMNS = {MOVEMENT: "quantity_sold", ADJUSTMENTS: "adjustment_amount"}
+
 
 def source_columns(source: str) -> dict[str, str]:
     """The columns, with their types, that a store exports for a source."""

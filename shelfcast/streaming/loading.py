@@ -5,15 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import without_nan
+from shelfcast.functions.numbers import total, without_nan
 from shelfcast.sources import csv_exports
-from shelfcast.sources.schemas import ADJUSTMENTS, MOVEMENT, source_columns
+from shelfcast.sources.schemas import AMOUNT_COLUMNS, MOVEMENT, source_columns
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.base import StreamJob, first_sightings
 
-# The column of each source that the ledger sums, for reconciling with the sender.
-LEDGER_AMOUNTS = {MOVEMENT: "quantity_sold", ADJUSTMENTS: "adjustment_amount"}
-
 
 class ExportLoader(StreamJob):
     """Loads each arriving CSV export once, into one table per source, and keeps a ledger."""
@@ -42,25 +39,24 @@ class ExportLoader(StreamJob):
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
         bad_lines, ledgers = [], []
-        for source, amount in LEDGER_AMOUNTS.items():
+        for source, amount in AMOUNT_COLUMNS.items():
             own = lines.where(F.col("source_name") == source)
             parsed = materialize(csv_exports.parse_lines(own, source))
             self._append(source, csv_exports.good_records(parsed).drop("source_name"), batch_id)
             bad_lines.append(csv_exports.bad_lines(parsed))
-            ledgers.append(_ledger_rows(own, parsed, amount))
+            ledgers.append(_ledger_rows(parsed, amount))
         self._append("quarantine", reduce(DataFrame.union, bad_lines), batch_id)
         self._append("ledger", reduce(DataFrame.union, ledgers), batch_id)
 
 
-def _ledger_rows(lines: DataFrame, parsed: DataFrame, amount: str) -> DataFrame:
+def _ledger_rows(parsed: DataFrame, amount: str) -> DataFrame:
     """Count each file's parsed lines. A file without records gets zeros."""
-    file, good = ["file_name", "source_name"], F.col("reason").isNull()
-    counts = parsed.groupBy(file).agg(
+    good = F.col("reason").isNull()
+    return parsed.groupBy("file_name", "source_name").agg(
         F.count_if(good).alias("loaded_lines"),
-        F.count_if(~good).alias("bad_lines"),
-        F.sum(F.when(good, F.col(amount))).alias("loaded_amount"),
+        F.count("line").alias("bad_lines"),
+        total(F.when(good, F.col(amount))).alias("loaded_amount"),
     )
-    return lines.select(file).distinct().join(counts, file, "left").fillna(0)
 
 
 class DistinctRecords(StreamJob):
