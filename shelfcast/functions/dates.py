@@ -1,5 +1,8 @@
 """Day-first time text, weeks and months. No result depends on the session's time zone."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,26 @@ _TIME_TEXT = rf"\A *(?:{_DAY})(?: {_CLOCK})? *\z"
 _USUAL_TIME_TEXT = r"\A\d\d/\d\d/[12]\d\d\d (?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
+class TimeFormat(NamedTuple):
+    """A further way to write a time: a Java pattern, and the replacement that makes it standard."""
+
+    pattern: str
+    replacement: str
+
+
+ISO_WITH_T = TimeFormat(r"\A *(\d{4}-\d\d-\d\d)T(?=\d)", "$1 ")
+TWO_DIGIT_YEAR = TimeFormat(r"\A *(\d\d?/\d\d?)/(\d\d)(?!\d)", "$1/20$2")
+FURTHER_FORMATS = (ISO_WITH_T, TWO_DIGIT_YEAR)
+
+
+def respell(column: str, formats: Sequence[TimeFormat]) -> Column:
+    """Rewrite the time text that is in one of these formats, so that it can be parsed."""
+    text = F.col(column)
+    for pattern, replacement in formats:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
     middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
     return F.substring_index(text, separator, 1), middle, F.substring_index(text, separator, -1)

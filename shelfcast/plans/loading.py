@@ -1,9 +1,13 @@
 """Loading the stores' exports, and keeping the raw sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import FURTHER_FORMATS, TimeFormat
 from shelfcast.jobs import loading
+from shelfcast.jobs.recovery import recover_times
 from shelfcast.plans import inputs
 from shelfcast.sources import csv_exports
 from shelfcast.sources.schemas import ADJUSTMENTS, EXPORT_FILES, MOVEMENT
@@ -20,14 +24,12 @@ def _ingest(
 ) -> DataFrame:
     folder = output_folder(spark, output_dir)
     if csv_dir:
-        lines = csv_exports.read_lines(spark.read, csv_dir)
+        lines = csv_exports.head_lines(csv_exports.read_lines(spark.read, csv_dir))
     else:
-        lines = csv_exports.unpack_files(_archive(spark, data_dir, source))
+        archive = _archive(spark, data_dir, source).select("file_name", "csv_text")
+        lines = csv_exports.archived_lines(archive)
     return loading.load_exports(
-        csv_exports.head_lines(lines),
-        source,
-        f"{folder}/raw/{source}",
-        f"{folder}/quarantine/{source}",
+        lines, source, f"{folder}/raw/{source}", f"{folder}/quarantine/{source}"
     )
 
 
@@ -61,6 +63,18 @@ def snapshot_dated_movement(
     )
 
 
+def recover_quarantined_times(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    time_formats: Sequence[TimeFormat] = FURTHER_FORMATS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Reread the sales and waste that were set aside for their times, with further formats."""
+    sources = {name: load_table(spark, data_dir, name) for name in (MOVEMENT, ADJUSTMENTS)}
+    return recover_times(sources, f"{output_folder(spark, output_dir)}/dated_sources", time_formats)
+
+
 def export_movement_by_date(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
