@@ -12,16 +12,16 @@ from shelfcast.columns import ITEM
 from shelfcast.functions.combine import any_of
 from shelfcast.operators.cohort import History
 from shelfcast.sources.keyed_table import KeyedTable
-
-MAX_SPAN_FOLDERS = 16
+from shelfcast.sources.layers import LayerStore
 
 
 class ItemView(ABC):
     """A stored result whose rows for an item follow from its sale spans and the `History`.
 
-    The spans are kept beside the result, so earlier raw sales are never read again. New spans
-    rewrite only the items that they touch, and those that the longer history affects. Spans, result
-    and progress are published in one step, so a stopped update leaves no trace.
+    The spans are kept beside the result, in buckets by item, so earlier raw sales are never read
+    again. New spans read only the buckets of their items, and rewrite only those items and any that
+    the longer history affects. Spans, result and progress are published in one step, so a stopped
+    update leaves no trace.
 
     Args:
         rules: The settings and models that `derive` depends on. If they differ from those of the
@@ -55,27 +55,26 @@ class ItemView(ABC):
 
     def apply(self, spans: DataFrame, progress: Any) -> None:
         """Take in the spans of new sales, and record any JSON value as the caller's progress."""
-        journal, last = self.table.journal, self.table.note
-        folders = [*last.get("spans", ()), journal.write(spans)]
-        added = journal.read(folders[-1:], spans.schema)
-        if len(folders) > MAX_SPAN_FOLDERS:
-            folders = [journal.write(self.combine(journal.read(folders, spans.schema)))]
-        known = journal.read(folders, spans.schema)
+        store, last = LayerStore(self.table.journal, [ITEM], spans.schema), self.table.note
+        layers = [*last.get("spans", ()), store.write(spans)]
+        added = store.read(layers[-1:])
+        layers = store.folded(layers, lambda newest: self.combine(store.read(newest)))
 
         before = History(*map(date.fromisoformat, last.get("history", ())))
         now = before.extended(*added.agg(F.min("first_sold"), F.max("last_sold")).first())
         note = {
             "progress": progress,
             "rules": self._rules,
-            "spans": folders,
+            "spans": layers,
             "history": [day.isoformat() for day in now if day],
         }
-        if last.get("rules") == self._rules:
-            changed = added.union(known.where(any_of(self.affected(before, now))))
-            items = changed.select(ITEM).distinct()
-            self.table.merge(self._result(known.join(items, ITEM, "semi"), now), items, note)
-        else:
-            self.table.replace(self._result(known, now), note)
+        if last.get("rules") != self._rules:
+            self.table.replace(self._result(store.read(layers), now), note)
+            return
+        if conditions := self.affected(before, now):
+            added = added.union(store.read(layers).where(any_of(conditions)))
+        items = added.select(ITEM).distinct()
+        self.table.merge(self._result(store.read(layers, only=items), now), items, note)
 
     def _result(self, spans: DataFrame, history: History) -> DataFrame:
         start, end = (F.lit(day).cast("date") for day in history)

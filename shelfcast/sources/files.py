@@ -36,6 +36,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that is in it. Only for folders that this run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under the path."""
     system, location = _locate(spark, path)

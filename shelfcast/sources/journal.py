@@ -1,5 +1,6 @@
 """All-or-nothing publishing on a plain file system."""
 
+import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -10,19 +11,23 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
+# A replaced folder outlives this many entries, so that readers of the earlier state can finish.
+KEPT_ENTRIES = 8
+
 
 class Journal:
     """A folder whose current content is whatever its newest JSON entry names.
 
     A writer puts data in a folder from `new_folder` and then publishes an entry that names it. A
-    writer that stops before that changes nothing for readers. Nothing is ever deleted, so a reader
-    of an earlier entry can finish its work.
+    writer that stops before that changes nothing for readers. A journal object expires the
+    folders that it wrote itself, once they are replaced. It deletes nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._length = self._count_entries()
+        self._last_needed: dict[str, int] = {}
         self.entry: dict[str, Any] = (
             files.read_json(spark, self._entry_path(self._length - 1)) if self._length else {}
         )
@@ -35,21 +40,34 @@ class Journal:
         """The path of a folder that an entry names."""
         return f"{self.path}/{folder}"
 
-    def write(self, rows: DataFrame) -> str:
+    def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Write rows as Parquet to a new folder, and return its name."""
         folder = self.new_folder()
-        rows.write.parquet(self.locate(folder))
+        rows.write.partitionBy(*partition_by).parquet(self.locate(folder))
+        self._last_needed[folder] = self._length
         return folder
 
+    def discard(self, folder: str) -> None:
+        """Delete a folder that this object has written. Any other is refused."""
+        del self._last_needed[folder]
+        files.remove_folder(self.spark, self.locate(folder))
+
     def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Read folders that `write` wrote as one table."""
-        return self.spark.read.schema(schema).parquet(*map(self.locate, folders))
+        """Read folders that `write` wrote, or partitions of them, as one table."""
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.locate, folders))
 
     def publish(self, entry: dict[str, Any]) -> None:
         """Make an entry the current one. Fails if another writer has published in between."""
         files.write_json(self.spark, self._entry_path(self._length), entry, replace=False)
         self._length += 1
         self.entry = entry
+        named = json.dumps(entry)
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder in named:
+                self._last_needed[folder] = self._length
+            elif self._length - last_needed > KEPT_ENTRIES:
+                self.discard(folder)
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/_journal/{number:08d}.json"

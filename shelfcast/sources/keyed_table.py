@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources import files
 from shelfcast.sources.journal import Journal
-
-MAX_CHANGE_FOLDERS = 16
-MIN_FOLD_BYTES = 32 * 1024 * 1024
+from shelfcast.sources.layers import Layer, LayerStore
 
 
 class KeyedTable:
-    """A base folder plus one folder for each merge since, published through a `Journal`.
+    """A base layer and layers of changes over it, published through a `Journal`.
 
-    A merge writes only the changed keys, and replaces all rows of each. The changes are folded
-    into a new base when they outgrow the old one or become too many. Keys must not be null, and
-    one key must have few rows.
+    A merge writes only the changed keys, and replaces all rows of each. Keys must not be null,
+    and one key must have few rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.spark = spark
         self.keys = list(keys)
         self.journal = Journal(spark, path)
 
@@ -41,11 +36,13 @@ class KeyedTable:
         """Return the current rows, or just those whose key occurs in ``only``."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.journal.path}")
-        return self._read(self.journal.entry, only)
+        return self._current(self.journal.entry["layers"], only).drop("_deleted", "_change_no")
 
     def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Make the rows the table's whole content."""
-        entry = {"base": self.journal.write(rows), "changes": [], "note": note or {}}
+        rows = rows.withColumns({"_deleted": F.lit(False), "_change_no": F.lit(0)})
+        base = LayerStore(self.journal, self.keys, rows.schema).write(rows)
+        entry = {"layers": [base], "change_no": 0, "note": note or {}}
         self.journal.publish({**entry, "schema": rows.schema.jsonValue()})
 
     def merge(
@@ -55,43 +52,33 @@ class KeyedTable:
         if not self.exists:
             self.replace(rows, note)
             return
-        entry = self.journal.entry
+        entry, store = self.journal.entry, self._store()
+        change_no = entry["change_no"] + 1
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self.journal.write(changes.withColumn("_change_no", F.lit(len(entry["changes"]))))
-        entry = {**entry, "changes": [*entry["changes"], folder], "note": note or {}}
-        if self._needs_folding(entry):
-            self.replace(self._read(entry), note)
-        else:
-            self.journal.publish(entry)
-
-    def _needs_folding(self, entry: dict[str, Any]) -> bool:
-        base, *changes = (
-            files.size_in_bytes(self.spark, self.journal.locate(folder))
-            for folder in (entry["base"], *entry["changes"])
-        )
-        return len(changes) > MAX_CHANGE_FOLDERS or sum(changes) > max(base, MIN_FOLD_BYTES)
-
-    def _read(self, entry: dict[str, Any], only: DataFrame | None = None) -> DataFrame:
-        def scan(folders: list[str], schema: StructType) -> DataFrame:
-            rows = self.journal.read(folders, schema)
-            if only is None:
-                return rows
-            return rows.join(only.select(self.keys).distinct(), self.keys, "semi")
-
-        schema = StructType.fromJson(entry["schema"])
-        columns = schema.fieldNames()
-        base = scan([entry["base"]], schema)
-        if not entry["changes"]:
-            return base.select(columns)
-        changes = scan(
-            entry["changes"], schema.add("_deleted", "boolean").add("_change_no", "integer")
-        )
-        newest = (
-            changes.withColumn("_newest", F.max("_change_no").over(Window.partitionBy(self.keys)))
-            .where((F.col("_change_no") == F.col("_newest")) & ~F.col("_deleted"))
-            .select(columns)
-        )
-        return base.join(changes, self.keys, "anti").select(columns).unionByName(newest)
+        layers = [*entry["layers"], store.write(changes.withColumn("_change_no", F.lit(change_no)))]
+
+        def combine(newest: list[Layer]) -> DataFrame:
+            # Removals must be kept for as long as an older layer can still hold the key.
+            return self._current(newest) if newest == layers else self._latest(store.read(newest))
+
+        update = {"layers": store.folded(layers, combine), "change_no": change_no}
+        self.journal.publish({**entry, **update, "note": note or {}})
+
+    def _store(self) -> LayerStore:
+        schema = StructType.fromJson(self.journal.entry["schema"])
+        return LayerStore(self.journal, self.keys, schema)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = F.max("_change_no").over(Window.partitionBy(self.keys))
+        return changes.withColumn("_latest", latest).where("_change_no = _latest").drop("_latest")
+
+    def _current(self, layers: list[Layer], only: DataFrame | None = None) -> DataFrame:
+        base = self._store().read(layers[:1], only)
+        if len(layers) == 1:
+            return base
+        changes = self._store().read(layers[1:], only)
+        unchanged = base.join(changes, self.keys, "anti").select(base.columns)
+        return unchanged.unionByName(self._latest(changes).where(~F.col("_deleted")))
