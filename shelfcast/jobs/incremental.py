@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM
+from shelfcast.functions.combine import constant
 from shelfcast.functions.dates import utc_date, utc_time
 from shelfcast.jobs.item_view import ItemView
 from shelfcast.operators import cohort, weekly
@@ -30,30 +31,43 @@ class WeeklySalesTable(ItemView):
     @property
     def applied_loads(self) -> list[str]:
         """The names of the loads that the table holds."""
-        return self.progress or []
+        return list(self._loads)
+
+    @property
+    def _loads(self) -> dict[str, dict[str, int]]:
+        """For a month, how many ``rows`` are in, and their ``latest`` delivery in microseconds."""
+        return self.progress or {}
 
     def apply_load(self, name: str, movement: DataFrame) -> None:
         """Add a load of raw sales, unless a load of that name has been added before."""
-        if name not in self.applied_loads:
-            spans = weekly.item_weeks(cohort.dated_sales(movement))
-            self.apply(spans, [*self.applied_loads, name])
+        if name not in self._loads:
+            self.apply(weekly.item_weeks(cohort.dated_sales(movement)), self._loads | {name: {}})
 
     def apply_monthly_loads(self, movement: DataFrame) -> None:
-        """Add the months of delivery that are not in yet, in order. Each must be complete.
+        """Add, month by month, the deliveries that are not in yet. A month may be incomplete.
 
-        All of them are rolled up in one pass, and then applied and recorded one by one.
+        All of them are rolled up in one pass, and then applied and recorded one by one. If rows
+        have been added to or taken from deliveries that are in, this fails and changes nothing.
         """
-        delivered = F.col("delivered_at")
-        loads = movement.withColumn("month", F.trunc(utc_date(delivered), "month"))
-        months = sorted(month for (month,) in loads.select("month").distinct().collect())
-        pending = [month for month in months if f"{month:%Y-%m}" not in self.applied_loads]
+        delivered = F.unix_micros("delivered_at")
+        loads = movement.withColumn("month", F.date_format(utc_date(F.col("delivered_at")), "y-MM"))
+        marks = {month: load["latest"] for month, load in self._loads.items() if load}
+        is_in = delivered <= constant(marks, "map<string, bigint>")[F.col("month")]
+        months = loads.groupBy("month").agg(F.count_if(is_in), F.count("*"), F.max(delivered))
+        pending = {}
+        for month, rows_in, rows, latest in sorted(months.collect()):
+            if rows_in != self._loads.get(month, {}).get("rows", 0):
+                raise ValueError(f"deliveries of {month} changed after loading; rebuild the table")
+            if rows > rows_in:
+                pending[month] = {"rows": rows, "latest": latest}
         if pending:
             # A plain bound on the column reaches the scan, which then skips the earlier months.
-            loads = loads.where(delivered >= utc_time(F.lit(pending[0])))
+            since = utc_time(F.lit(f"{min(pending)}-01").cast("date"))
+            loads = loads.where((F.col("delivered_at") >= since) & ~is_in.eqNullSafe(True))
             spans = materialize(weekly.item_weeks(cohort.dated_sales(loads), ["month"]))
-            for month in pending:
-                load = spans.where(F.col("month") == month).drop("month")
-                self.apply(load, [*self.applied_loads, f"{month:%Y-%m}"])
+            for month, load in pending.items():
+                own = spans.where(F.col("month") == month).drop("month")
+                self.apply(own, self._loads | {month: load})
         elif not self.table.exists:
             self.apply_load("empty", movement)
 
