@@ -10,6 +10,7 @@ STORE = "org_unit_number"
 WEEK = "week_date"
 LABEL = "sales_success"
 LAUNCH_ID = "launch_id"
+LABEL_HEADER = "SalesSuccess"
 
 # A launch is an item under one hierarchy. It is the unit that gets a label.
 LAUNCH = (ITEM, *HIERARCHY)
@@ -49,6 +50,12 @@ def weeks_covered(columns: Sequence[str]) -> int:
 def request_name(name: str) -> str:
     """Spell a feature column as requests do, ``QuantitySold_Week1``. Other names stay as is."""
     if not is_week_column(name):
-        return name
+        return LABEL_HEADER if name == LABEL else name
     measure, week = name.rsplit("_", 1)
     return f"{measure.title().replace('_', '')}_{week.title()}"
+
+
+def column_name(header: str) -> str:
+    """The inverse of `request_name`."""
+    name = re.sub(r"(?<=[a-z])(?=[A-Z])", "_", header).lower()
+    return name if request_name(name) == header else header

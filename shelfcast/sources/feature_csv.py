@@ -1,9 +1,11 @@
 """The feature, train and test tables as CSV with a header."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, LABEL, LAUNCH_ID, is_week_column
+from shelfcast.columns import ITEM, LABEL, LAUNCH_ID, column_name, is_week_column
 from shelfcast.functions.combine import quoted
 
 _DIALECT = {
@@ -15,26 +17,51 @@ _DIALECT = {
 # Spark reads a quoted empty field as null unless some other text is named as the null marker.
 _UNUSED_NULL_MARKER = "\N{SYMBOL FOR NULL} no value \N{SYMBOL FOR NULL}"
 _KEY_TYPES = {LAUNCH_ID: "bigint", ITEM: "string", LABEL: "int"}
+# Line breaks in text are written as escapes, so that a record is a line and files can be split.
+_ESCAPE = "\N{SYMBOL FOR ESCAPE}"
+_ESCAPES = {_ESCAPE: f"{_ESCAPE}e", "\n": f"{_ESCAPE}n", "\r": f"{_ESCAPE}r"}
+
+
+def _replace_in_text(table: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(quoted(name)) for name, kind in table.dtypes if kind == "string"}
+    for old, new in pairs:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return table.withColumns(texts)
 
 
 def write_feature_csv(table: DataFrame, path: str) -> None:
     """Overwrite a CSV table, such that `read_feature_csv` gives back any item text unchanged."""
-    table.write.mode("overwrite").options(**_DIALECT).csv(path)
+    _replace_in_text(table, _ESCAPES.items()).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV table whose files all have the same header.
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a CSV table whose files all have the same header, as text under those headers.
+
+    A record with too few or too many fields is an error. Set ``multi_line`` for files from
+    elsewhere that have line breaks inside quotes. Each such file is read by a single task.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
+    return reader.csv(path, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+
+
+def read_feature_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """`read_csv_text` with types. Headers like ``SalesSuccess`` get their column names.
 
     The id, the item, the label and the week columns have fixed types, so that an item named
     ``007`` stays text. Any other column is a double if all its values are numbers.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    text = reader.csv(path, nullValue=_UNUSED_NULL_MARKER)
+    text = read_csv_text(spark, path, multi_line)
+    text = text.toDF(*map(column_name, text.columns))
     types = {
         name: "double" if is_week_column(name) else _KEY_TYPES.get(name) for name in text.columns
     }
     types |= _infer_types(text, [name for name, kind in types.items() if kind is None])
-    return text.select([F.col(quoted(name)).cast(kind) for name, kind in types.items()])
+    return unescaped(text.select([F.col(quoted(name)).cast(kind) for name, kind in types.items()]))
+
+
+def unescaped(table: DataFrame) -> DataFrame:
+    """Restore the line breaks that `write_feature_csv` escaped."""
+    return _replace_in_text(table, [(new, old) for old, new in reversed(_ESCAPES.items())])
 
 
 def _infer_types(text: DataFrame, names: list[str]) -> dict[str, str]:

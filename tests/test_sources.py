@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.plans import loading
 from shelfcast.session import fallback_options
-from shelfcast.sources import csv_exports, keyed_table
+from shelfcast.sources import csv_exports, journal, layers
 from shelfcast.sources.feature_csv import read_feature_csv, write_feature_csv
 from shelfcast.sources.journal import Journal
 from shelfcast.sources.keyed_table import KeyedTable
@@ -97,10 +97,37 @@ def test_a_large_export_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("\n".join(lines))
     with fallback_options(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         headed = csv_exports.head_lines(csv_exports.read_lines(spark.read, str(tmp_path)))
-    parsed = csv_exports.parse_lines(headed, ADJUSTMENTS)
-    assert parsed.rdd.getNumPartitions() > 10
-    records = parsed.select("adjustment_amount", "item_description")
-    assert rows_of(records) == [(no, f"ITEM {no}") for no in range(5000)]
+        parsed = csv_exports.parse_lines(headed, ADJUSTMENTS)
+        assert parsed.rdd.getNumPartitions() > 10
+        records = csv_exports.good_records(parsed).select("adjustment_amount", "item_description")
+        assert rows_of(records) == [(no, f"ITEM {no}") for no in range(5000)]
+        assert rows_of(csv_exports.bad_lines(parsed)) == []
+
+
+def test_any_file_name_survives_loading(spark, tmp_path):
+    names = ["", "../a/b=c", "x" * 300]
+    text = "AdjustmentAmount\n1"
+    archive = [{"file_name": name, "source_name": ADJUSTMENTS, "csv_text": text} for name in names]
+    add_file(tmp_path, EXPORT_FILES, archive)
+    records = loading.ingest_adjustment_files(spark, str(tmp_path))
+    assert rows_of(records.select("file_name")) == list(zip(names))
+
+
+def test_a_large_feature_file_is_read_by_many_tasks(spark, tmp_path):
+    table = frame(spark, "item_description string", [(f"line\n{no}",) for no in range(5000)])
+    write_feature_csv(table.coalesce(1), str(tmp_path))
+    with fallback_options(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        read = read_feature_csv(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 10
+        assert rows_of(read) == rows_of(table)
+
+
+def test_line_breaks_in_a_foreign_feature_file_must_be_asked_for(spark, tmp_path):
+    (tmp_path / "features.csv").write_text('item_description,SalesSuccess\n"two\nlines",1\n')
+    table = read_feature_csv(spark, str(tmp_path), multi_line=True)
+    assert (table.columns[1], rows_of(table)) == ("sales_success", [("two\nlines", 1)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_feature_csv(spark, str(tmp_path)).collect()
 
 
 def test_any_item_text_survives_the_feature_csv(spark, tmp_path):
@@ -138,7 +165,7 @@ def test_a_journal_finds_its_newest_entry_and_refuses_a_stale_writer(spark, tmp_
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_across_folds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(layers, "MAX_LAYERS", 3)
     steps = [
         ([(1, "a"), (2, "b"), (2, "c")], []),
         ([(2, "d"), (3, "e")], []),
@@ -153,7 +180,31 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_folds(spark, tmp_path,
         gone = {key for key, _ in rows} | set(deleted)
         expected = sorted([row for row in expected if row[0] not in gone] + rows)
         assert rows_of(table.read()) == expected
-        assert len(table.journal.entry["changes"]) <= 2
+        assert len(table.journal.entry["layers"]) <= 3
+
+
+def test_small_merges_leave_a_large_base_alone_and_their_folders_expire(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(journal, "KEPT_ENTRIES", 2)
+    stored = spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS x")
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(stored.limit(1))
+    (earlier_run,) = tmp_path.glob("data-*")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(stored)
+    (base,) = table.journal.entry["layers"]
+    for key in range(17):
+        removed = frame(spark, "key bigint", [(100 + key,)])
+        table.merge(frame(spark, "key bigint, x string", [(key, "new")]), removed)
+
+    current = table.journal.entry["layers"]
+    assert current[0] == base and len(current) <= layers.MAX_LAYERS
+    on_disk = {folder.name for folder in tmp_path.glob("data-*")}
+    assert on_disk == {earlier_run.name, *(layer["folder"] for layer in current)}
+    assert rows_of(table.read().selectExpr("count(*)", "count_if(x = 'new')")) == [(19_983, 17)]
+    some = table.read(only=frame(spark, "key int", [(5000,)]))
+    assert rows_of(some) == rows_of(stored.where("key = 5000"))
+    assert sum(base["folder"] in file for file in some.inputFiles()) == 1 < base["buckets"]
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
