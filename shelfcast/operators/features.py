@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, LABEL, MEASURES, is_week_column, week_column
+from shelfcast.columns import ITEM, LABEL, MEASURES, is_week_column, week_column, week_columns
 from shelfcast.functions.combine import any_of
 from shelfcast.functions.numbers import total
 from shelfcast.operators import weekly
-from shelfcast.operators.labels import best_labels, label_launches
+from shelfcast.operators.labels import label_launches
 from shelfcast.settings import FeatureSettings
 
 # Sums that differ by no more than this are the same sum, added up in another order.
@@ -19,16 +19,19 @@ def first_weeks(sales: DataFrame, waste: DataFrame, weeks: int) -> DataFrame:
     return weekly.join_waste(weekly.with_week_number(sales).where(F.col("week_no") <= weeks), waste)
 
 
-def pivot_weeks(numbered: DataFrame, weeks: int, *extras: Column) -> DataFrame:
-    """Spread numbered weeks into one row per item. Absent weeks and absent waste give 0."""
-    cells = [
+def _week_cells(weeks: int) -> list[Column]:
+    return [
         total(F.when(F.col("week_no") == no, F.col(measure)))
         .cast("double")
         .alias(week_column(measure, no))
         for measure in MEASURES
         for no in range(1, weeks + 1)
     ]
-    return numbered.groupBy(ITEM).agg(*cells, *extras)
+
+
+def pivot_weeks(numbered: DataFrame, weeks: int, *extras: Column) -> DataFrame:
+    """Spread numbered weeks into one row per item. Absent weeks and absent waste give 0."""
+    return numbered.groupBy(ITEM).agg(*_week_cells(weeks), *extras)
 
 
 def early_measures(sales: DataFrame, waste: DataFrame, weeks: int) -> DataFrame:
@@ -39,11 +42,15 @@ def early_measures(sales: DataFrame, waste: DataFrame, weeks: int) -> DataFrame:
 def launch_features(
     movement: DataFrame, adjustments: DataFrame, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
-    """Turn raw sales and waste into the labelled feature table, reading each of them once."""
-    sales = weekly.weekly_sales(movement, settings)
-    labels = best_labels(label_launches(sales, settings.percentile))
-    measures = early_measures(sales, weekly.weekly_waste(adjustments), settings.weeks)
-    return measures.join(labels, ITEM)
+    """Turn raw sales and waste into the labelled feature table, reading each of them once.
+
+    One pass by item gives each launch its totals and its part of the item's first weeks.
+    """
+    numbered = weekly.with_week_number(weekly.weekly_sales(movement, settings))
+    weeks = weekly.join_waste(numbered, weekly.weekly_waste(adjustments))
+    launches = label_launches(weeks, settings.percentile, extras=_week_cells(settings.weeks))
+    cells = [F.sum(name).alias(name) for name in week_columns(settings.weeks)]
+    return launches.groupBy(ITEM).agg(*cells, F.max(LABEL).alias(LABEL))
 
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORY, ITEM, LABEL, LAUNCH
@@ -11,18 +11,21 @@ from shelfcast.operators.percentiles import exact_percentiles
 from shelfcast.sources.scratch import materialize
 
 
-def launch_totals(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def launch_totals(sales: DataFrame, scope: Sequence[str] = (), *extras: Column) -> DataFrame:
     """Sum weekly sales per item and hierarchy. The average is over the weeks that had sales."""
-    return (
-        sales.groupBy(*scope, *LAUNCH)
-        .agg(F.sum("quantity_sold").alias("total_quantity"), F.count("*").alias("weeks_count"))
-        .withColumn("average_sales", F.col("total_quantity") / F.col("weeks_count"))
-    )
+    sums = F.sum("quantity_sold").alias("total_quantity"), F.count("*").alias("weeks_count")
+    totals = sales.groupBy(*scope, *LAUNCH).agg(*sums, *extras)
+    return totals.withColumn("average_sales", F.col("total_quantity") / F.col("weeks_count"))
+
 
+def label_launches(
+    sales: DataFrame, percentile: float, scope: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
+    """Return `launch_totals` with the category's ``threshold`` and the label. Ties succeed.
 
-def label_launches(sales: DataFrame, percentile: float, scope: Sequence[str] = ()) -> DataFrame:
-    """Return `launch_totals` with the category's ``threshold`` and the label. Ties succeed."""
-    totals = materialize(launch_totals(sales, scope))
+    ``extras`` are further aggregates of each launch, taken in the same pass.
+    """
+    totals = materialize(launch_totals(sales, scope, *extras))
     keys = [*scope, CATEGORY]
     thresholds = exact_percentiles(totals, keys, "average_sales", [percentile])
     return join_lookup(totals, thresholds, keys, "value_count").select(

@@ -98,8 +98,15 @@ def with_cumulative_waste(waste: DataFrame) -> DataFrame:
 
 
 def join_waste(sales: DataFrame, waste: DataFrame) -> DataFrame:
-    """Add the waste of each row's item and week. Waste in a week without a row drops out."""
-    return sales.join(waste, [ITEM, WEEK], "left")
+    """Add the waste of each row's item and week. Waste in a week without a row drops out.
+
+    An item's weeks of waste travel as one map, so sales that are together by item stay in place.
+    """
+    amounts = [name for name in waste.columns if name not in (ITEM, WEEK)]
+    by_week = F.map_from_entries(F.collect_list(F.struct(WEEK, F.struct(*amounts))))
+    joined = sales.join(waste.groupBy(ITEM).agg(by_week.alias("waste")), ITEM, "left")
+    own_week = F.col("waste")[F.col(WEEK)]
+    return joined.withColumns({name: own_week[name] for name in amounts}).drop("waste")
 
 
 def weekly_master(sales: DataFrame, waste: DataFrame) -> DataFrame:
