@@ -125,7 +125,7 @@ def bootstrap_intervals(
     for result in results.collect():
         counts = np.array([result[cell] for cell in CELLS])
         draws = np.random.default_rng(seed).multinomial(
-            counts.sum(), counts / counts.sum(), resamples
+            counts.sum(), counts / max(counts.sum(), 1), resamples
         )
         for name, metric in zip(METRICS, (accuracy, roc_auc)):
             with np.errstate(invalid="ignore"):

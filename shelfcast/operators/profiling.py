@@ -31,6 +31,12 @@ def _number(name: str) -> Column:
     return nan_to_null(F.col(quoted(name)).cast("double"))
 
 
+def _with_blank_row(features: DataFrame) -> DataFrame:
+    """Add a row of nulls. No statistic counts it, but an empty table then reports every column."""
+    blank = features.sparkSession.range(0, 1, 1, 1).select()
+    return features.unionByName(blank, allowMissingColumns=True)
+
+
 def _long_form(features: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, so that one grouped pass covers all the columns."""
     numbers = [_number(name).alias(name) for name in columns]
@@ -40,7 +46,8 @@ def _long_form(features: DataFrame, columns: Sequence[str], keep: Sequence[str]
 def profile(features: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of numeric columns."""
     columns = numeric_columns(features)
-    cells = _long_form(materialize(features.select([quoted(name) for name in columns])), columns)
+    numbers = materialize(features.select([quoted(name) for name in columns]))
+    cells = _long_form(_with_blank_row(numbers), columns)
     moments = cells.groupBy("column_name").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
@@ -89,7 +96,8 @@ def contract_coverage(
         )
     outside = F.col("below") | F.col("above")
     return (
-        features.withColumn("reasons", reasons)
+        _with_blank_row(features)
+        .withColumn("reasons", reasons)
         .select(LABEL, "reasons", F.inline(F.array(*cells)))
         .groupBy("column_name", "min_allowed", "max_allowed")
         .agg(
@@ -118,7 +126,7 @@ def signal_report(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     The AUC is defined over pairs of a success and a failure, but follows from running counts: a
     success beats the failures below its value and draws with those at it.
     """
-    cells = _long_form(features, columns, keep=[LABEL])
+    cells = _long_form(_with_blank_row(features), columns, keep=[LABEL])
     value, label = F.col("value"), F.col(LABEL)
     both_vary = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
     spread = F.stddev_pop(value) * F.stddev_pop(label)

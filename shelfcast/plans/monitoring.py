@@ -13,13 +13,17 @@ from shelfcast.plans import inputs
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources import files
 from shelfcast.sources.scratch import materialize, output_folder
+from shelfcast.sources.tables import small_table
 
 MODEL = "model_name"
 
 
 def _scored_history(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+    """Every launch under every forest. A blank row each keeps the forests of an empty history."""
     forests = inputs.forests(spark, data_dir, model_path)
-    return metrics.predict_with_each(inputs.history(spark, data_dir), forests, MODEL)
+    scored = metrics.predict_with_each(inputs.history(spark, data_dir), forests, MODEL)
+    blank = small_table(spark, [{MODEL: name} for name in forests], f"{MODEL} string")
+    return scored.unionByName(blank, allowMissingColumns=True)
 
 
 def evaluate_saved_models(

@@ -7,6 +7,7 @@ from shelfcast.learning.model_store import CONTRACT_FILE
 from shelfcast.operators import profiling
 from shelfcast.plans import inputs
 from shelfcast.settings import SUCCESS_WEIGHT
+from shelfcast.sources.feature_csv import read_feature_csv
 from shelfcast.sources.range_contract import read_contract, write_contract
 from shelfcast.sources.scratch import output_folder
 
@@ -19,12 +20,24 @@ def profile_features(
 
 
 def derive_range_contract(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features_csv: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish each feature's observed range as a JSON range contract that scoring can load."""
+    """Publish each feature's observed range as a JSON range contract that scoring can load.
+
+    The features are those in ``features_csv`` or, without it, the launch history. A column without
+    any value has null bounds, and is left out of the file.
+    """
     path = f"{output_folder(spark, output_dir)}/{CONTRACT_FILE}"
-    write_contract(spark, profiling.observed_ranges(inputs.history(spark, data_dir)), path)
-    return read_contract(spark, path).to_table(spark)
+    if features_csv:
+        features = read_feature_csv(spark, features_csv)
+    else:
+        features = inputs.history(spark, data_dir)
+    write_contract(spark, profiling.observed_ranges(features), path)
+    return read_contract(spark, path).to_table(spark, profiling.numeric_columns(features))
 
 
 def range_contract_coverage(

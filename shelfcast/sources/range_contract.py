@@ -1,6 +1,6 @@
 """Range contracts: the bounds within which the model's inputs are trusted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,12 +36,10 @@ class RangeContract:
                 return self.ranges[name]
         raise KeyError(f"the range contract has no bounds for {column}")
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per column, with its bounds."""
-        rows = [
-            {"column_name": name, "min_value": bounds.min, "max_value": bounds.max}
-            for name, bounds in self.ranges.items()
-        ]
+    def to_table(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """One row for each of these columns, with its bounds if it has any."""
+        names = ("column_name", "min_value", "max_value")
+        rows = [dict(zip(names, (column, *self.ranges.get(column, ())))) for column in columns]
         return small_table(spark, rows, "column_name string, min_value double, max_value double")
 
 
