@@ -1,7 +1,7 @@
 """The way from raw sales and waste to a saved model, in four stages that resume after a stop."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from shelfcast.columns import ITEM, input_columns
 from shelfcast.jobs import training
 from shelfcast.jobs.loading import load_exports
 from shelfcast.operators.features import launch_features
-from shelfcast.session import fallback_options
+from shelfcast.session import private_session
 from shelfcast.settings import FeatureSettings, SearchSettings, SplitSettings
 from shelfcast.sources import files
 from shelfcast.sources.csv_exports import head_lines, read_lines
@@ -111,8 +111,7 @@ class Stages:
 
         files.write_json(self.spark, self._receipt_path(name), {"status": "started"})
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        with fallback_options(self.spark, unmarked):
-            stage.work()
+        replace(self, spark=private_session(self.spark, unmarked))._stages()[name].work()
         for mark in marks:
             files.touch(self.spark, mark)
         receipt = self._finished_receipt(stage, inputs)

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL, MODEL_INPUTS
+from shelfcast.columns import LABEL, MODEL_INPUTS, request_name
+from shelfcast.functions.combine import quoted
 from shelfcast.learning.datasets import in_fixed_layout
 from shelfcast.learning.model_store import LIVE, load_forest, save_forest
 from shelfcast.learning.search import SearchResult, search_forests
 from shelfcast.learning.training import fit_forest
 from shelfcast.operators import sampling
 from shelfcast.operators.metrics import evaluate, metric_values, predict_with_each
+from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.profiling import observed_ranges
 from shelfcast.operators.scoring import predict
 from shelfcast.settings import ForestSettings, SearchSettings, SplitSettings
@@ -26,9 +28,33 @@ def split_feature_table(
     features: DataFrame, key: str, settings: SplitSettings, train_path: str, test_path: str
 ) -> None:
     """Overwrite the train and test CSV tables with a stratified split of the features."""
-    rows = sampling.stratified_split(materialize(features), key, settings)
-    write_feature_csv(rows.where(sampling.is_training_row()).drop("split"), train_path)
-    write_feature_csv(rows.where(~sampling.is_training_row()).drop("split"), test_path)
+    rows = sampling.stratified_split(features, key, settings)
+    _write_sides(rows, train_path, test_path, [quoted(name) for name in features.columns])
+
+
+def split_keyless_table(
+    table: DataFrame, label: str, settings: SplitSettings, train_path: str, test_path: str
+) -> None:
+    """`split_feature_table` for rows without a key, under whatever headers they have.
+
+    Rows are numbered in the order of their values. Equal rows are thus told apart, and neither
+    the order of the rows nor that of the columns has any effect.
+    """
+    if label not in table.columns:
+        raise ValueError(f"the feature table lacks the label column {label}")
+    values = F.struct(*map(quoted, sorted(table.columns))).alias("values")
+    labelled = table.select(values, F.col(quoted(label)).try_cast("double").alias(LABEL))
+    numbered = number_rows(labelled, [F.xxhash64("values"), "values"], "row_no")
+    rows = sampling.stratified_split(numbered, "row_no", settings)
+    columns = [F.col("values")[name].alias(name) for name in table.columns]
+    _write_sides(rows, train_path, test_path, columns)
+
+
+def _write_sides(
+    rows: DataFrame, train_path: str, test_path: str, columns: Sequence[Column | str]
+) -> None:
+    write_feature_csv(rows.where(sampling.is_training_row()).select(*columns), train_path)
+    write_feature_csv(rows.where(~sampling.is_training_row()).select(*columns), test_path)
 
 
 def read_split(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
@@ -60,13 +86,17 @@ def train_and_measure(
     metrics_path: str,
     inputs: Sequence[str] = MODEL_INPUTS,
 ) -> DataFrame:
-    """Tune a forest, save it and its test metrics, and return its results on both sides."""
+    """Tune a forest and return its results on both sides.
+
+    It is published together with its test metrics and the range contract of its training rows.
+    """
     spark = rows.sparkSession
-    rows = materialize(rows.select(key, LABEL, "split", *inputs))
     tuned = tune_forest(rows, key, search, inputs)
     results = materialize(evaluate(predict(rows, tuned.forest), "split"))
     metrics = metric_values(results.where(~sampling.is_training_row()).first())
-    save_forest(spark, tuned.forest, model_path, metrics=metrics)
+    fields = [F.col(name).alias(request_name(name)) for name in inputs]
+    contract = observed_ranges(rows.where(sampling.is_training_row()).select(fields))
+    save_forest(spark, tuned.forest, model_path, metrics=metrics, contract=contract)
     files.write_json(spark, metrics_path, metrics)
     winner = tuned.best.settings
     return results.withColumns(

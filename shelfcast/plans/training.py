@@ -5,14 +5,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, LABEL, LAUNCH_ID, MODEL_INPUTS
+from shelfcast.columns import ITEM, LABEL, LABEL_HEADER, LAUNCH_ID, MODEL_INPUTS
 from shelfcast.jobs import training
 from shelfcast.jobs.stages import StagePaths, Stages
 from shelfcast.learning.datasets import class_weight
 from shelfcast.learning.model_store import METRICS_FILE, has_model, load_forest, save_forest
 from shelfcast.learning.training import fit_forest
 from shelfcast.operators.sampling import with_folds
-from shelfcast.operators.scoring import predict
+from shelfcast.operators.scoring import answer_requests, as_api_requests, predict
 from shelfcast.plans import inputs
 from shelfcast.settings import (
     SUCCESS_WEIGHT,
@@ -21,9 +21,10 @@ from shelfcast.settings import (
     SearchSettings,
     SplitSettings,
 )
+from shelfcast.sources.feature_csv import read_csv_text, unescaped
 from shelfcast.sources.schemas import ADJUSTMENTS, MOVEMENT
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.tables import small_table, table_path
+from shelfcast.sources.tables import small_table, snapshot, table_path
 
 _TRIAL_SCHEMA = (
     "trial int, num_trees int, max_features string, max_depth int,"
@@ -37,6 +38,11 @@ def _write_split(features: DataFrame, key: str, split: SplitSettings, folder: st
     return training.read_split(features.sparkSession, *sides)
 
 
+def _stage_paths(data_dir: str, folder: str) -> StagePaths:
+    sources = table_path(data_dir, MOVEMENT), table_path(data_dir, ADJUSTMENTS)
+    return StagePaths.under(folder, *sources)
+
+
 def model_inputs(
     spark: SparkSession, data_dir: str, *, success_weight: float = SUCCESS_WEIGHT
 ) -> DataFrame:
@@ -60,10 +66,33 @@ def split_train_test(
     """Split a feature table into train and test CSV tables of exact size, keeping label shares."""
     features = inputs.feature_table(spark, data_dir, features_csv)
     key = LAUNCH_ID if LAUNCH_ID in features.columns else ITEM
+    if key not in features.columns:
+        raise ValueError(f"{features_csv} has no key column; use split_keyless_feature_file")
     written = _write_split(features, key, split, output_folder(spark, output_dir))
     return written.select(key, LABEL, "split")
 
 
+def split_keyless_feature_file(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features_csv: str | None = None,
+    label: str = LABEL_HEADER,
+    multi_line: bool = False,
+    split: SplitSettings = SplitSettings(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Split a feature file without a key column into train and test files with the same headers.
+
+    The file is ``features_csv`` or, without it, ``features.csv`` in the data folder.
+    """
+    table = unescaped(read_csv_text(spark, features_csv or f"{data_dir}/features.csv", multi_line))
+    folder = output_folder(spark, output_dir)
+    sides = f"{folder}/train", f"{folder}/test"
+    training.split_keyless_table(table, label, split, *sides)
+    return training.read_split(spark, *sides)
+
+
 def stratified_folds(
     spark: SparkSession,
     data_dir: str,
@@ -162,6 +191,25 @@ def run_all_stages(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Go from raw sales and waste to a saved model. A rerun skips the stages that are finished."""
-    sources = table_path(data_dir, MOVEMENT), table_path(data_dir, ADJUSTMENTS)
-    paths = StagePaths.under(output_folder(spark, output_dir), *sources)
+    paths = _stage_paths(data_dir, output_folder(spark, output_dir))
     return Stages(spark, paths, settings, split, search).run_all()
+
+
+def train_and_serve_own_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: FeatureSettings = FeatureSettings(weeks=6),
+    split: SplitSettings = SplitSettings(),
+    search: SearchSettings = SearchSettings(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train on six weeks, and answer a request for every item under the model's own contract."""
+    folder = output_folder(spark, output_dir)
+    paths = _stage_paths(data_dir, folder)
+    Stages(spark, paths, settings, split, search).run_all()
+    forest, contract = inputs.scoring_model(spark, data_dir, folder, paths.model, None)
+    requests = as_api_requests(training.read_split(spark, paths.train, paths.test), forest.inputs)
+    answers = answer_requests(requests, forest, contract)
+    columns = [ITEM, LABEL, "split", "status", "failed_column", "score", "prediction"]
+    return snapshot(answers.select(columns), f"{folder}/item_answers")

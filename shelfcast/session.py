@@ -29,6 +29,16 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, floor)
 
 
+def private_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further options, which jobs in other threads do not see."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **options}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def fallback_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """Apply, inside the block, those of the options that the session does not set itself."""

@@ -1,16 +1,24 @@
 """Running from raw tables to a saved model, with stops, restarts and changed inputs."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from shelfcast.columns import input_columns, request_name
 from shelfcast.jobs import training
 from shelfcast.jobs.stages import STAGE_NAMES, StagePaths, Stages
-from shelfcast.learning.model_store import load_forest
+from shelfcast.learning.model_store import CONTRACT_FILE, load_forest, saved_file
+from shelfcast.operators.scoring import predict
 from shelfcast.plans import features_sql
-from shelfcast.plans.training import run_all_stages
+from shelfcast.plans.profiles import derive_range_contract
+from shelfcast.plans.training import (
+    run_all_stages,
+    split_keyless_feature_file,
+    train_and_serve_own_model,
+)
 from shelfcast.settings import SearchSettings, SplitSettings
 from shelfcast.sources.feature_csv import read_feature_csv, write_feature_csv
 from shelfcast.sources.schemas import ADJUSTMENTS, EXPORT_FIELDS, MOVEMENT
@@ -74,3 +82,48 @@ def test_sales_without_a_new_item_stop_the_run_at_the_features(spark, tmp_path):
     add_file(tmp_path, ADJUSTMENTS, bakery.WASTE)
     with pytest.raises(ValueError, match="no new item"):
         run_all_stages(spark, str(tmp_path))
+
+
+def test_a_six_week_model_answers_requests_under_its_own_contract(spark, tables, tmp_path):
+    options = {"search": QUICK_SEARCH, "output_dir": str(tmp_path)}
+    answers = train_and_serve_own_model(spark, tables, **options)
+    rows = training.read_split(spark, f"{tmp_path}/train", f"{tmp_path}/test")
+    items = predict(rows, load_forest(spark, f"{tmp_path}/model")).toPandas()
+    values = items[list(input_columns(6))].rename(columns=request_name)
+    bounds = values[items.split == "train"].agg(["min", "max"])
+    published = Path(saved_file(spark, f"{tmp_path}/model", CONTRACT_FILE))
+    assert json.loads(published.read_text()) == bounds.to_dict()
+
+    whole = values.astype(int)
+    outside = (whole < bounds.loc["min"]) | (whole > bounds.loc["max"])
+    refused = outside.any(axis=1)
+    expected = [
+        (item.item_description, item.sales_success, item.split)
+        + (("not_in_range", name, None, None) if fails else ("ok", None, *item[-2:]))
+        for item, fails, name in zip(items.itertuples(), refused, outside.idxmax(axis=1))
+    ]
+    assert 0 < refused.mean() < 0.5
+    assert rows_of(answers) == sorted(expected)
+    derived = derive_range_contract(spark, tables, features_csv=f"{tmp_path}/train")
+    assert ("quantity_sold_week6", *bounds["QuantitySold_Week6"]) in rows_of(derived)
+
+
+def test_a_keyless_file_is_split_alike_in_any_order_and_keeps_its_headers(spark, tmp_path):
+    table = pd.DataFrame({"QuantitySold_Week1": [0, 0, 0.1, 2, 3] * 13})
+    table["SalesSuccess"] = [0] * 58 + [1] * 7
+
+    def split(lines):
+        lines.to_csv(tmp_path / "features.csv", index=False)
+        rows = split_keyless_feature_file(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        written = next(tmp_path.glob("out/train/*.csv"))
+        assert list(pd.read_csv(written)) == list(lines)
+        return rows_of(rows.select("quantity_sold_week1", "sales_success", "split"))
+
+    rows = split(table)
+    assert [row[:2] for row in rows] == sorted(table.itertuples(index=False))
+    assert [sum(row[1:] == (label, "train") for row in rows) for label in (0, 1)] == [43, 5]
+    assert split(table.iloc[::-1, ::-1]) == rows
+    with pytest.raises(ValueError, match="lacks the label column"):
+        split(table.drop(columns="SalesSuccess"))
+    with pytest.raises(ValueError, match="label 1 has only one row"):
+        split(table[:59])
