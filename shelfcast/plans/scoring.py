@@ -4,14 +4,18 @@
 data folder's table is used. ``contract_path`` is a JSON range contract.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ITEM, LAUNCH_ID, weeks_covered
+from shelfcast.columns import ITEM, LABEL, LAUNCH_ID, MODEL_INPUTS, weeks_covered
 from shelfcast.jobs import scoring
+from shelfcast.learning.explanations import shapley_values
 from shelfcast.learning.model_store import LIVE
 from shelfcast.operators import validation
 from shelfcast.operators.features import early_measures
+from shelfcast.operators.neighbours import nearest_rows
 from shelfcast.operators.scoring import ANSWER_COLUMNS, predict_within_ranges
 from shelfcast.plans import inputs
 from shelfcast.settings import FeatureSettings
@@ -19,6 +23,13 @@ from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.tables import snapshot
 
 
+def _new_items(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings, columns: Sequence[str]
+) -> DataFrame:
+    sales, waste = inputs.sales(spark, data_dir, settings), inputs.waste(spark, data_dir)
+    return early_measures(sales, waste, weeks_covered(columns))
+
+
 def parse_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's field names in payload order, with their numbers, for audits."""
     return validation.request_fields(validation.once_per_request(inputs.requests(spark, data_dir)))
@@ -95,8 +106,35 @@ def score_new_launches(
     """Go from raw sales and waste to a stored, range-checked answer for every new item."""
     folder = output_folder(spark, output_dir)
     forest, contract = inputs.scoring_model(spark, data_dir, folder, model_path, contract_path)
-    sales, waste = inputs.sales(spark, data_dir, settings), inputs.waste(spark, data_dir)
-    measures = early_measures(sales, waste, weeks_covered(forest.inputs))
+    measures = _new_items(spark, data_dir, settings, forest.inputs)
     answers = predict_within_ranges(measures, forest, contract)
     answers = answers.select(ITEM, "status", "failed_column", "score", "response")
     return snapshot(answers, f"{folder}/launch_answers")
+
+
+def explain_launch_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: FeatureSettings = FeatureSettings(),
+    model_path: str | None = None,
+    model_name: str = LIVE,
+) -> DataFrame:
+    """How far each input moved a new item's score from the mean score of earlier launches."""
+    forest = inputs.forest(spark, data_dir, model_path, model_name)
+    measures = _new_items(spark, data_dir, settings, forest.inputs)
+    return shapley_values(measures, ITEM, inputs.history(spark, data_dir), forest)
+
+
+def similar_past_launches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: FeatureSettings = FeatureSettings(),
+    matches: int = 5,
+) -> DataFrame:
+    """The earlier launches that began most like each new item, and whether they succeeded."""
+    measures = _new_items(spark, data_dir, settings, MODEL_INPUTS)
+    past = inputs.history(spark, data_dir).select(LAUNCH_ID, LABEL, *MODEL_INPUTS)
+    found = nearest_rows(measures, ITEM, past, LAUNCH_ID, MODEL_INPUTS, matches)
+    return found.select(ITEM, "match_no", LAUNCH_ID, "distance", F.col(LABEL).alias("past_success"))

@@ -104,3 +104,16 @@ SELECT item_description, if(failed_column IS NULL, 'ok', 'not_in_range') AS stat
        CASE WHEN status = 'ok' THEN any_score END AS score,
        CASE WHEN score > 0.5 THEN 'Success' WHEN score <= 0.5 THEN 'Failure' END AS response
 FROM checked"""
+
+NEAREST_LAUNCHES = f"""
+WITH {FEATURE_STEPS},
+pairs AS (
+    SELECT item_description, launch_id, list_distance(own, past) AS distance, past_success
+    FROM (SELECT item_description, {INPUT_LIST} AS own FROM features),
+         (SELECT launch_id, {INPUT_LIST} AS past, sales_success AS past_success
+          FROM launch_history))
+SELECT item_description,
+       (row_number() OVER (PARTITION BY item_description ORDER BY distance, launch_id))::INT
+           AS match_no,
+       launch_id, distance, past_success
+FROM pairs QUALIFY match_no <= 5"""

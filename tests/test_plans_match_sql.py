@@ -72,6 +72,7 @@ PLANS_WITH_SQL = {
     scoring.score_form_requests: scoring_sql.FORM_ANSWERS,
     scoring.predict_saved_model: scoring_sql.HISTORY_PREDICTIONS,
     scoring.score_new_launches: scoring_sql.NEW_LAUNCH_ANSWERS,
+    scoring.similar_past_launches: scoring_sql.NEAREST_LAUNCHES,
     monitoring.evaluate_saved_models: monitoring_sql.MODEL_METRICS,
     monitoring.forest_leaf_report: monitoring_sql.LEAF_OUTCOMES,
     monitoring.score_cutoff_curve: monitoring_sql.CUTOFF_CURVE,
