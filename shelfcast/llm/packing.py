@@ -5,6 +5,7 @@ See Ding et al., "Fewer Truncations Improve Language Modeling" (ICML 2024).
 
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -17,6 +18,12 @@ from shelfcast.llm.tokens import ID_BYTES, token_ids
 from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.scratch import materialize
 
+# The emptiest sequences of so many pools are packed again together.
+POOLS_MERGED = 64
+_PLACES = (
+    "pool bigint, number bigint, length bigint, loose boolean, sequence_id bigint, offset bigint"
+)
+
 
 @dataclass(frozen=True)
 class PackSettings:
@@ -25,8 +32,7 @@ class PackSettings:
     Attributes:
         capacity: The most tokens in a sequence.
         end_id: The id that closes every document.
-        pool_pieces: The most pieces that one task packs together. A pool may leave one sequence
-            nearly empty, so larger pools waste a little less.
+        pool_pieces: The most pieces that are dealt into one pool, which one task packs.
     """
 
     capacity: int = 2048
@@ -60,19 +66,24 @@ def token_pieces(docs: DataFrame, settings: PackSettings = PackSettings()) -> Da
     )
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    """Place the pieces of one pool. A sequence is named after the number of its first piece."""
-    pool = pool.sort_by([("number", "descending")])
-    lengths, waiting = pool["length"].to_pylist(), defaultdict(list)
-    for number, length in zip(pool["number"].to_pylist(), lengths):
-        waiting[length].append(number)
-    places = []
-    for items in improve_by_exchanges(best_fit_decreasing(lengths, capacity), capacity):
-        name, offset = waiting[items[0]][-1], 0
-        for length in items:
-            places.append({"number": waiting[length].pop(), "sequence_id": name, "offset": offset})
-            offset += length
-    return pa.Table.from_pylist(places)
+def _pack_pools(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Place the pieces of each ``pool``, and flag those in its emptiest sequence as ``loose``.
+
+    A sequence is named after the ``number`` of its first piece.
+    """
+
+    def pack(pool: pa.Table) -> pa.Table:
+        waiting, places = defaultdict(list), []
+        for piece in pool.sort_by([("number", "descending")]).to_pylist():
+            waiting[piece["length"]].append(piece)
+        bins = best_fit_decreasing(pool["length"].to_pylist(), capacity)
+        for rank, items in enumerate(sorted(improve_by_exchanges(bins, capacity), key=sum)):
+            sequence = {"loose": rank == 0, "sequence_id": waiting[items[0]][-1]["number"]}
+            for length, offset in zip(items, accumulate(items, initial=0)):
+                places.append(waiting[length].pop() | sequence | {"offset": offset})
+        return pa.Table.from_pylist(places)
+
+    return pieces.select("pool", "number", "length").groupBy("pool").applyInArrow(pack, _PLACES)
 
 
 def pack_pieces(pieces: DataFrame, settings: PackSettings = PackSettings()) -> DataFrame:
@@ -91,17 +102,15 @@ def pack_pieces(pieces: DataFrame, settings: PackSettings = PackSettings()) -> D
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
     numbered = number_rows(wrapped, [length, F.xxhash64(F.to_json("row"))], "number")
-    pool = F.col("number") % max(ceil(short / settings.pool_pieces), 1)
-
-    def pack(members: pa.Table) -> pa.Table:
-        return _pack_pool(members, capacity)
-
-    places = (
-        numbered.where(length < capacity)
-        .select(pool.alias("pool"), "number", length.alias("length"))
-        .groupBy("pool")
-        .applyInArrow(pack, "number bigint, sequence_id bigint, offset bigint")
+    pools = max(ceil(short / settings.pool_pieces), 1)
+    pooled = numbered.where(length < capacity).select(
+        (F.col("number") % pools).alias("pool"), "number", length.alias("length")
     )
+    places = _pack_pools(pooled, capacity)
+    if pools > 1:
+        places = materialize(places)
+        leftovers = places.where("loose").withColumn("pool", quotient(F.col("pool"), POOLS_MERGED))
+        places = places.where("NOT loose").union(_pack_pools(leftovers, capacity))
     return numbered.join(places, "number", "left").select(
         "row.*",
         F.coalesce("sequence_id", "number").alias("sequence_id"),
