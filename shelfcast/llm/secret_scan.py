@@ -16,12 +16,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.automata import Automaton, infer_automaton
 from shelfcast.llm.batches import flat_bytes, map_texts, tally, text_chunks
-from shelfcast.llm.corpus import whole_text
+from shelfcast.llm.corpus import hash_sample, whole_text
+from shelfcast.sources.scratch import materialize
 
 # Each rule's kind, its pattern, whose group is the secret, and the least length of that group.
 RULES = (
@@ -180,22 +181,17 @@ def _sample_shapes(credentials: DataFrame, settings: ScanSettings) -> dict[str,
     """By kind, the shapes of a bounded sample of distinct credentials."""
     value = F.col("value")
     usable = value.rlike(f"\\A[{re.escape(ALPHABET)}]{{1,{settings.max_example_length}}}\\z")
-    in_kind = Window.partitionBy("kind").orderBy("lot", "shape")
-    # Spark applies a limit on a row number within each task before it shuffles by kind.
-    sample = (
-        credentials.where(F.col("kind").isNotNull() & usable)
-        .select(
-            "kind",
-            F.translate(value, ALPHABET, SHAPES).alias("shape"),
-            F.xxhash64(F.lit(settings.seed), value).alias("lot"),
-        )
-        .distinct()
-        .withColumn("rank", F.row_number().over(in_kind))
-        .where(F.col("rank") <= settings.sample_shapes)
-        .groupBy("kind")
-        .agg(F.sort_array(F.collect_list("shape")).alias("shapes"))
-    )
-    return dict(sample.where(F.size("shapes") >= settings.min_examples).collect())
+    shape = F.translate(value, ALPHABET, SHAPES).alias("shape")
+    labelled = credentials.where(F.col("kind").isNotNull() & usable)
+    shapes = materialize(labelled.select("kind", shape, F.xxhash64(value).alias("lot")).distinct())
+
+    def sample(kind: str) -> list[str]:
+        of_kind = shapes.where(F.col("kind") == kind)
+        drawn = hash_sample(of_kind, settings.sample_shapes, settings.seed)
+        return [row.shape for row in drawn.collect()]
+
+    kinds = shapes.groupBy("kind").count().where(F.col("count") >= settings.min_examples)
+    return {kind: sample(kind) for kind, _ in kinds.collect()}
 
 
 def _published_shapes(seed: int) -> dict[str, list[str]]:
@@ -211,10 +207,12 @@ def _published_shapes(seed: int) -> dict[str, list[str]]:
 
 
 def _ordinary_text_model(docs: DataFrame) -> np.ndarray:
-    """Count the character pairs of all texts, and turn them into log probabilities."""
+    """Log probabilities from the character pairs of all texts, less what the rules match."""
 
     def add_pairs(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in text_chunks(batch["text"]):
+            for _, pattern, _ in RULES:
+                chunk = pc.replace_substring_regex(chunk, pattern, " ")
             codes = _CODES[flat_bytes(chunk)[0]]
             pairs = np.bincount(codes[:-1] * _CODE_COUNT + codes[1:], minlength=counts.size)
             counts += pairs.reshape(counts.shape)
