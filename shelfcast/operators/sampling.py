@@ -82,7 +82,8 @@ def _part_number(
     """The expression that numbers, from 0, the part in which a row lies."""
     ticket = _ticket(F.xxhash64(F.lit(salt), key), F.col(key))
     usable = F.col(LABEL).isin(0, 1) & F.col(key).isNotNull()
-    tickets = rows.select(F.when(usable, F.col(LABEL)).alias("label"), ticket.alias("ticket"))
+    label = F.when(usable, F.col(LABEL)).cast("int")
+    tickets = rows.select(label.alias("label"), ticket.alias("ticket"))
     counts = dict(tickets.groupBy("label").count().collect())
     if None in counts:
         raise ValueError(f"every row needs a {key}, and a {LABEL} of 0 or 1")
