@@ -12,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_texts, offsets_of, text_chunks
 from shelfcast.llm.boosted_trees import BoostedTrees, TreeSettings, fit_boosted_trees
 from shelfcast.llm.corpus import hash_sample, whole_text
 from shelfcast.llm.dom import CUES, Nodes, parse_pages
 from shelfcast.llm.page_layouts import composed_pages
+from shelfcast.sources.scratch import materialize
 
 CONTENT = sum(CUES[name] for name in ("article", "main", "content_word"))
 HEADER = CUES["header"] | CUES["header_word"]
@@ -197,6 +197,6 @@ def fit_extractor(
     if labelled_pages is not None:
         pages = pages.union(labelled_pages.select(whole_text("html")))
     nodes = pages.mapInArrow(_labelled_nodes, "features array<float>, main boolean")
-    sample = hash_sample(nodes, settings.sample_nodes, settings.seed).toArrow()
+    sample = hash_sample(materialize(nodes), settings.sample_nodes, settings.seed).toArrow()
     columns = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1).T
     return Extractor(fit_boosted_trees(columns, sample["main"].to_numpy(), settings.trees))
