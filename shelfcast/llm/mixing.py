@@ -15,15 +15,19 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.combine import constant
 from shelfcast.llm.corpus import count_at_most, one_row_per_key, quotient, row_key
 from shelfcast.operators.ordering import running_totals
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import small_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
 SHUFFLE_ROUNDS = 48
 SLOTS_PER_TASK = 10_000_000
+_SOURCE_PLAN = (
+    "array<struct<source_no: int, source: string, source_size: bigint, target: double, "
+    "words: bigint, blocks: bigint, quota: bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -240,12 +244,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
     sized = materialize(docs.select(_document_key().alias("key"), "source", size.alias("size")))
     plan = _plan_sources(sized, settings)
-    sources = small_table(
-        spark,
-        plan,
-        "source_no int, source string, source_size bigint, target double, words bigint, "
-        "blocks bigint, quota bigint",
-    )
+    sources = spark.range(0, 1, 1, 1).select(F.inline(constant(plan, _SOURCE_PLAN)))
     named = F.broadcast(sources.select("source_no", F.col("source").alias("name")))
     numbered = sized.join(named, F.col("source").eqNullSafe(F.col("name")))
     laid_out = (
