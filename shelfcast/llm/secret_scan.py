@@ -10,6 +10,7 @@ import math
 import random
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -55,7 +56,11 @@ PUBLISHED_LAYOUTS = (
     ("ASIA", string.ascii_uppercase + string.digits, 16),
     ("AIza", _BASE62 + "_-", 35),
     ("ghp_", _BASE62, 36),
+    ("glpat-", _BASE62 + "_-", 20),
+    ("hf_", string.ascii_letters, 34),
+    ("sk-", _BASE62, 48),
     ("sk_live_", _BASE62, 24),
+    ("xoxb-", _BASE62 + "-", 50),
 )
 EXAMPLES_PER_LAYOUT = 300
 
@@ -118,18 +123,24 @@ class SecretScanner:
         codes = _CODES[np.frombuffer(f" {token} ".encode(), np.uint8)]
         return best - spelling - self.ordinary[codes[:-1], codes[1:]].sum()
 
+    def _format_spans(self, text: str) -> Iterator[Span]:
+        """The tokens that have a credential's format, as a whole or as the value in name=value."""
+        for match in self._candidate.finditer(text):
+            for start in dict.fromkeys((match[0].rstrip("=").rfind("=") + 1, 0)):
+                token = match[0][start:]
+                is_long = len(token) >= self.settings.min_length
+                if is_long and self.log_odds(token) >= self.settings.min_log_odds:
+                    yield INFERRED, match.start() + start, match.end()
+                    break
+
     def _scan(self, texts: pa.Array) -> list[list[Span]]:
         found = _rule_spans(texts)
         for text, spans in zip(texts.to_pylist(), found):
             ruled = np.zeros(len(text), bool)
             for _, start, end in spans:
                 ruled[start:end] = True
-            spans += [
-                (INFERRED, *match.span())
-                for match in self._candidate.finditer(text)
-                if self.log_odds(match[0]) >= self.settings.min_log_odds
-                and not ruled[match.start() : match.end()].all()
-            ]
+            inferred = self._format_spans(text)
+            spans += [(kind, at, end) for kind, at, end in inferred if not ruled[at:end].all()]
             spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
         return found
 

@@ -55,13 +55,14 @@ def test_merging_recovers_the_automaton_that_wrote_the_examples():
     assert automaton.log_likelihood("kaab") == automaton.log_likelihood("ka") == -math.inf
 
 
-def test_formats_find_credentials_that_no_rule_sees(spark, scanner):
+@pytest.mark.parametrize("lead", ["🍞 use ", "🍞 KEY="])
+def test_formats_find_credentials_that_no_rule_sees(spark, scanner, lead):
     secrets = [
         shop_key(1000),
         made_up(1000, "TILL/", string.ascii_letters, 22),
         made_up(1000, "ghp_", string.ascii_letters + string.digits, 36),
     ]
-    docs = documents(spark, enumerate(f"🍞 use {secret}." for secret in secrets))
+    docs = documents(spark, enumerate(f"{lead}{secret}." for secret in secrets))
     found = sorted(docs.select("doc_id", scanner.spans("text")).collect())
     assert found == [(no, [("format", 6, 6 + len(secret))]) for no, secret in enumerate(secrets)]
 
