@@ -13,6 +13,7 @@ from shelfcast.llm.quality import QualityModel, fit_quality_model
 from shelfcast.llm.secret_scan import INFERRED, RULES, fit_secret_scanner
 from shelfcast.llm.sharding import ShardTree, assign_slots
 from shelfcast.llm.simhash import simhash_groups
+from shelfcast.llm.winnowing import fingerprint_index
 
 QUALITY_CUTOFF = 0.3
 
@@ -122,3 +123,8 @@ def packing_manifest(docs: DataFrame, settings: PackSettings = PackSettings()) -
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as the search finds."""
     return packing_manifest(_documents(spark, data_dir))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the winnowed hashes of every document, with their positions."""
+    return fingerprint_index(_documents(spark, data_dir))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shelfcast.llm import winnowing
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.winnowing import WinnowSettings, likeness, winnow
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -59,3 +60,9 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_no_documents_give_no_marks(spark):
     assert rows_of(winnowing.fingerprint_index(documents(spark, []))) == []
+
+
+def test_the_command_line_writes_an_index_without_gaps(spark, tables, tmp_path):
+    main(["document_fingerprints", tables, f"{tmp_path}/index"])
+    index = spark.read.parquet(f"{tmp_path}/index").toPandas().sort_values("position")
+    assert index.groupby("doc_id").position.diff().max() == WinnowSettings().window
