@@ -11,6 +11,7 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_texts
 from shelfcast.llm.corpus import hash_sample
+from shelfcast.sources.scratch import materialize
 
 # Kinds of bytes whose shares of a text are features.
 BYTE_KINDS = (
@@ -40,6 +42,9 @@ FEATURES = len(BYTE_KINDS) + WORD_FEATURES
 SHORT_WORD_BYTES = 3
 PRIOR_CONFIDENCE = 0.9
 
+# From margins to the mean loss of calling the rows bad, and its slope in each margin.
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -48,13 +53,13 @@ class QualitySettings:
     Attributes:
         sample_rows: The most trusted texts, and the most unlabelled ones, that it is fitted on.
         prior: The share of good texts among the unlabelled ones. It is estimated if left out.
-        ridge: The weight of the penalty on squared coefficients.
+        ridge: The penalty on squared coefficients, against the loss summed over trusted texts.
     """
 
     sample_rows: int = 20_000
     prior: float | None = None
-    ridge: float = 1e-3
-    steps: int = 400
+    ridge: float = 1.0
+    steps: int = 300
     learning_rate: float = 0.05
     seed: int = 0
 
@@ -92,6 +97,15 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def _logistic_loss(margin: np.ndarray) -> tuple[float, np.ndarray]:
+    return np.logaddexp(0, margin).mean(), _sigmoid(margin) / len(margin)
+
+
+def _sigmoid_loss(margin: np.ndarray) -> tuple[float, np.ndarray]:
+    scores = _sigmoid(margin)
+    return scores.mean(), scores * (1 - scores) / len(margin)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model over `text_features`, and the class prior that it was fitted with."""
@@ -110,12 +124,15 @@ class QualityModel:
 
 
 def _descend(
-    gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, settings: QualitySettings
+    gradient: Callable[[np.ndarray], np.ndarray],
+    weights: np.ndarray,
+    trusted_rows: int,
+    settings: QualitySettings,
 ) -> np.ndarray:
     """Adam with a falling step size. The last weight is the bias, which is not penalised."""
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
-        slope = gradient(weights) + settings.ridge * np.append(weights[:-1], 0)
+        slope = gradient(weights) + settings.ridge / trusted_rows * np.append(weights[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights = weights - settings.learning_rate * (1 - step / settings.steps) * direction
@@ -126,10 +143,10 @@ def _separate(trusted: np.ndarray, unlabelled: np.ndarray, settings: QualitySett
     """Logistic regression of trusted against unlabelled rows. It ranks good above bad."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        push_up = _sigmoid(-trusted @ weights) @ trusted / len(trusted)
+        push_up = _sigmoid(-(trusted @ weights)) @ trusted / len(trusted)
         return _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - push_up
 
-    return _descend(gradient, np.zeros(trusted.shape[1]), settings)
+    return _descend(gradient, np.zeros(trusted.shape[1]), len(trusted), settings)
 
 
 def estimate_prior(trusted_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
@@ -150,7 +167,9 @@ def fit_positive_unlabelled(
 ) -> QualityModel:
     """Minimise ``prior * R+(trusted) + max(0, R-(unlabelled) - prior * R-(trusted))``.
 
-    R+ and R- are the mean sigmoid losses of calling the rows good and bad.
+    R+ and R- are the mean losses of calling the rows good and bad. The logistic loss goes first,
+    since it never gives up on an unusual kind of trusted text. The sigmoid loss, which is closer
+    to counting errors, then settles the boundary.
     """
     centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.01)
     trusted, unlabelled = (
@@ -160,20 +179,18 @@ def fit_positive_unlabelled(
     ranking = _separate(trusted, unlabelled, settings)
     prior = settings.prior or estimate_prior(trusted @ ranking, unlabelled @ ranking)
 
-    def risk_as_bad(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(rows @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted_risk, trusted_slope = risk_as_bad(trusted, weights)
-        mixed_risk, mixed_slope = risk_as_bad(unlabelled, weights)
-        negative_slope = mixed_slope - prior * trusted_slope
-        # A negative estimate of a risk can only be overfitting, so the step then undoes it.
+    def gradient(loss: Loss, weights: np.ndarray) -> np.ndarray:
+        _, as_good = loss(-(trusted @ weights))
+        trusted_risk, as_bad = loss(trusted @ weights)
+        mixed_risk, mixed = loss(unlabelled @ weights)
         if mixed_risk < prior * trusted_risk:
-            return -negative_slope
-        return negative_slope - prior * trusted_slope
+            return -prior * as_good @ trusted
+        return mixed @ unlabelled - prior * (as_good + as_bad) @ trusted
 
-    *weights, bias = _descend(gradient, ranking, settings)
+    fitted = ranking
+    for loss in (_logistic_loss, _sigmoid_loss):
+        fitted = _descend(partial(gradient, loss), fitted, len(trusted), settings)
+    *weights, bias = fitted
     return QualityModel(weights / spread, float(bias - (weights / spread) @ centre), prior)
 
 
@@ -188,15 +205,14 @@ def fit_quality_model(
     """
 
     def sample_ids(rows: DataFrame, is_trusted: bool) -> DataFrame:
-        ids = rows.select("doc_id").dropna().distinct()
-        sample = hash_sample(ids, settings.sample_rows, settings.seed)
+        sample = hash_sample(rows.select("doc_id").dropna(), settings.sample_rows, settings.seed)
         return sample.withColumn("trusted", F.lit(is_trusted))
 
     def features(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
     present = trusted_ids.select("doc_id").join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = sample_ids(present, True).union(sample_ids(docs, False))
+    chosen = sample_ids(materialize(present), True).union(sample_ids(docs, False))
     described = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -207,6 +223,6 @@ def fit_quality_model(
     sample = described.toArrow().sort_by("doc_id")
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, FEATURES)
     is_trusted = sample["trusted"].to_numpy()
-    if not is_trusted.any():
+    if is_trusted.all() or not is_trusted.any():
         return QualityModel(np.zeros(FEATURES), 0.0, 0.5)
     return fit_positive_unlabelled(rows[is_trusted], rows[~is_trusted], settings)

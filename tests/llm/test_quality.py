@@ -27,6 +27,17 @@ def test_the_prior_and_the_boundary_are_found_without_negative_labels(prior):
     assert np.mean((mixed @ model.weights + model.bias > 0) == good) > 0.96
 
 
+def test_an_unusual_group_of_trusted_rows_is_not_given_up():
+    draw = np.random.default_rng(0)
+
+    def rows(usual, unusual, bad):
+        centres = np.repeat([[0, 0], [9, 3], [6, 0]], [usual, unusual, bad], axis=0)
+        return centres + draw.normal(scale=0.2, size=centres.shape)
+
+    model = fit_positive_unlabelled(rows(1950, 50, 0), rows(3900, 100, 800), QualitySettings())
+    assert (rows(20, 20, 20) @ model.weights + model.bias > 0).tolist() == [1] * 40 + [0] * 20
+
+
 def test_unseen_texts_are_told_apart_whatever_the_layout_and_the_odd_rows(spark):
     rows = [(no, text_of(no)) for no in range(300)] + list(enumerate(ODD_TEXTS, start=300))
     docs = documents(spark, [*rows, rows[4], (None, text_of(0))])
