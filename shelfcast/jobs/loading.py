@@ -8,7 +8,7 @@ from shelfcast.functions.combine import evaluated_once
 from shelfcast.functions.dates import parse_dayfirst, parse_dayfirst_date
 from shelfcast.functions.numbers import without_nan
 from shelfcast.operators import cohort
-from shelfcast.operators.ordering import number_rows
+from shelfcast.operators.ordering import number_by_value
 from shelfcast.sources.csv_exports import bad_lines, good_records, parse_lines
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import MOVEMENT, TABLE_COLUMNS, source_columns
@@ -45,7 +45,7 @@ def export_in_date_order(movement: DataFrame, path: str, index_path: str) -> Dat
     """Write the dated sales unchanged, numbered in date order, and return an index by date."""
     sale_date = evaluated_once(parse_dayfirst_date(F.col("sold_at")))
     dated = movement.withColumn("sale_date", sale_date).dropna(subset=[ITEM, "sale_date"])
-    written = snapshot(number_rows(dated, ["sale_date"], "position"), path)
+    written = snapshot(number_by_value(dated, "sale_date", "position"), path)
     index = written.groupBy("sale_date").agg(
         F.count("*").alias("row_count"),
         F.min("position").alias("first_position"),

@@ -6,6 +6,7 @@ through each range on its own, and add what the ranges before it hold.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,3 +71,23 @@ def running_totals(
     }
     joined = join_lookup(ranged, carried, [*keys, "_range"], "_length")
     return joined.withColumns(running).drop("_range", "_length")
+
+
+def number_by_value(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """`number_rows` by a column with few distinct values, none null, without storing the rows.
+
+    Each value's rows are hashed into lots. Counting the lots tells where each of them starts.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = rows.withColumn("_lot", F.pmod(F.xxhash64(*rows.columns), F.lit(isqrt(4 * tasks))))
+    sizes = lots.groupBy(F.lit(0).alias("all"), F.struct(column, "_lot").alias("lot")).count()
+    before = F.col("running_count") - F.col("count")
+    starts = running_totals(materialize(sizes), ["all"], "lot", ["count"]).select(
+        "lot.*",
+        F.col("count").alias("_size"),
+        before.alias("_before"),
+        (before / F.col("total_count") * tasks).cast("int").alias("_range"),
+    )
+    ranged = join_lookup(lots, starts, [column, "_lot"], "_size").repartitionById(tasks, "_range")
+    in_lot = F.row_number().over(Window.partitionBy("_range", "_before").orderBy(column))
+    return ranged.select(*rows.columns, (F.col("_before") + in_lot).alias(name))

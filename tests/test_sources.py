@@ -205,6 +205,7 @@ def test_small_merges_leave_a_large_base_alone_and_their_folders_expire(
     some = table.read(only=frame(spark, "key int", [(5000,)]))
     assert rows_of(some) == rows_of(stored.where("key = 5000"))
     assert sum(base["folder"] in file for file in some.inputFiles()) == 1 < base["buckets"]
+    assert rows_of(table.read(only=stored.limit(0))) == []
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
