@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Cues that an element gives by its tag.
 TAG_CUES = {
@@ -32,7 +33,14 @@ WORD_CUES = {
     "sponsor sponsored",
     "comment_word": "comment comments reply replies respond responses discussion disqus",
 }
-CUES = {name: 1 << bit for bit, name in enumerate([*TAG_CUES, *WORD_CUES, "hidden", "text"])}
+# Stock phrases of notices, footers, adverts and comment threads. In a short run they are a cue.
+STOCK_PHRASES = (
+    "©|rights reserved|privacy|cookie|subscribe|newsletter|advertisement|sponsored|anzeige|"
+    "publicidad|publicité|comments|comentarios|commentaires|kommentare|reply|replies"
+)
+SHORT_RUN_CHARS = 300
+_CUE_NAMES = (*TAG_CUES, *WORD_CUES, "hidden", "text", "stock_phrase")
+CUES = {name: 1 << bit for bit, name in enumerate(_CUE_NAMES)}
 # The attribute by which a labelled page says whether an element is main text: "1" or "0".
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -60,6 +68,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_STOCK_PHRASE = re.compile(STOCK_PHRASES)
 _TELLING = re.compile(f"class|id|role|style|hidden|{LABEL_ATTRIBUTE}", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -80,15 +89,15 @@ class Nodes:
     labelled_main: list[bool] = field(default_factory=list)
 
     def add(
-        self, parent: int, cues: int, label: bool | None, text: str = "", link_chars: int = 0
+        self, parent: int, cues: int, text: str = "", link_chars: int = 0, main: bool = False
     ) -> int:
-        """Append a node, which has its parent's label unless it brings one. Returns its number."""
+        """Append a node, and return its number."""
         self.parent.append(parent)
         self.end.append(len(self.parent))
         self.cues.append(cues)
         self.text.append(text)
         self.link_chars.append(link_chars)
-        self.labelled_main.append(self.labelled_main[parent] if label is None else label)
+        self.labelled_main.append(main)
         return len(self.parent) - 1
 
 
@@ -109,13 +118,21 @@ def _read_attributes(attributes: str) -> tuple[int, bool | None]:
     return cues, label
 
 
+class _Open(NamedTuple):
+    """An open element, the node that its text goes to, and whether that is labelled as main."""
+
+    tag: str
+    node: int
+    main: bool
+
+
 class _PageReader:
     """Adds one page to the nodes. Inline elements vanish, unless they are hidden or set apart."""
 
     def __init__(self, nodes: Nodes):
         self.nodes = nodes
-        # Each open element's tag and the node that its text goes to.
-        self.stack = [("", nodes.add(-1, 0, False))]
+        self.stack = [_Open("", nodes.add(-1, 0), False)]
+        # The levels of the stack at which the elements that are nodes stand.
         self.blocks = [0]
         self.open = Counter()
         self.run: list[str] = []
@@ -142,8 +159,10 @@ class _PageReader:
 
     def _end_run(self) -> None:
         if self.run and (text := " ".join("".join(self.run).split())):
-            link_chars = min(self.link_chars, len(text))
-            self.nodes.add(self.stack[-1][1], CUES["text"], None, text, link_chars)
+            cues, (_, node, main) = CUES["text"], self.stack[-1]
+            if len(text) <= SHORT_RUN_CHARS and _STOCK_PHRASE.search(text.lower()):
+                cues |= CUES["stock_phrase"]
+            self.nodes.add(node, cues, text, min(self.link_chars, len(text)), main)
         self.run, self.link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -153,23 +172,23 @@ class _PageReader:
             return
         is_block = tag in _BLOCKS
         if is_block:
-            while self.stack[self.blocks[-1]][0] in _ENDS.get(tag, ("p",)):
+            while self.stack[self.blocks[-1]].tag in _ENDS.get(tag, ("p",)):
                 self._pop_to(self.blocks[-1])
         elif tag == "a":
             self._close(tag)
         cues, label = _read_attributes(attributes)
-        node = self.stack[-1][1]
+        _, node, main = self.stack[-1]
         if is_block or cues & CUES["hidden"] or (cues & _SETS_APART and not self.run):
             self._end_run()
-            node = self.nodes.add(node, cues | _TAG_CUE.get(tag, 0), label)
+            node = self.nodes.add(node, cues | _TAG_CUE.get(tag, 0))
             self.blocks.append(len(self.stack))
-        self.stack.append((tag, node))
+        self.stack.append(_Open(tag, node, main if label is None else label))
         self.open[tag] += 1
 
     def _close(self, tag: str) -> None:
         if self.open[tag]:
             level = len(self.stack) - 1
-            while self.stack[level][0] != tag:
+            while self.stack[level].tag != tag:
                 level -= 1
             self._pop_to(level)
         elif tag in _BLOCKS:
@@ -179,7 +198,7 @@ class _PageReader:
         """End the element at this level of the stack, and all that are open inside it."""
         while self.blocks and self.blocks[-1] >= level:
             self._end_run()
-            self.nodes.end[self.stack[self.blocks.pop()][1]] = len(self.nodes.end)
+            self.nodes.end[self.stack[self.blocks.pop()].node] = len(self.nodes.end)
         while len(self.stack) > level:
             self.open[self.stack.pop()[0]] -= 1
 

@@ -93,6 +93,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
     runs, titles = tree.below(tree.has(CUES["text"])), tree.below(tree.has(CUES["title"]))
     depth, children = tree.above(tree.is_child), tree.children(chars > 0)
     contents = tree.below(tree.has(CONTENT) & ~tree.has(CLUTTER | HEADER))
+    phrases = tree.below(tree.has(CUES["stock_phrase"]))
+    own_titles = tree.children(tree.has(CUES["title"]))
     start = offsets_of(own_chars)[:-1]
     subtree = [
         size,
@@ -102,6 +104,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         np.log1p(chars / np.maximum(runs, 1)),
         tree.below(tree.has(CUES["paragraph"])) / np.maximum(runs, 1),
         tree.below(tree.has(CLUTTER)),
+        phrases,
         titles,
         contents,
         children,
@@ -116,7 +119,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
     # What surrounds a node: its parent and grandparent, and the regions that it lies in.
     content, clutter = tree.nearest(CONTENT), tree.nearest(CLUTTER)
     around = [depth[content] - depth[clutter]]
-    for values in (link_share, prose_share, titles, contents, children):
+    for values in (link_share, prose_share, titles, own_titles, contents, children, phrases):
         around += [values[at] for at in (tree.parent, tree.parent[tree.parent], content, clutter)]
     own_cues = [tree.has(cues) for cues in (CONTENT, CLUTTER, CUES["paragraph"])]
     inherited = [tree.above(tree.has(cues)) for cues in (*CUES.values(), CONTENT, HEADER, CLUTTER)]
@@ -178,8 +181,7 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             columns = node_features(nodes)
             has_text = columns[0] > 0
             features = pa.array(list(columns.T[has_text]), pa.list_(pa.float32()))
-            tree = _Shape(nodes)
-            holds_main = tree.below(tree.has(CUES["text"]) & nodes.labelled_main) > 0
+            holds_main = _Shape(nodes).below(nodes.labelled_main) > 0
             yield pa.record_batch({"features": features, "main": holds_main[has_text]})
 
 
@@ -190,8 +192,8 @@ def fit_extractor(
 ) -> Extractor:
     """Fit on a bounded sample of the nodes of composed pages, and of any ``labelled_pages``.
 
-    Those have their markup in ``html``. ``data-main-text="1"`` marks a block element as main text
-    and ``"0"`` as not; elements without the attribute are what their parent is.
+    Those have their markup in ``html``. ``data-main-text="1"`` marks an element as main text and
+    ``"0"`` as not; elements without the attribute are what their parent is.
     """
     pages = composed_pages(spark, settings.composed_pages, settings.seed)
     if labelled_pages is not None:

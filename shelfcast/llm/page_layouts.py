@@ -1,7 +1,7 @@
 """Labelled pages to train the extractor on, composed at random from the web's usual layouts.
 
-A crawl comes without labels, but a page that is put together has them by construction. The model
-never sees wording, only structure and amounts of text, so the words are filler.
+A crawl comes without labels, but a page that is put together has them by construction. Of
+wording the model sees only a few stock phrases, so the words are filler.
 """
 
 import random
@@ -27,7 +27,8 @@ class _Composer(random.Random):
         self.named = self.choice([0, 0.7, 1, 1])
         # Without any markup to go by, only a substantial article can be told from its surroundings.
         self.marked_up = bool(self.semantic or self.named)
-        self.paragraph_words = self.choice([3, 12, 40, 40, 90] if self.marked_up else [40, 90])
+        self.naming = max(0.95 * self.named, 0.5 * self.semantic)
+        self.paragraph_words = self.choice([3, 12, 40, 40, 90] if self.marked_up else [25, 70])
 
     def maybe(self, chance: float) -> bool:
         return self.random() < chance
@@ -39,7 +40,10 @@ class _Composer(random.Random):
         return "".join(part() for part in self.sample(parts, len(parts)) if self.maybe(chance))
 
     def words(self, mean: float) -> str:
-        return "x" * (2 + int(6 * self.gammavariate(1.5, mean / 1.5)))
+        return "x" * (2 + int(6 * self.gammavariate(1.2, mean / 1.2))) + self.stock_phrase(0.04)
+
+    def stock_phrase(self, chance: float) -> str:
+        return "©" * self.maybe(chance)
 
     def link(self, mean: float = 1.5) -> str:
         return f'<a href="/">{self.words(mean)}</a> '
@@ -49,9 +53,9 @@ class _Composer(random.Random):
             return self.some(partial(self.link, mean), 2, 7)
         return f"<ul>{self.some(lambda: f'<li>{self.link(mean)}</li>', 2, 6)}</ul>"
 
-    def line(self, mean: float, tags: str = "p p div span") -> str:
-        tag = self.choice(tags.split())
-        return f"<{tag}>{self.words(mean)} {self.link() * self.maybe(0.15)}</{tag}>"
+    def line(self, mean: float, tags: str = "p p div span", stock: float = 0) -> str:
+        tag, text = self.choice(tags.split()), self.words(mean) + self.stock_phrase(stock)
+        return f"<{tag}>{text} {self.link() * self.maybe(0.15)}</{tag}>"
 
     def lines(self, mean: float, most: int, tags: str = "p p div span") -> str:
         return self.some(partial(self.line, mean, tags), 1, most)
@@ -65,8 +69,8 @@ class _Composer(random.Random):
     def region(self, tag: str, cue: str, inside: str, main: bool = False) -> str:
         """An element for one part of the page, marked up as far as this site does that."""
         tag = tag if self.maybe(self.semantic) else "div"
-        needs_name = tag in ("div", "section") and self.maybe(0.9 * self.semantic)
-        name = self.choice(WORD_CUES[cue].split()) * (needs_name or self.maybe(self.named))
+        chance = self.naming if tag in ("div", "section") else self.named
+        name = self.choice(WORD_CUES[cue].split()) * self.maybe(chance)
         if name and self.maybe(0.15):
             name = f"{self.choice(WORD_CUES['content_word'].split())}-{name}"
         return self.labelled(tag, inside, main, f'class="{name}"')
@@ -85,12 +89,12 @@ class _Composer(random.Random):
         return self.region("header", "header_word", name + self.any_of(0.4, self.menu, self.form))
 
     def advert(self) -> str:
-        inside = self.choice([self.words(12), self.line(25), self.link(6)])
+        inside = self.choice([self.line(12, "span", 0.5), self.line(25, stock=0.5), self.link(6)])
         return self.region(self.choice(["div", "div", "aside"]), "advert_word", inside)
 
     def notice(self) -> str:
         button = self.line(1, "button") * self.maybe(0.6)
-        return self.region("div", "notice_word", self.line(25) + button)
+        return self.region("div", "notice_word", self.line(20, stock=0.8) + button)
 
     def hidden(self) -> str:
         return self.labelled(self.choice(["div", "p"]), self.line(25, "span"), attributes="hidden")
@@ -104,17 +108,19 @@ class _Composer(random.Random):
         return self.region("aside", "margin_word", boxes)
 
     def footer(self) -> str:
-        return self.region("footer", "margin_word", self.line(12) + self.any_of(0.4, self.links))
+        small_print = self.line(12, stock=0.8) + self.any_of(0.4, self.links)
+        return self.region("footer", "margin_word", small_print)
 
     def comments(self) -> str:
         tag = self.choice(["div", "div", "li", "article", "span"])
         name = self.choice(["comment", "comment-body", "text", ""]) * self.marked_up
         author = self.choice(["", self.line(1), self.link()])
+        reply = f'<a href="/">{self.stock_phrase(0.4)}</a>'
 
         def comment() -> str:
-            return f'<{tag} class="{name}">{author}{self.lines(35, 2)}</{tag}>'
+            return f'<{tag} class="{name}">{author}{self.lines(35, 2)}{reply}</{tag}>'
 
-        thread = self.any_of(0.7, self.heading) + self.some(comment, 1, 6)
+        thread = self.line(2, "h3", 0.9) * self.maybe(0.8) + self.some(comment, 1, 6)
         return self.region("section", "comment_word", thread + self.any_of(0.3, self.form))
 
     def passage(self, tags: str) -> str:
@@ -131,7 +137,13 @@ class _Composer(random.Random):
         ]
         breaks = [self.form, self.hidden, self.menu]
         breaks += [self.advert, self.advert, self.sidebar, self.notice] * self.marked_up
-        return self.choice(content) if self.maybe(0.65) else self.choice(breaks)()
+        return self.choice(content) if self.maybe(0.65) else self.set_apart(self.choice(breaks))
+
+    def set_apart(self, part: Callable[[], str]) -> str:
+        """Clutter inside an article, which any site that marks things up gives a name."""
+        usual, self.naming = self.naming, self.marked_up
+        html, self.naming = part(), usual
+        return html
 
     def article(self) -> str:
         passage = partial(self.passage, self.choice(["p", "p", "p", "p", "div", "span"]))
@@ -141,9 +153,12 @@ class _Composer(random.Random):
             body += self.some(lambda: f"<section>{self.some(passage, 1, 4)}</section>", 1, 3)
         if self.maybe(0.3):
             body = self.region("div", "content_word", body, main=True)
-        body += self.any_of(0.12, self.footer, self.sidebar, self.comments, self.menu)
+        endings = [self.footer, self.sidebar, self.comments] * self.marked_up
+        body += self.set_apart(partial(self.any_of, 0.12, self.menu, *endings))
         title = self.labelled(self.choice(["h1"] * 5 + ["h2"]), self.words(7), main=True)
         tag = self.choice(["article", "article", "main"])
+        if self.maybe(0.12):
+            return self.labelled("span", title + body, main=True) + "<br>"
         if self.maybe(0.1):
             return title + self.region(tag, "content_word", body, main=True)
         if self.maybe(0.2):
