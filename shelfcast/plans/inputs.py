@@ -47,7 +47,9 @@ def split_history(spark: SparkSession, data_dir: str, split: SplitSettings) -> D
     return stratified_split(history(spark, data_dir), LAUNCH_ID, split)
 
 
-def feature_table(spark: SparkSession, data_dir: str, features_csv: str | None) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: str, features_csv: str | None, multi_line: bool = False
+) -> DataFrame:
     """A feature table in CSV, the form in which the feature job hands it over.
 
     Without a path, the launch history is exported in that form first.
@@ -55,7 +57,7 @@ def feature_table(spark: SparkSession, data_dir: str, features_csv: str | None)
     if features_csv is None:
         features_csv = f"{output_folder(spark)}/features"
         write_feature_csv(history(spark, data_dir), features_csv)
-    return read_feature_csv(spark, features_csv)
+    return read_feature_csv(spark, features_csv, multi_line)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

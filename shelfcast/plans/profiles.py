@@ -13,10 +13,10 @@ from shelfcast.sources.scratch import output_folder
 
 
 def profile_features(
-    spark: SparkSession, data_dir: str, *, features_csv: str | None = None
+    spark: SparkSession, data_dir: str, *, features_csv: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Summarise every numeric column of a feature table in CSV, by default the launch history."""
-    return profiling.profile(inputs.feature_table(spark, data_dir, features_csv))
+    return profiling.profile(inputs.feature_table(spark, data_dir, features_csv, multi_line))
 
 
 def derive_range_contract(
@@ -24,6 +24,7 @@ def derive_range_contract(
     data_dir: str,
     *,
     features_csv: str | None = None,
+    multi_line: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish each feature's observed range as a JSON range contract that scoring can load.
@@ -33,7 +34,7 @@ def derive_range_contract(
     """
     path = f"{output_folder(spark, output_dir)}/{CONTRACT_FILE}"
     if features_csv:
-        features = read_feature_csv(spark, features_csv)
+        features = read_feature_csv(spark, features_csv, multi_line)
     else:
         features = inputs.history(spark, data_dir)
     write_contract(spark, profiling.observed_ranges(features), path)

@@ -32,9 +32,14 @@ _TRIAL_SCHEMA = (
 )
 
 
-def _write_split(features: DataFrame, key: str, split: SplitSettings, folder: str) -> DataFrame:
+def _write_split(
+    features: DataFrame, key: str | None, split: SplitSettings, folder: str, label: str = LABEL
+) -> DataFrame:
     sides = f"{folder}/train", f"{folder}/test"
-    training.split_feature_table(features, key, split, *sides)
+    if key:
+        training.split_feature_table(features, key, split, *sides)
+    else:
+        training.split_keyless_table(features, label, split, *sides)
     return training.read_split(features.sparkSession, *sides)
 
 
@@ -60,16 +65,18 @@ def split_train_test(
     data_dir: str,
     *,
     features_csv: str | None = None,
+    multi_line: bool = False,
     split: SplitSettings = SplitSettings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Split a feature table into train and test CSV tables of exact size, keeping label shares."""
-    features = inputs.feature_table(spark, data_dir, features_csv)
-    key = LAUNCH_ID if LAUNCH_ID in features.columns else ITEM
-    if key not in features.columns:
-        raise ValueError(f"{features_csv} has no key column; use split_keyless_feature_file")
+    """Split a feature table into train and test CSV tables of exact size, keeping label shares.
+
+    Returns each row's key, label and side or, if the table has no key, the whole row and its side.
+    """
+    features = inputs.feature_table(spark, data_dir, features_csv, multi_line)
+    key = next((name for name in (LAUNCH_ID, ITEM) if name in features.columns), None)
     written = _write_split(features, key, split, output_folder(spark, output_dir))
-    return written.select(key, LABEL, "split")
+    return written.select(key, LABEL, "split") if key else written
 
 
 def split_keyless_feature_file(
@@ -87,10 +94,7 @@ def split_keyless_feature_file(
     The file is ``features_csv`` or, without it, ``features.csv`` in the data folder.
     """
     table = unescaped(read_csv_text(spark, features_csv or f"{data_dir}/features.csv", multi_line))
-    folder = output_folder(spark, output_dir)
-    sides = f"{folder}/train", f"{folder}/test"
-    training.split_keyless_table(table, label, split, *sides)
-    return training.read_split(spark, *sides)
+    return _write_split(table, None, split, output_folder(spark, output_dir), label)
 
 
 def stratified_folds(

@@ -17,6 +17,7 @@ from shelfcast.plans.profiles import derive_range_contract
 from shelfcast.plans.training import (
     run_all_stages,
     split_keyless_feature_file,
+    split_train_test,
     train_and_serve_own_model,
 )
 from shelfcast.settings import SearchSettings, SplitSettings
@@ -123,6 +124,8 @@ def test_a_keyless_file_is_split_alike_in_any_order_and_keeps_its_headers(spark,
     assert [row[:2] for row in rows] == sorted(table.itertuples(index=False))
     assert [sum(row[1:] == (label, "train") for row in rows) for label in (0, 1)] == [43, 5]
     assert split(table.iloc[::-1, ::-1]) == rows
+    renamed = split_train_test(spark, str(tmp_path), features_csv=f"{tmp_path}/features.csv")
+    assert rows_of(renamed.groupBy("split").count()) == [("test", 17), ("train", 48)]
     with pytest.raises(ValueError, match="lacks the label column"):
         split(table.drop(columns="SalesSuccess"))
     with pytest.raises(ValueError, match="label 1 has only one row"):
