@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.combine import constant
+from shelfcast.operators.sampling import hash_sample
 from shelfcast.session import task_count
 from shelfcast.sources.scratch import materialize
 
@@ -106,7 +107,7 @@ def nearest_rows(
         .where(F.col("_copy") <= count)
         .select(*carried, F.array(*columns).alias("_point"))
     )
-    drawn = points.orderBy(F.xxhash64(candidate_key)).limit(SAMPLE_ROWS).select("_point").toArrow()
+    drawn = hash_sample(points.select("_point"), SAMPLE_ROWS, seed=0).toArrow()
     sample = drawn["_point"].combine_chunks().flatten().to_numpy().reshape(-1, len(columns))
     per_cell = math.ceil(CELL_ROWS / 2 * len(sample) / max(points.count(), 1))
     cells = _Cells(sample, max(count, per_cell))
