@@ -56,16 +56,6 @@ def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
 
 
-def hash_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by hash, so alike under any partitioning.
-
-    The rows are counted first, so that only about twice that many are shuffled.
-    """
-    lot = F.xxhash64(F.lit(seed), *rows.columns)
-    lucky = rows.where(lot / 2.0**64 + 0.5 <= 2 * size / max(rows.count(), 1))
-    return lucky.distinct().orderBy(lot, *rows.columns).limit(size)
-
-
 def count_at_most(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending bounds are at most the value, by binary search."""
     table = constant(list(bounds), "array<bigint>")

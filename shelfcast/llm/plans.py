@@ -1,4 +1,8 @@
-"""Named jobs over a folder of corpus tables. Each applies one operator to a whole table."""
+"""Named jobs over a folder of corpus tables. Each applies one operator to a whole table.
+
+They read only the declared columns, any of which may be null. A repeated row gets its result
+again, and an empty table gives an empty result.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
