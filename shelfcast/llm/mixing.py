@@ -142,10 +142,13 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) ->
     """
     first = F.col("running_drawn") - F.col("drawn")
     last = F.least("running_drawn", "quota") - 1
+    # The counts are few but stand for many slots, so Spark must not merge their partitions.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = (
         running_totals(counts, ["source_no"], "shard", ["drawn"])
         .join(F.broadcast(sources), "source_no")
         .where(first <= last)
+        .repartition(tasks, "shard")
         .withColumn("draw", F.explode(F.sequence(first, last)))
     )
     seed = F.lit(settings.seed)
