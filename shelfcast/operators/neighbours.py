@@ -130,5 +130,6 @@ def nearest_rows(
         .repartition(task_count(queries.sparkSession), query_key)
         .withColumn("_cell", F.explode(cells.within(query, F.col("_radius"))))
     )
-    close = reach.join(placed, "_cell").where(distance <= F.col("_radius"))
+    # Spark cannot know how many cells a query reaches, and might broadcast them without the hint.
+    close = reach.hint("merge").join(placed, "_cell").where(distance <= F.col("_radius"))
     return nearest(close).select(query_key, "match_no", "distance", *carried)
