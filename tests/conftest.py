@@ -20,6 +20,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs gain more from quick compiling than from optimised code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }
