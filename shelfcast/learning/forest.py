@@ -38,6 +38,15 @@ class Leaf(NamedTuple):
 Tree = tuple[Leaf, ...]
 
 
+class _Node(NamedTuple):
+    """An input's place, a threshold and two next nodes. A leaf has a share and leads to itself."""
+
+    place: int
+    value: float | None
+    below: int
+    above: int
+
+
 def classify(score: Column) -> Column:
     """1 if a probability of success is above one half, else 0."""
     return (score > 0.5).cast("int")
@@ -90,7 +99,7 @@ class Forest:
         return f"if({quoted(self.inputs[input_no - 1])} > double('{threshold!r}'), {above}, {rest})"
 
     @cached_property
-    def _nodes(self) -> tuple[list[dict], int]:
+    def _nodes(self) -> tuple[list[_Node], int]:
         """The nodes of all trees, level by level from the roots, and the number of levels."""
         nodes, level, levels = [], list(self.trees), 0
         while level:
@@ -99,27 +108,27 @@ class Forest:
                 if leaves and leaves[0].conditions:
                     input_no, threshold, sides = _first_split(leaves)
                     child = next_start + len(next_level)
-                    nodes.append({"input": input_no - 1, "value": threshold, "child": child})
+                    nodes.append(_Node(input_no - 1, threshold, child, child + 1))
                     next_level += sides
                 else:
-                    nodes.append({"value": leaves[0].success_share if leaves else None})
+                    share = leaves[0].success_share if leaves else None
+                    nodes.append(_Node(0, share, len(nodes), len(nodes)))
             level, levels = next_level, levels + 1
         return nodes, levels
 
     def _walk(self) -> Column:
         """For each tree, the share of the leaf that a row reaches in the table of `_nodes`."""
         nodes, levels = self._nodes
-        table = constant(nodes, "array<struct<input: int, value: double, child: int>>")
+        types = ("array<int>", "array<double>", "array<int>", "array<int>")
+        place, value, below, above = map(constant, zip(*nodes), types)
         roots = F.sequence(F.lit(0), F.lit(len(self.trees) - 1))
         steps = F.array_repeat(F.lit(0), levels - 1)
 
-        def shares(values: Column) -> Column:
+        def shares(row: Column) -> Column:
             def step(at: Column, _: Column) -> Column:
-                node = table[at]
-                is_above = values[node["input"]] > node["value"]
-                return F.coalesce(node["child"] + is_above.cast("int"), at)
+                return F.when(row[place[at]] > value[at], above).otherwise(below)[at]
 
-            return F.transform(roots, lambda root: table[F.aggregate(steps, root, step)]["value"])
+            return F.transform(roots, lambda root: value[F.aggregate(steps, root, step)])
 
         # The outer array has the row's values gathered once, and not at every step.
         return F.transform(F.array(F.array(*map(quoted, self.inputs))), shares)[0]
