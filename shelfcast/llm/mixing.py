@@ -256,9 +256,11 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
         .join(F.broadcast(sources), "source_no")
     )
     counts = _shard_counts(spark, sources, [source["quota"] for source in plan], settings)
+    # Spark takes the slots to be as few as the counts, and would broadcast them without the hint.
+    slots = _fill_slots(counts, sources, settings).hint("merge")
     pieces = (
         _block_pieces(laid_out, settings.block_words)
-        .join(_fill_slots(counts, sources, settings), ["source_no", "block"])
+        .join(slots, ["source_no", "block"])
         .withColumn("length", F.least("end", "filled") - F.col("offset"))
         .where(F.col("length") > 0)
     )
