@@ -23,7 +23,7 @@ from shelfcast.settings import (
 )
 from shelfcast.sources.feature_csv import read_csv_text, unescaped
 from shelfcast.sources.schemas import ADJUSTMENTS, MOVEMENT
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import materialize, output_folder
 from shelfcast.sources.tables import small_table, snapshot, table_path
 
 _TRIAL_SCHEMA = (
@@ -75,7 +75,7 @@ def split_train_test(
     """
     features = inputs.feature_table(spark, data_dir, features_csv, multi_line)
     key = next((name for name in (LAUNCH_ID, ITEM) if name in features.columns), None)
-    written = _write_split(features, key, split, output_folder(spark, output_dir))
+    written = _write_split(materialize(features), key, split, output_folder(spark, output_dir))
     return written.select(key, LABEL, "split") if key else written
 
 
