@@ -4,11 +4,16 @@ Each pass sorts the vectors by a string of random-hyperplane bits, in which clos
 share a long prefix, and compares each with the next few. The verified pairs of all passes form
 the groups. A window cannot see all links of a group that is larger than itself, so links are
 then counted exactly inside each group.
+
+The passes move each vector as one byte per component, with a bound on the rounding error. Only
+where that bound leaves a link open are the full vectors compared, so no result depends on it.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import quotient
-from shelfcast.llm.groups import LINK_SCHEMA, label_groups, link_table, tiles
+from shelfcast.llm.groups import LINK_SCHEMA, label_groups, link_table, spanning_links, tiles
+from shelfcast.llm.vectors import decode_rows, distance_at, encode_rows, unit_rows
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import small_table
 
 KEY_BITS = 63
 ROWS_PER_PRODUCT = 128
+_SKETCH = "struct<keys: array<bigint>, code: binary, error: float>"
+# A node at its rank in a range, and the node that it is linked to, or null if its links are open.
+_FINDINGS = "range int, rank bigint, node bigint, linked bigint"
 
 
 @dataclass(frozen=True)
@@ -54,36 +63,99 @@ class ProjectionSettings:
         return 1 if meet == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-meet))
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as unit rows of doubles. Scaling first keeps the squares finite."""
-    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _sort_keys(vector: str, passes: int, seed: int) -> Column:
-    """One key per pass: the sides of `KEY_BITS` random hyperplanes that the vector lies on."""
+def _sketch(vector: str, passes: int, seed: int) -> Column:
+    """A `_SKETCH`. Each pass's key is the sides of `KEY_BITS` random hyperplanes it lies on."""
 
-    def keys(vectors: pa.Array) -> pa.Array:
+    def sketches(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
-        found = np.empty((len(vectors), passes), np.int64)
+        keys = np.empty((len(vectors), passes), np.int64)
+        codes, errors = np.empty(len(vectors), object), np.empty(len(vectors), np.float32)
         for length in np.unique(lengths):
-            rows = _unit_rows(vectors.filter(lengths == length))
+            chosen = lengths == length
+            rows = unit_rows(vectors.filter(chosen))
+            rounded, errors[chosen] = encode_rows(rows)
+            codes[chosen] = np.fromiter(map(bytes, rounded), object)
             for no in range(passes):
                 planes = np.random.default_rng([seed, no]).standard_normal((length, KEY_BITS))
-                found[lengths == length, no] = (rows @ planes > 0) @ (1 << np.arange(KEY_BITS))
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), passes).cast(pa.list_(pa.int64()))
+                keys[chosen, no] = (rows @ planes > 0) @ (1 << np.arange(KEY_BITS))
+        key_lists = pa.FixedSizeListArray.from_arrays(keys.ravel(), passes)
+        fields = [key_lists.cast(pa.list_(pa.int64())), pa.array(codes, pa.binary()), errors]
+        return pa.StructArray.from_arrays(fields, ["keys", "code", "error"])
 
-    return F.arrow_udf(keys, "array<bigint>")(vector)
+    return F.arrow_udf(sketches, _SKETCH)(vector)
 
 
-def _window_links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """Sort all passes in one go, and verify every window in blocks that overlap by a window."""
-    largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    keys = _sort_keys("vector", settings.passes(largest), settings.seed)
-    # Only keys are sorted. The vectors are joined to their places afterwards.
-    keyed = materialize(nodes.select("node", "scope", F.posexplode(keys).alias("pass", "key")))
-    places = number_rows(keyed, ["pass", "scope", "key", "node"], "place").select("node", "place")
+def _scope_runs(scopes: pa.Array) -> Iterator[slice]:
+    return starmap(slice, pairwise([0, *pc.run_end_encode(scopes).run_ends.to_pylist()]))
+
+
+def _close_pairs(rows: np.ndarray, least: float, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows, a window apart at most, that reach the least cosine, and their cosines."""
+    pairs, found = [], []
+    for start in range(0, len(rows), ROWS_PER_PRODUCT):
+        stop = start + ROWS_PER_PRODUCT
+        cosines = rows[start:stop] @ rows[start : stop + window].T
+        close = np.array(np.nonzero(cosines >= least))
+        close = close[:, (close[0] < close[1]) & (close[1] <= close[0] + window)]
+        pairs.append(start + close)
+        found.append(cosines[close[0], close[1]])
+    return np.hstack(pairs), np.concatenate(found)
+
+
+def _compare_codes(
+    rows: pa.RecordBatch, settings: ProjectionSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The links that hold whatever the rounding did, and the rows whose links it leaves open."""
+    errors, reach = rows["error"].to_numpy().astype(np.float64), distance_at(settings.threshold)
+    loosest = 1 - (reach + 2 * errors.max()) ** 2 / 2
+    pairs, cosines = _close_pairs(decode_rows(rows["code"]), loosest, settings.window)
+    excess, doubt = distance_at(cosines) - reach, errors[pairs].sum(axis=0)
+    links, possible = spanning_links(pairs[:, excess <= -doubt]), pairs[:, excess <= doubt]
+    roots = np.arange(len(rows))
+    roots[links[0]] = links[1]
+    return links, np.unique(possible[:, roots[possible[0]] != roots[possible[1]]])
+
+
+def _scan_range(
+    settings: ProjectionSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Slide the window over one sorted range of codes, a batch at a time, and yield `_FINDINGS`.
+
+    The rows at both ends stay open, since their windows reach into other ranges.
+    """
+
+    def left_open(rows: pa.RecordBatch) -> pa.RecordBatch:
+        no_link = pa.nulls(len(rows), pa.int64())
+        return rows.select(["range", "rank", "node"]).append_column("linked", no_link)
+
+    tail, seen = [], 0
+    for batch in batches:
+        batch = batch.append_column("rank", pa.array(np.arange(seen, seen + len(batch))))
+        yield left_open(batch[: max(settings.window - seen, 0)])
+        rows, seen = pa.concat_batches([*tail, batch]), seen + len(batch)
+        for run in _scope_runs(rows["scope"]):
+            scope = rows[run]
+            (left, right), doubtful = _compare_codes(scope, settings)
+            ends = scope.select(["range", "rank", "node"])
+            yield ends.take(left).append_column("linked", ends["node"].take(right))
+            yield left_open(ends.take(doubtful))
+        tail = [rows[-settings.window :]]
+    yield from map(left_open, tail)
+
+
+def _open_places(findings: DataFrame) -> DataFrame:
+    """Each open ``node`` and its ``place`` in the whole order. A range's last row is open."""
+    rows = findings.where(F.col("linked").isNull())
+    sizes = sorted(rows.groupBy("range").agg(F.max("rank") + 1).collect())
+    starts = accumulate((size for _, size in sizes), initial=0)
+    ranges = [{"range": no, "start": start} for (no, _), start in zip(sizes, starts)]
+    shifts = small_table(rows.sparkSession, ranges, "range int, start bigint")
+    place = F.col("start") + F.col("rank")
+    return rows.join(F.broadcast(shifts), "range").select("node", place.alias("place")).distinct()
+
+
+def _exact_links(places: DataFrame, nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Verify the windows of these places on full vectors, in blocks that overlap by a window."""
     ends = [quotient(F.col("place") + reach, settings.block_rows) for reach in (0, settings.window)]
     blocks = places.join(nodes, "node").select(
         F.explode(F.sequence(*ends)).alias("block"), "place", "node", "scope", "vector"
@@ -91,20 +163,31 @@ def _window_links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
 
     def verify(block: pa.Table) -> pa.Table:
         block, found = block.sort_by("place"), []
-        scope_ends = pc.run_end_encode(block["scope"].combine_chunks()).run_ends.to_pylist()
-        for first, last in pairwise([0, *scope_ends]):
-            scope = block[first:last]
-            ids, rows = scope["node"].to_numpy(), _unit_rows(scope["vector"])
-            for start in range(0, len(rows), ROWS_PER_PRODUCT):
-                stop = start + ROWS_PER_PRODUCT
-                cosines = rows[start:stop] @ rows[start : stop + settings.window].T
-                linked = np.tril(np.triu(cosines >= settings.threshold, 1), settings.window)
-                found.append(ids[start + np.array(np.nonzero(linked))])
+        for run in _scope_runs(block["scope"].combine_chunks()):
+            scope = block[run]
+            pairs, _ = _close_pairs(unit_rows(scope["vector"]), settings.threshold, settings.window)
+            first, second = scope["place"].to_numpy()[pairs]
+            found.append(scope["node"].to_numpy()[pairs[:, second - first <= settings.window]])
         return link_table(found)
 
     return blocks.groupBy("block").applyInArrow(verify, LINK_SCHEMA)
 
 
+def _window_links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Sort the codes of all passes in one shuffle, and fetch full vectors only for open rows."""
+    largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    sketch = _sketch("vector", settings.passes(largest), settings.seed)
+    sketched = nodes.select("node", "scope", sketch.alias("sketch"))
+    per_pass = F.posexplode("sketch.keys").alias("pass", "key")
+    entries = sketched.select(per_pass, "node", "sketch.error", "scope", "sketch.code")
+    order = ["pass", "scope", "key", "node"]
+    ranges = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    codes = ranges.select(F.spark_partition_id().alias("range"), "node", "scope", "error", "code")
+    findings = materialize(codes.mapInArrow(partial(_scan_range, settings), _FINDINGS))
+    settled = findings.where(F.col("linked").isNotNull()).select("node", "linked")
+    return settled.union(_exact_links(_open_places(findings), nodes, settings))
+
+
 def _count_links(members: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Count, per node, the rows of other nodes in its group that it links with.
 
@@ -117,7 +200,7 @@ def _count_links(members: DataFrame, settings: ProjectionSettings) -> DataFrame:
     on_diagonal = F.col("tile") == F.col("slice") * (slices + 1)
 
     def count(tile: pa.Table) -> pa.Table:
-        rows, copies = _unit_rows(tile["vector"]), tile["copies"].to_numpy()
+        rows, copies = unit_rows(tile["vector"]), tile["copies"].to_numpy()
         if tile["on_diagonal"][0].as_py():
             linked = np.triu(rows @ rows.T >= settings.threshold, 1)
             left = right = np.ones(len(rows), bool)

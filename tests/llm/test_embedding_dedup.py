@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import plans, plans_sql
 from shelfcast.llm.embedding_dedup import ProjectionSettings, embedding_groups
+from shelfcast.llm.vectors import decode_rows, encode_rows, unit_rows
+from shelfcast.session import private_session
 from tests.llm.support import CLASHING_NAMES, least_reachable
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -41,6 +43,31 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert rows_of(found) == sorted(zip(ids, linked.sum(axis=1) - 1, components))
 
 
+def test_a_code_lies_within_its_stated_error():
+    heavy_tailed = np.random.default_rng(2).standard_cauchy((500, 48))
+    rows = unit_rows(pa.array(heavy_tailed.tolist()))
+    codes, errors = encode_rows(rows)
+    moved = np.linalg.norm(rows - decode_rows(pa.array(map(bytes, codes))), axis=1)
+    assert (moved < errors.astype(np.float32)).all() and errors.max() < 0.03
+
+
+def test_pairs_too_close_to_call_from_codes_are_settled_across_ranges_and_batches(spark):
+    draw, rows, expected = np.random.default_rng(3), [], []
+    for no in range(0, 600, 2):
+        one, across = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
+        cosine = [0.98 - 1e-9, 0.98 + 1e-9, 0.999][no // 2 % 3]
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        rows += [(no, one.tolist(), 0), (no + 1, other.tolist(), 0)]
+        links = int(cosine > 0.98)
+        expected += [(no, links, no), (no + 1, links, no + 1 - links)]
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    table = frame(private_session(spark, options), SCHEMA, rows)
+    assert rows_of(embedding_groups(table, ProjectionSettings(window=10))) == expected
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(no, vector, 0) for no, vector in enumerate(unusable * 2)]
