@@ -50,6 +50,8 @@ _SETS_APART = sum(CUES[name] for name in WORD_CUES if name != "content_word")
 _BLOCKS = {*_TAG_CUE, *"div section center figure details summary hgroup thead tbody tfoot".split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PAGE_FRAME = {"html", "head", "body"}
+# Elements whose text a browser shows only if it cannot show the element itself.
+_FALLBACKS = {"audio", "canvas", "datalist", "noembed", "noframes", "object", "video"}
 # The open elements that a start tag ends. Any other block ends an open paragraph.
 _ENDS = {
     "li": {"p", "li"},
@@ -60,9 +62,9 @@ _ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
     | (script|style|title|noscript|template|textarea|select|svg|iframe)(?=[\s>])[^>]*+
-      (?<!/).*?(?:</\1\s*>|\Z)
+      (?<!/).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
     | (/?)([a-z][^\s/>]*)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>=]+|=)*+)>?
     | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -119,11 +121,12 @@ def _read_attributes(attributes: str) -> tuple[int, bool | None]:
 
 
 class _Open(NamedTuple):
-    """An open element, the node that its text goes to, and whether that is labelled as main."""
+    """An open element, the node that its text goes to, its label, and whether it is shown."""
 
     tag: str
     node: int
     main: bool
+    shown: bool = True
 
 
 class _PageReader:
@@ -152,21 +155,21 @@ class _PageReader:
         self._pop_to(0)
 
     def _add_text(self, text: str) -> None:
-        if self.run or text.strip():
+        if (self.run or text.strip()) and self.stack[-1].shown:
             self.run.append(unescape(text))
             if self.open["a"]:
                 self.link_chars += len(self.run[-1])
 
     def _end_run(self) -> None:
         if self.run and (text := " ".join("".join(self.run).split())):
-            cues, (_, node, main) = CUES["text"], self.stack[-1]
+            cues, (_, node, main, _) = CUES["text"], self.stack[-1]
             if len(text) <= SHORT_RUN_CHARS and _STOCK_PHRASE.search(text.lower()):
                 cues |= CUES["stock_phrase"]
             self.nodes.add(node, cues, text, min(self.link_chars, len(text)), main)
         self.run, self.link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID:
+        if tag in _VOID or (tag in _FALLBACKS and attributes.endswith("/")):
             if tag in ("br", "hr"):
                 self._end_run()
             return
@@ -177,12 +180,13 @@ class _PageReader:
         elif tag == "a":
             self._close(tag)
         cues, label = _read_attributes(attributes)
-        _, node, main = self.stack[-1]
+        _, node, main, shown = self.stack[-1]
         if is_block or cues & CUES["hidden"] or (cues & _SETS_APART and not self.run):
             self._end_run()
             node = self.nodes.add(node, cues | _TAG_CUE.get(tag, 0))
             self.blocks.append(len(self.stack))
-        self.stack.append(_Open(tag, node, main if label is None else label))
+        shown = shown and tag not in _FALLBACKS
+        self.stack.append(_Open(tag, node, main if label is None else label, shown))
         self.open[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -191,7 +195,7 @@ class _PageReader:
             while self.stack[level].tag != tag:
                 level -= 1
             self._pop_to(level)
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or tag == "br":
             self._end_run()
 
     def _pop_to(self, level: int) -> None:

@@ -98,6 +98,24 @@ def test_unseen_layouts_are_extracted(spark, extractor):
     assert wrong / total < 0.05
 
 
+@pytest.mark.parametrize(
+    "unseen",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- no --!>",
+        "<script>no</script defer>",
+        "<style>no</styles>no</style/>",
+        "<video><source src=a>Cannot <b>play</b> this.</video>",
+        "<object><object>no</object>no</object>",
+        "<object data=a />",
+    ],
+)
+def test_what_a_browser_does_not_show_ends_where_it_ends_there(unseen):
+    nodes = parse_pages([f"<p>one {unseen}two</br>three<canvas>no</p><p>four"])
+    assert list(filter(None, nodes.text)) == ["one two", "three", "four"]
+
+
 def test_boosting_learns_an_interaction():
     columns = np.random.default_rng(0).integers(0, 10, (4, 4000)).astype(np.float32)
     labels = (columns[0] > 3) ^ (columns[1] > 6)
