@@ -1,9 +1,9 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, STOC 2002, section 5).
 
 Each pass sorts the vectors by a string of random-hyperplane bits, in which close vectors tend to
-share a long prefix, and compares each with the next few. The verified pairs of all passes form
-the groups. A window cannot see all links of a group that is larger than itself, so links are
-then counted exactly inside each group.
+share a long prefix, and compares each with the next few. Where more vectors share a prefix than a
+window spans, all their pairs are compared in tiles, so crowding does not raise the chance of
+missing a link. The verified pairs form the groups, inside which links are then counted exactly.
 
 The passes move each vector as one byte per component, with a bound on the rounding error. Only
 where that bound leaves a link open are the full vectors compared, so no result depends on it.
@@ -43,7 +43,7 @@ class ProjectionSettings:
         threshold: The least cosine of a link.
         window: How many following vectors each one is compared with in a pass.
         miss_rate: The accepted chance that no pass brings a pair at the threshold together.
-        block_rows: How many vectors of a pass, or of a group, are handled at a time.
+        block_rows: How many vectors of a pass, a crowd or a group are handled at a time.
     """
 
     threshold: float = 0.98
@@ -56,10 +56,13 @@ class ProjectionSettings:
         if not 0 < self.window <= self.block_rows:
             raise ValueError("window must be between 1 and block_rows")
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The key bits that cut so many evenly spread vectors into runs of half a window."""
+        return max(math.ceil(math.log2(max(vectors, 1) / self.window)) + 1, 1)
+
     def passes(self, vectors: int) -> int:
-        """The passes that hold the miss rate among so many comparable, evenly spread vectors."""
-        prefix_bits = max(math.log2(max(vectors, 1) / self.window) + 1, 1)
-        meet = (1 - math.acos(self.threshold) / math.pi) ** prefix_bits
+        """The passes in which a pair at the threshold shares a prefix, but for the miss rate."""
+        meet = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return 1 if meet == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-meet))
 
 
@@ -173,13 +176,15 @@ def _exact_links(places: DataFrame, nodes: DataFrame, settings: ProjectionSettin
     return blocks.groupBy("block").applyInArrow(verify, LINK_SCHEMA)
 
 
-def _window_links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """Sort the codes of all passes in one shuffle, and fetch full vectors only for open rows."""
-    largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    sketch = _sketch("vector", settings.passes(largest), settings.seed)
-    sketched = nodes.select("node", "scope", sketch.alias("sketch"))
+def _pass_entries(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each node once per ``pass``, with its ``key`` there and its code."""
+    sketched = nodes.select("node", "scope", _sketch("vector", passes, seed).alias("sketch"))
     per_pass = F.posexplode("sketch.keys").alias("pass", "key")
-    entries = sketched.select(per_pass, "node", "sketch.error", "scope", "sketch.code")
+    return sketched.select(per_pass, "node", "sketch.error", "scope", "sketch.code")
+
+
+def _window_links(entries: DataFrame, nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Sort the codes of all passes in one shuffle, and fetch full vectors only for open rows."""
     order = ["pass", "scope", "key", "node"]
     ranges = entries.repartitionByRange(*order).sortWithinPartitions(*order)
     codes = ranges.select(F.spark_partition_id().alias("range"), "node", "scope", "error", "code")
@@ -188,37 +193,88 @@ def _window_links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
     return settled.union(_exact_links(_open_places(findings), nodes, settings))
 
 
+def _tiled(members: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Cut each set of so many ``nodes`` into slices, and repeat a row for each of its tiles."""
+    slices = F.ceil(F.col("nodes") / settings.block_rows)
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
+    tiled = sliced.withColumn("tile", F.explode(tiles(F.col("slice"), slices)))
+    on_diagonal = F.col("tile") == F.col("slice") * (slices + 1)
+    return tiled.withColumn("on_diagonal", on_diagonal).drop("nodes")
+
+
+def _compare_tile(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Masks of a tile's two slices, and which pairs of the two are links, each pair once."""
+    rows = unit_rows(tile["vector"])
+    left = tile["slice"].to_numpy() == tile["slice"][0].as_py()
+    if tile["on_diagonal"][0].as_py():
+        return left, left, np.triu(rows @ rows.T >= threshold, 1)
+    return left, ~left, rows[left] @ rows[~left].T >= threshold
+
+
+def _crowds(entries: DataFrame, prefix_bits: int, settings: ProjectionSettings) -> DataFrame:
+    """Each ``node`` in a run of one key prefix that overflows the window, with its ``crowd``.
+
+    A run is a crowd of so many ``nodes``. A dense cluster overflows in every pass, so the runs of
+    a scope are pooled into one crowd wherever that sends fewer rows to the tiles.
+    """
+    prefix = F.shiftright("key", KEY_BITS - prefix_bits)
+    run = F.shiftleft(F.col("pass").cast("bigint"), prefix_bits) + prefix
+    placed = entries.select("node", "scope", run.alias("run"))
+    sizes = placed.groupBy("scope", "run").agg(F.count("*").alias("nodes"))
+    overflowing = materialize(sizes.where(F.col("nodes") > settings.window + 1))
+    crowded = materialize(join_lookup(placed, overflowing, ["scope", "run"], "nodes"))
+
+    def slices(size: str) -> Column:
+        return F.ceil(F.col(size) / settings.block_rows)
+
+    costs = crowded.groupBy("scope").agg(
+        F.count_distinct("node").alias("pooled"), F.sum(slices("nodes")).alias("apart")
+    )
+    pools = costs.where(F.col("pooled") * slices("pooled") <= F.col("apart"))
+    members = join_lookup(crowded, pools, ["scope"], "pooled", "left").select(
+        "node",
+        F.when(F.isnull("pooled"), F.col("run")).otherwise(-1).alias("crowd"),
+        F.coalesce("pooled", "nodes").alias("nodes"),
+    )
+    return members.distinct()
+
+
+def _crowd_links(crowds: DataFrame, nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Compare all pairs of each crowd on full vectors. A tile returns spanning links, not pairs."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        left, right, linked = _compare_tile(tile, settings.threshold)
+        ids, (ones, others) = tile["node"].to_numpy(), np.nonzero(linked)
+        return link_table([np.stack([ids[left][ones], ids[right][others]])])
+
+    tiled = _tiled(crowds.join(nodes.select("node", "scope", "vector"), "node"), settings)
+    return tiled.groupBy("scope", "crowd", "tile").applyInArrow(link, LINK_SCHEMA)
+
+
+def _find_links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Links that connect every close pair which shares its key prefix in some pass."""
+    largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    entries = _pass_entries(nodes, settings.passes(largest), settings.seed)
+    crowds = _crowds(entries, settings.prefix_bits(largest), settings)
+    return _window_links(entries, nodes, settings).union(_crowd_links(crowds, nodes, settings))
+
+
 def _count_links(members: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Count, per node, the rows of other nodes in its group that it links with.
 
     A group is cut into slices and each pair of slices is one matrix product, so a task holds two
     slices at most and returns counts, not pairs.
     """
-    slices = F.ceil(F.col("nodes") / settings.block_rows)
-    sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-    tiled = sliced.withColumn("tile", F.explode(tiles(F.col("slice"), slices)))
-    on_diagonal = F.col("tile") == F.col("slice") * (slices + 1)
 
     def count(tile: pa.Table) -> pa.Table:
-        rows, copies = unit_rows(tile["vector"]), tile["copies"].to_numpy()
-        if tile["on_diagonal"][0].as_py():
-            linked = np.triu(rows @ rows.T >= settings.threshold, 1)
-            left = right = np.ones(len(rows), bool)
-        else:
-            left = tile["slice"].to_numpy() == tile["slice"][0].as_py()
-            right = ~left
-            linked = rows[left] @ rows[right].T >= settings.threshold
-        links = np.zeros(len(rows), np.int64)
+        left, right, linked = _compare_tile(tile, settings.threshold)
+        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked
         return pa.table({"node": tile["node"], "links": links})
 
-    counted = (
-        tiled.select("root", "tile", "slice", "node", "copies", "vector", "nodes")
-        .withColumn("on_diagonal", on_diagonal)
-        .groupBy("root", "tile")
-        .applyInArrow(count, "node bigint, links bigint")
-    )
+    tiled = _tiled(members.select("root", "node", "copies", "vector", "nodes"), settings)
+    counted = tiled.groupBy("root", "tile").applyInArrow(count, "node bigint, links bigint")
     return counted.groupBy("node").agg(F.sum("links").alias("links"))
 
 
@@ -256,7 +312,7 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    groups = label_groups(nodes, _window_links(nodes, settings))
+    groups = label_groups(nodes, _find_links(nodes, settings))
     members = materialize(groups.join(nodes.select("node", "content", "vector"), "node"))
     counts = _count_links(members.where(F.col("nodes") > 1), settings)
     linked = members.join(counts, "node", "left").select("content", "copies", "leader", "links")

@@ -43,6 +43,22 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert rows_of(found) == sorted(zip(ids, linked.sum(axis=1) - 1, components))
 
 
+@pytest.mark.parametrize(("clusters", "size", "block_rows"), [(1, 1500, 256), (60, 25, 32)])
+def test_links_are_found_in_clusters_that_overflow_the_window(spark, clusters, size, block_rows):
+    draw = np.random.default_rng(4)
+    centres = draw.choice([-1.0, 1.0], (clusters, 64)).repeat(size, axis=0)
+    vectors = centres + draw.normal(scale=0.19, size=centres.shape)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, linked = list(range(len(vectors))), unit @ unit.T >= 0.98
+    components = least_reachable(ids, lambda one, other: linked[one, other])
+    table = frame(spark, SCHEMA, [(no, vector, 0) for no, vector in enumerate(vectors.tolist())])
+
+    found = embedding_groups(table, ProjectionSettings(window=2, block_rows=block_rows))
+
+    assert clusters < len(set(components)) < len(ids)
+    assert rows_of(found) == sorted(zip(ids, linked.sum(axis=1) - 1, components))
+
+
 def test_a_code_lies_within_its_stated_error():
     heavy_tailed = np.random.default_rng(2).standard_cauchy((500, 48))
     rows = unit_rows(pa.array(heavy_tailed.tolist()))
