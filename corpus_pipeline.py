@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import load_corpus_table
 from shelfcast.llm.mixing import mix_sources
-from shelfcast.llm.plans import QUALITY_CUTOFF, labelled_quality_model, packing_manifest
+from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.plans import QUALITY_CUTOFF, labelled_quality_model
 from shelfcast.llm.secret_scan import fit_secret_scanner
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.sources.scratch import output_folder
@@ -48,8 +49,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. Repeats are packed again; a null text is one token."""
-    return packing_manifest(docs)
+    """Return every row's token ids in pieces, each with its sequence and its offset there.
+
+    A repeated document is packed again under another ``copy_id``, and a null text is one token.
+    `assemble_sequences` turns the result into one row per sequence.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [

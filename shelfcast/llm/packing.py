@@ -118,6 +118,27 @@ def pack_pieces(pieces: DataFrame, settings: PackSettings = PackSettings()) -> D
     )
 
 
+def pack_documents(docs: DataFrame, settings: PackSettings = PackSettings()) -> DataFrame:
+    """The `token_pieces` of all rows, with their ``ids``, at the places that `pack_pieces` finds.
+
+    ``copy_id`` numbers the rows of ``docs`` from 1, and so tells apart those of one ``doc_id``.
+    Reruns agree on it. The ids wait outside the sort and the search, and are shuffled once at most.
+    """
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    origin = F.struct("doc_id", F.xxhash64("text").alias("digest"), row_no)
+    cut = token_pieces(docs.select(origin.alias("doc_id"), "text"), settings)
+    pieces = materialize(cut.select("doc_id.*", "piece", "start", "length", "ids"))
+    rows = pieces.groupBy("doc_id", "digest", "row_no").agg(
+        F.collect_list(F.struct("piece", "length")).alias("pieces")
+    )
+    copies = number_rows(rows, ["doc_id", "digest"], "copy_id")
+    places = pack_pieces(copies.select("copy_id", F.inline("pieces")), settings)
+    by_row = places.drop("length").join(copies.select("copy_id", "row_no"), "copy_id")
+    return pieces.join(by_row.hint("shuffle_hash"), ["row_no", "piece"]).select(
+        "doc_id", "copy_id", "piece", "start", "length", "ids", "sequence_id", "offset"
+    )
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence, with all its ``ids`` and the ``offsets`` at which its pieces begin."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))

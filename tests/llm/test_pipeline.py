@@ -1,11 +1,13 @@
 """The five stages over a small corpus with planted junk, copies, secrets and odd rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 import corpus_pipeline
 from shelfcast.llm.corpus import TABLE_COLUMNS
+from shelfcast.llm.packing import assemble_sequences
+from shelfcast.llm.tokens import ID_BYTES, token_ids
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame
 
@@ -70,6 +72,20 @@ def test_every_mixed_document_is_packed(outputs):
     assert firsts == Counter(row.doc_id for row in outputs[3])
 
 
+def test_the_sequences_hold_the_tokens_of_each_copy_of_a_document(spark):
+    whole = prose(1, 3000)
+    docs = documents(spark, [(1, whole), (1, whole), (1, whole[:400]), (None, None), (2, "a b")])
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, "")
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    copies = defaultdict(bytes)
+    for row in packed.orderBy("piece").collect():
+        held = sequences[row.sequence_id][row.offset * ID_BYTES :]
+        copies[row.doc_id, row.copy_id] += held[: row.length * ID_BYTES]
+    encoded = docs.select("doc_id", token_ids("text")).collect()
+    expected = Counter((doc_id, ids + bytes(ID_BYTES)) for doc_id, ids in encoded)
+    assert Counter((doc_id, ids) for (doc_id, _), ids in copies.items()) == expected
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty_and_keeps_its_other_columns(spark, tmp_path, name, stage):
     docs = write_corpus(spark, tmp_path, [])
