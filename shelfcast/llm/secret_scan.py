@@ -2,8 +2,9 @@
 
 What the rules find in the corpus labels credentials by kind, and callers can add their own. Each
 credential is reduced to its shape, a string of character classes, so no secret is ever collected.
-The shapes of a kind give a probabilistic automaton. Every long token of every text is then scored
-by how much likelier some automaton makes it than the corpus's ordinary text does.
+The shapes of a kind give a probabilistic automaton. Every token of every text, and every stretch
+of it between separators, is then judged by how much likelier some automaton makes it than the
+corpus's ordinary text does.
 """
 
 import math
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.automata import Automaton, infer_automaton
+from shelfcast.llm.automata import STOP, Automaton, infer_automaton
 from shelfcast.llm.batches import flat_bytes, map_texts, tally, text_chunks
 from shelfcast.llm.corpus import whole_text
 from shelfcast.operators.sampling import hash_sample
@@ -50,6 +51,10 @@ _TO_SHAPE = str.maketrans(ALPHABET, SHAPES)
 # A byte's place in the alphabet, from 1. All other bytes are 0, a boundary between tokens.
 _CODES = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)], np.uint16)
 _CODE_COUNT = len(ALPHABET) + 1
+# By code, the log of the number of characters in its class.
+_SPELLING = np.log([1, *(len(members) for members in CLASSES for _ in members)])
+# A credential can begin after these and end before them, and can also hold them.
+SEPARATORS = "/.="
 
 # Publicly documented token layouts: the prefix, the characters that follow, and how many.
 _BASE62 = string.ascii_letters + string.digits
@@ -76,7 +81,6 @@ class ScanSettings:
         sample_shapes: The most credentials of a kind that its automaton is inferred from.
         max_example_length: Longer credentials are not learned from. They are still found.
         min_examples: A kind with fewer credentials gets no automaton.
-        min_length: The least length of a token that can be a credential by its format alone.
         min_log_odds: How much likelier than ordinary text, in nats, a format must make a token.
     """
 
@@ -84,7 +88,6 @@ class ScanSettings:
     max_example_length: int = 256
     min_examples: int = 20
     significance: float = 0.05
-    min_length: int = 16
     min_log_odds: float = 15.0
     seed: int = 0
 
@@ -109,10 +112,29 @@ class SecretScanner:
     settings: ScanSettings
 
     @cached_property
-    def _candidate(self) -> re.Pattern:
-        """A whole run of the alphabet, less any full stops and dashes that end it."""
-        member = f"[{re.escape(ALPHABET)}]"
-        return re.compile(f"(?<!{member}){member}{{{self.settings.min_length},}}(?<![.-])")
+    def _gains(self) -> np.ndarray:
+        """The most, from 0, that two adjacent codes add to the log odds of any stretch."""
+        parting = [0, *_CODES[list(SEPARATORS.encode())]]
+        closing = [*parting, _CODES[ord("-")]]
+        inside = -self.ordinary - _SPELLING
+        gains = np.maximum(inside, 0)
+        gains[parting, 1:] = np.maximum(gains[parting, 1:], inside[0, 1:])
+        gains[1:, closing] = np.maximum(gains[1:, closing], inside[1:, :1])
+        gains[0, 0] = 0
+        return gains.ravel()
+
+    def _candidates(self, text: str) -> Iterator[tuple[int, str]]:
+        """The start and text of each run of the alphabet in which a stretch might reach the odds.
+
+        Full stops and dashes that end a run are not part of it.
+        """
+        codes = _CODES.take(np.frombuffer(f" {text} ".encode("ascii", "replace"), np.uint8))
+        member = codes > 0
+        runs = np.flatnonzero(member[:-1] != member[1:]).reshape(-1, 2)
+        most = np.add.reduceat(self._gains.take(codes[:-1] * _CODE_COUNT + codes[1:]), runs[:, 0])
+        for start, end in runs[most >= self.settings.min_log_odds].tolist():
+            if run := text[start:end].rstrip(".-"):
+                yield start, run
 
     def log_odds(self, token: str) -> float:
         """The log likelihood of a token under its best format, less that as ordinary text."""
@@ -124,15 +146,52 @@ class SecretScanner:
         codes = _CODES[np.frombuffer(f" {token} ".encode(), np.uint8)]
         return best - spelling - self.ordinary[codes[:-1], codes[1:]].sum()
 
+    def _likely_stretches(self, run: str) -> Iterator[tuple[int, int]]:
+        """Per end and state, the likeliest stretch between `SEPARATORS`, if it reaches the odds.
+
+        Only the best way into a state is kept, so the time is linear in the length of the run.
+        """
+        automata = [automaton.moves for automaton in self.formats.values()]
+        codes, paths = _CODES[list(run.encode())].tolist(), {}
+        for at, (symbol, code) in enumerate(zip(run.translate(_TO_SHAPE), codes)):
+            cost = self.ordinary.item(codes[at - 1], code)
+            ways = [(*place, odds - cost, start) for place, (odds, start) in paths.items()]
+            if at == 0 or run[at - 1] in SEPARATORS:
+                ways += [(no, 0, -self.ordinary.item(0, code), at) for no in range(len(automata))]
+            paths = {}
+            for no, state, odds, start in ways:
+                if symbol in automata[no][state]:
+                    weight, following = automata[no][state][symbol]
+                    path = (odds + weight - _SPELLING.item(code), start)
+                    paths[no, following] = max(path, paths.get((no, following), path))
+            if at + 1 == len(run) or run[at + 1] in SEPARATORS:
+                least = self.settings.min_log_odds + self.ordinary.item(code, 0)
+                for (no, state), (odds, start) in paths.items():
+                    if odds + automata[no][state].get(STOP, (-math.inf, 0))[0] >= least:
+                        yield start, at + 1
+
+    def _run_spans(self, run: str) -> list[tuple[int, int]]:
+        """The value in name=value, or else the whole run, and the likely stretches outside that."""
+        found, rest = [], run
+        for start in dict.fromkeys((run.rstrip("=").rfind("=") + 1, 0)):
+            if self.log_odds(run[start:]) >= self.settings.min_log_odds:
+                found, rest = [(start, len(run))], run[:start].removesuffix("=")
+                break
+        if any(separator in run for separator in SEPARATORS):
+            found += self._likely_stretches(rest)
+        merged = []
+        for start, end in sorted(found):
+            if merged and start < merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+            else:
+                merged.append((start, end))
+        return merged
+
     def _format_spans(self, text: str) -> Iterator[Span]:
-        """The tokens that have a credential's format, as a whole or as the value in name=value."""
-        for match in self._candidate.finditer(text):
-            for start in dict.fromkeys((match[0].rstrip("=").rfind("=") + 1, 0)):
-                token = match[0][start:]
-                is_long = len(token) >= self.settings.min_length
-                if is_long and self.log_odds(token) >= self.settings.min_log_odds:
-                    yield INFERRED, match.start() + start, match.end()
-                    break
+        """The tokens, and the parts of tokens, that have a credential's format."""
+        for at, run in self._candidates(text):
+            for start, end in self._run_spans(run):
+                yield INFERRED, at + start, at + end
 
     def _scan(self, texts: pa.Array) -> list[list[Span]]:
         found = _rule_spans(texts)

@@ -67,6 +67,26 @@ def test_formats_find_credentials_that_no_rule_sees(spark, scanner, lead):
     assert found == [(no, [("format", 6, 6 + len(secret))]) for no, secret in enumerate(secrets)]
 
 
+def test_credentials_are_found_between_the_separators_of_a_longer_token(spark, scanner):
+    secrets = [
+        made_up(1000, "ghp_", string.ascii_letters + string.digits, 36),
+        made_up(1000, "TILL/", string.ascii_letters, 22),
+    ]
+    forms = ["🍞 https://host/hook/{0}", "host.{0}.json", "/v1/{0}/send", "{0}=1", "a/{0}/b={0}"]
+    forms.append("a/" * 5000 + "{0}")
+    docs = documents(spark, enumerate(form.format(secret) for form in forms for secret in secrets))
+    expected = [form.format("[SECRET]") for form in forms for _ in secrets]
+    assert rows_of(docs.select("doc_id", scanner.redact("text"))) == list(enumerate(expected))
+
+
+def test_the_odds_decide_on_short_tokens(spark):
+    keys = [made_up(no, "K_", string.digits, 9) for no in range(201)]
+    rows = [(no, f"{prose(no, 200)} {no % 10} token: {key}") for no, key in enumerate(keys[1:])]
+    short = fit_secret_scanner(documents(spark, rows))
+    docs = documents(spark, [(1, f"use {keys[0]} on till 7")])
+    assert rows_of(docs.select(short.redact("text"))) == [("use [SECRET] on till 7",)]
+
+
 def test_ordinary_long_tokens_are_left_alone(spark, scanner):
     tokens = "internationalization 1234567890123456 docs/getting_started.html 192.168.100.200/24"
     docs = documents(spark, enumerate([tokens, tokens.upper(), "=" * 40, *ODD_TEXTS]))
