@@ -37,6 +37,7 @@ RULES = (
     ("access", r"(AKIA[A-Z0-9]{16,})", 20),
     ("hex", r"([0-9a-f]{24,})", 24),
 )
+WHOLE_MATCH, SECRET_VALUE = 0, 1
 INFERRED = "format"
 KINDS = (*(kind for kind, _, _ in RULES), INFERRED)
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -92,14 +93,14 @@ class ScanSettings:
     seed: int = 0
 
 
-def _rule_spans(texts: pa.Array) -> list[list[Span]]:
-    """Per text, each rule's leftmost matches that do not overlap and are long enough."""
+def _rule_spans(texts: pa.Array, part: int) -> list[list[Span]]:
+    """Per text, a part of each rule's leftmost matches that do not overlap and are long enough."""
     spans = [[] for _ in range(len(texts))]
     for kind, pattern, least in RULES:
         # Arrow's matcher cannot list matches, but it rules out most texts far faster.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            spans[row] += [(kind, *match.span(part)) for match in matches if len(match[1]) >= least]
     return spans
 
 
@@ -193,8 +194,8 @@ class SecretScanner:
             for start, end in self._run_spans(run):
                 yield INFERRED, at + start, at + end
 
-    def _scan(self, texts: pa.Array) -> list[list[Span]]:
-        found = _rule_spans(texts)
+    def _scan(self, texts: pa.Array, part: int) -> list[list[Span]]:
+        found = _rule_spans(texts, part)
         for text, spans in zip(texts.to_pylist(), found):
             ruled = np.zeros(len(text), bool)
             for _, start, end in spans:
@@ -207,17 +208,21 @@ class SecretScanner:
     def spans(self, text: Column | str) -> Column:
         """The secrets in a whole text as `SPANS`, ordered by start and then as in `KINDS`.
 
-        Places are code points, and the end is exclusive. Spans of different kinds can overlap,
-        but a format adds none that the rules cover already. A null or empty text has no spans.
+        Places are code points, and the end is exclusive. A rule's span is its whole match, so that
+        of an assignment begins at the name. Spans of different kinds can overlap, but a format
+        adds none that the rules cover already. A null or empty text has no spans.
         """
 
         def find(texts: pa.Array) -> pa.Array:
-            return pa.array(self._scan(texts), pa.list_(_SPAN))
+            return pa.array(self._scan(texts, WHOLE_MATCH), pa.list_(_SPAN))
 
         return map_texts(text, find, SPANS)
 
     def redact(self, text: Column | str, marker: str = "[SECRET]") -> Column:
-        """The text with a marker for each run of overlapping `spans`. A null text stays null."""
+        """The text with a marker for each run of overlapping secrets. A null text stays null.
+
+        An assignment keeps its name and loses its value.
+        """
 
         def without(original: str, spans: list[Span]) -> str:
             parts, done = [], 0
@@ -228,7 +233,8 @@ class SecretScanner:
             return "".join([*parts, original[done:]])
 
         def clean(texts: pa.Array) -> pa.Array:
-            return pa.array(map(without, texts.to_pylist(), self._scan(texts)), pa.string())
+            found = self._scan(texts, SECRET_VALUE)
+            return pa.array(map(without, texts.to_pylist(), found), pa.string())
 
         return F.when(F.isnotnull(text), map_texts(text, clean, "string"))
 
@@ -239,7 +245,7 @@ def _found_credentials(docs: DataFrame) -> DataFrame:
 
     def values(texts: pa.Array) -> pa.Array:
         found = []
-        for text, spans in zip(texts, _rule_spans(texts)):
+        for text, spans in zip(texts, _rule_spans(texts, SECRET_VALUE)):
             whole = text.as_py() if spans else ""
             found.append([(kind, whole[start:end]) for kind, start, end in spans])
         return pa.array(found, pa.list_(entry))

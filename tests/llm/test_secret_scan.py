@@ -30,7 +30,7 @@ def rule_spans_slowly(text):
     assign = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -99,6 +99,12 @@ def test_overlapping_spans_become_one_marker(spark, scanner):
     assert rows_of(redacted) == [('柚子 token = "[SECRET]" and [SECRET], end',)]
 
 
+def test_an_assignment_s_span_begins_at_its_name_which_redaction_keeps(spark, scanner):
+    docs = documents(spark, [(1, f'🍞 Token = "{"a" * 24}"')])
+    found = docs.select(scanner.spans("text"), scanner.redact("text")).first()
+    assert tuple(found) == ([("assign", 2, 35), ("hex", 11, 35)], '🍞 Token = "[SECRET]"')
+
+
 def test_the_plan_lists_and_digests_what_the_rules_define(spark, tmp_path):
     draw = random.Random(5)
     pieces = ["Token", "API_KEY", "apikey", "passwd", "ſecret", "=", ": ", " ", '"', "'", "é", "🍞"]
