@@ -1,89 +1,182 @@
 """An exact nearest-neighbour join by Euclidean distance, for a few numeric columns.
 
 Median cuts through a sample divide the space into cells. A query's own cell gives it a radius that
-holds enough neighbours, and it is then joined to just the cells that reach into that radius. The
+holds enough neighbours, and it is then sent to just the cells that reach into that radius. The
 sample bears only on the amount of work, never on the result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.combine import constant
 from shelfcast.operators.sampling import hash_sample
-from shelfcast.session import task_count
+from shelfcast.session import task_count, tasks_for_rows
 from shelfcast.sources.scratch import materialize
 
 SAMPLE_ROWS = 250_000
-CELL_ROWS = 128
-# Lets no rounding error rule out a cell that touches the radius.
+# Large enough for matrix products to pay, and for a query to reach few cells.
+CELL_ROWS = 4096
+# Lets no rounding error rule out a cell or a candidate that touches the radius.
 RADIUS_SLACK = 1 + 1e-9
+# About how many pairs of a query and a candidate a task compares at once.
+TILE_PAIRS = 100_000
+# The most paths through the tree that a task follows at once.
+WALK_PATHS = 50_000
 
-_CUT = "struct<axis: int, at: double, low: double, high: double, below: int, above: int>"
+_CUT = np.dtype(
+    {
+        "names": ["axis", "at", "low", "high", "below", "above"],
+        "formats": ["i4", "f8", "f8", "f8", "i4", "i4"],
+    }
+)
+_NO_CUT = (-1, 0.0, 0.0, 0.0, 0, 0)
 
 
 class _Cells:
-    """A tree of cuts. ``low`` and ``high`` bound a cut's region on its axis; a cell has no cut."""
+    """A tree of cuts. ``low`` and ``high`` bound a cut's region on its axis; a cell has no cut.
 
-    def __init__(self, sample: np.ndarray, least_rows: int) -> None:
-        self.cuts: list[dict | None] = []
-        self.depth = 0
-        self._divide(sample, least_rows, {}, 0)
-        self.table = constant(self.cuts, f"array<{_CUT}>")
+    Tasks get the tree as a broadcast. As a literal, it would be copied into every expression that
+    reads it and into every description of the plan, until the application ran out of memory.
+    """
+
+    def __init__(self, spark: SparkSession, sample: np.ndarray, least_rows: int) -> None:
+        self.cuts: list[tuple] = []
+        self._divide(sample, least_rows, {})
+        self._shared = spark.sparkContext.broadcast(np.array(self.cuts, _CUT))
 
-    def _divide(self, points: np.ndarray, least_rows: int, bounds: dict, depth: int) -> int:
-        node, self.depth = len(self.cuts), max(self.depth, depth)
-        self.cuts.append(None)
+    def _divide(self, points: np.ndarray, least_rows: int, bounds: dict) -> int:
+        node = len(self.cuts)
+        self.cuts.append(_NO_CUT)
         if len(points) < 2 * least_rows:
             return node
-        middle = np.quantile(points, 0.5, axis=0, method="lower")
+        middle = np.sort(points, axis=0)[(len(points) - 1) // 2]
         for axis in np.argsort(-np.abs(points - middle).mean(axis=0)).tolist():
-            at = float(middle[axis])
-            is_above = points[:, axis] > at
-            if is_above.sum() >= least_rows:
-                low, high = bounds.get(axis, (None, None))
-                sides = {"below": (~is_above, (low, at)), "above": (is_above, (at, high))}
-                self.cuts[node] = {"axis": axis, "at": at, "low": low, "high": high} | {
-                    name: self._divide(points[rows], least_rows, bounds | {axis: span}, depth + 1)
-                    for name, (rows, span) in sides.items()
-                }
-                break
+            # Points at the median go below, unless that leaves too few above.
+            for at in (middle[axis], np.nextafter(middle[axis], -math.inf)):
+                is_above = points[:, axis] > at
+                if least_rows <= is_above.sum() <= len(points) - least_rows:
+                    low, high = bounds.get(axis, (-math.inf, math.inf))
+                    below = self._divide(points[~is_above], least_rows, bounds | {axis: (low, at)})
+                    above = self._divide(points[is_above], least_rows, bounds | {axis: (at, high)})
+                    self.cuts[node] = (axis, at, low, high, below, above)
+                    return node
         return node
 
-    def containing(self, point: Column) -> Column:
-        """The cell of a point."""
-
-        def descend(node: Column, _: Column) -> Column:
-            cut = self.table[node]
-            is_above = point[cut["axis"]] > cut["at"]
-            return F.when(is_above, cut["above"]).when(~is_above, cut["below"]).otherwise(node)
-
-        return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
-
-    def within(self, point: Column, radius: Column) -> Column:
-        """The cells that come within a radius of a point."""
-
-        def region(node: Column, gap: Column) -> Column:
-            return F.struct(node.alias("node"), gap.alias("gap"))
-
-        def halves(whole: Column) -> Column:
-            cut = self.table[whole["node"]]
-            value = point[cut["axis"]]
-            outside = F.greatest(cut["low"] - value, value - cut["high"], F.lit(0.0))
-            across = whole["gap"] - outside * outside + (value - cut["at"]) ** 2
-            below = region(cut["below"], F.when(value > cut["at"], across).otherwise(whole["gap"]))
-            above = region(cut["above"], F.when(value > cut["at"], whole["gap"]).otherwise(across))
-            return F.when(cut.isNull(), F.array(whole)).otherwise(F.array(below, above))
-
-        def descend(regions: Column, _: Column) -> Column:
-            finer = F.flatten(F.transform(regions, halves))
-            return F.filter(finer, lambda part: part["gap"] <= radius * radius * RADIUS_SLACK)
+    def __len__(self) -> int:
+        return (len(self.cuts) + 1) // 2
+
+    def attach(self, rows: DataFrame, point: str, radius: str | None = None) -> DataFrame:
+        """Add the ``_cell`` of a row's point. With a radius, repeat the row for each cell in it."""
+        shared = self._shared
+
+        def walk(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            points = batch[point].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            if radius:
+                limits = batch[radius].to_numpy(zero_copy_only=False) ** 2 * RADIUS_SLACK
+            # A path is a row, a node, and the squared gap between the row's point and that node.
+            size = len(batch)
+            pending = [(np.arange(size), np.zeros(size, np.int32), np.zeros(size))]
+            while pending:
+                row, node, gap = pending.pop()
+                ends = shared.value["axis"][node] < 0
+                if ends.any():
+                    yield batch.take(row[ends]).append_column("_cell", pa.array(node[ends]))
+                row, cut, gap = row[~ends], shared.value[node[~ends]], gap[~ends]
+                value = points[row, cut["axis"]]
+                is_below = value <= cut["at"]
+                paths = [row, np.where(is_below, cut["below"], cut["above"]), gap]
+                if radius:
+                    outside = value - value.clip(cut["low"], cut["high"])
+                    across = gap - outside**2 + (value - cut["at"]) ** 2
+                    beyond = [row, np.where(is_below, cut["above"], cut["below"]), across]
+                    too_far = across > limits[row]
+                    paths = [np.append(near, far[~too_far]) for near, far in zip(paths, beyond)]
+                for start in range(0, len(paths[0]), WALK_PATHS):
+                    pending.append(tuple(part[start : start + WALK_PATHS] for part in paths))
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from walk(batch)
+
+        return rows.mapInArrow(per_task, rows.withColumn("_cell", F.lit(0)).schema)
+
+
+def _nearest_by_cell(
+    asked: DataFrame, placed: DataFrame, count: int, tasks: int, lanes: int
+) -> DataFrame:
+    """Pair each ``_query`` with up to ``count`` nearest of its ``_cell`` within its ``_radius``.
 
-        start = F.array(region(F.lit(0), F.lit(0.0)))
-        return F.aggregate(F.array_repeat(F.lit(0), self.depth), start, descend)["node"]
+    A task holds one cell's candidates at a time, and the queries stream past. Each cell's queries
+    are dealt to ``lanes``, which all get its candidates. Ties go to the lesser ``_key``.
+    """
+    asking, offered = (rows.drop("_cell", "_point", "_key") for rows in (asked, placed))
+    query_columns, candidate_columns = asking.columns, offered.columns
+
+    def matrix(vectors: pa.Array) -> np.ndarray:
+        return np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), -1)
+
+    def distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.sqrt(sum(gap * gap for gap in np.moveaxis(some - others, -1, 0)))
+
+    def matches(queries: np.ndarray, radii: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
+        # A product bounds the squared distances from below, and only the close ones are computed.
+        centre = np.median(points, axis=0)
+        squares = ((points - centre) ** 2).sum(axis=1) / RADIUS_SLACK
+        factors = np.vstack([-2 * (points - centre).T, squares])
+        step = math.ceil(TILE_PAIRS / len(points))
+        for start in range(0, len(queries), step):
+            tile, radius = queries[start : start + step], radii[start : start + step]
+            bounds = np.column_stack([tile - centre, np.ones(len(tile))]) @ factors
+            if np.isinf(radius).any() and len(points) > count:
+                likely = points[np.argpartition(bounds, count, axis=1)[:, :count]]
+                radius = np.minimum(radius, distances(tile[:, None], likely).max(axis=1))
+            limits = radius**2 * RADIUS_SLACK - ((tile - centre) ** 2).sum(axis=1) / RADIUS_SLACK
+            row, point = np.divmod(np.flatnonzero(~(bounds > limits[:, None])), len(points))
+            distance = distances(tile[row], points[point])
+            ranks = np.arange(len(row)) - np.searchsorted(row, row)
+            best = np.lexsort((distance, row))[ranks < count]
+            yield start + row[best], point[best], distance[best]
+
+    def paired(queries: pa.RecordBatch, cell: pa.RecordBatch) -> pa.RecordBatch:
+        radii = queries["_radius"].to_numpy()
+        found = matches(matrix(queries["_query"]), radii, matrix(cell["_point"]))
+        row, point, distance = map(np.concatenate, zip(*found))
+        return pa.record_batch(
+            {name: queries[name].take(row) for name in query_columns}
+            | {name: cell[name].take(point) for name in candidate_columns}
+            | {"distance": distance}
+        )
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_group = [], None
+        for batch in filter(len, batches):
+            groups, sides = batch["_group"].to_numpy(), batch["_is_query"].to_numpy()
+            edges = np.flatnonzero(np.diff(groups) | np.diff(sides)) + 1
+            for start, stop in pairwise([0, *edges.tolist(), len(batch)]):
+                if groups[start] != held_group:
+                    held, held_group = [], groups[start]
+                if not sides[start]:
+                    held.append(batch[start:stop])
+                elif held:
+                    yield paired(batch[start:stop], pa.concat_batches(held))
+
+    own_lane = F.pmod(F.xxhash64(*query_columns), F.lit(lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    queries = asked.withColumns({"_is_query": F.lit(1), "_lane": own_lane})
+    candidates = placed.withColumns({"_is_query": F.lit(0), "_lane": every_lane})
+    return (
+        candidates.unionByName(queries, allowMissingColumns=True)
+        .withColumn("_group", F.col("_cell") * lanes + F.col("_lane"))
+        .drop("_cell", "_lane")
+        .repartition(tasks, "_group")
+        .sortWithinPartitions("_group", "_is_query", "_key")
+        .mapInArrow(per_task, asking.crossJoin(offered).withColumn("distance", F.lit(0.0)).schema)
+    )
 
 
 def nearest_rows(
@@ -109,27 +202,27 @@ def nearest_rows(
     )
     drawn = hash_sample(points.select("_point"), SAMPLE_ROWS, seed=0).toArrow()
     sample = drawn["_point"].combine_chunks().flatten().to_numpy().reshape(-1, len(columns))
-    per_cell = math.ceil(CELL_ROWS / 2 * len(sample) / max(points.count(), 1))
-    cells = _Cells(sample, max(count, per_cell))
-    placed = materialize(points.withColumn("_cell", cells.containing(F.col("_point"))))
+    spark, point_count = queries.sparkSession, points.count()
+    per_cell = math.ceil(CELL_ROWS / 2 * len(sample) / max(point_count, 1))
+    cells = _Cells(spark, sample, max(count, per_cell))
+    placed = materialize(cells.attach(points, "_point")).withColumn("_key", F.col(candidate_key))
 
-    query = F.col("_query")
-    gaps = [query[no] - F.col("_point")[no] for no in range(len(columns))]
-    distance = F.sqrt(sum(gap * gap for gap in gaps))
-    match_no = F.row_number().over(Window.partitionBy(query_key).orderBy("distance", candidate_key))
-
-    def nearest(pairs: DataFrame) -> DataFrame:
-        ranked = pairs.withColumn("distance", distance).withColumn("match_no", match_no)
-        return ranked.where(F.col("match_no") <= count)
+    def nearest(asked: DataFrame) -> DataFrame:
+        rows = point_count + asked.count()
+        tasks = max(task_count(spark), tasks_for_rows(spark, rows))
+        return _nearest_by_cell(asked, placed, count, tasks, math.ceil(tasks / len(cells)))
 
     asked = queries.select(query_key, F.array(*columns).alias("_query"))
-    at_home = nearest(asked.withColumn("_cell", cells.containing(query)).join(placed, "_cell"))
-    reach = (
-        at_home.groupBy(query_key)
+    at_home = materialize(cells.attach(asked, "_query")).withColumn("_radius", F.lit(math.inf))
+    reach = materialize(
+        nearest(at_home)
+        .groupBy(query_key)
         .agg(F.first("_query").alias("_query"), F.max("distance").alias("_radius"))
-        .repartition(task_count(queries.sparkSession), query_key)
-        .withColumn("_cell", F.explode(cells.within(query, F.col("_radius"))))
     )
-    # Spark cannot know how many cells a query reaches, and might broadcast them without the hint.
-    close = reach.hint("merge").join(placed, "_cell").where(distance <= F.col("_radius"))
-    return nearest(close).select(query_key, "match_no", "distance", *carried)
+    match_no = F.row_number().over(Window.partitionBy(query_key).orderBy("distance", candidate_key))
+    return (
+        nearest(cells.attach(reach, "_query", "_radius"))
+        .withColumn("match_no", match_no)
+        .where(F.col("match_no") <= count)
+        .select(query_key, "match_no", "distance", *carried)
+    )

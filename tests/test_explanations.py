@@ -7,6 +7,7 @@ import numpy as np
 
 from shelfcast.learning.explanations import shapley_values
 from shelfcast.operators import neighbours
+from shelfcast.session import fallback_options
 from tests.forests import random_forest, score_slowly
 from tests.support import assert_rows, frame
 
@@ -60,3 +61,35 @@ def test_neighbours_are_exact_among_ties_outliers_and_a_crowded_point(spark, mon
     ]
     tables = table_of(spark, "query", queries), "query", table_of(spark, "point", points), "point"
     assert_rows(neighbours.nearest_rows(*tables, INPUTS, 3), expected)
+
+
+def test_the_plan_of_a_neighbour_search_does_not_grow_with_its_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 4)
+    draw = np.random.default_rng(2)
+    queries = table_of(spark, "query", draw.random((3, 4)))
+
+    def plan_length(size):
+        points = table_of(spark, "point", draw.random((size, 4)))
+        found = neighbours.nearest_rows(queries, "query", points, "point", INPUTS, 2)
+        return len(found._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_length(2000) < 1.5 * plan_length(10)
+
+
+def test_neighbours_are_exact_from_a_few_pairs_and_paths_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 400)
+    monkeypatch.setattr(neighbours, "TILE_PAIRS", 700)
+    monkeypatch.setattr(neighbours, "WALK_PATHS", 3)
+    draw = np.random.default_rng(3)
+    points, queries = draw.random((1000, 4)), draw.random((40, 4))
+    # So far from the middle of its cell, a matrix product cannot tell these points apart.
+    points[:60] += 1e9
+    queries[:10] += 1e9
+    expected = [
+        (query, rank + 1, row[point], point)
+        for query, row in enumerate(np.linalg.norm(queries[:, None] - points, axis=2))
+        for rank, point in enumerate(np.argsort(row)[:2].tolist())
+    ]
+    tables = table_of(spark, "query", queries), "query", table_of(spark, "point", points), "point"
+    with fallback_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        assert_rows(neighbours.nearest_rows(*tables, INPUTS, 2), expected)
