@@ -1,11 +1,13 @@
 """Starting a Spark session, and changing its options for the length of one step."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MIN_CLUSTER_TASKS = 200
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 250_000
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -29,6 +31,15 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, floor)
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """How many tasks to deal rows to, for a step that holds its rows in memory.
+
+    Spark sizes tasks by compressed bytes, and knows nothing of what a step then makes of them.
+    """
+    busy = min(task_count(spark), rows // MIN_TASK_ROWS)
+    return max(math.ceil(rows / MAX_TASK_ROWS), busy, 1)
+
+
 def private_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
     """A copy of the session with further options, which jobs in other threads do not see."""
     session = spark.newSession()

@@ -60,6 +60,11 @@ def evaluate(
     return results.sort_by("no")["result"].to_pylist()
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task has."""
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
