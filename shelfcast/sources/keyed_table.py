@@ -38,19 +38,28 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been written to {self.journal.path}")
         return self._current(self.journal.entry["layers"], only).drop("_deleted", "_change_no")
 
-    def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, note: dict[str, Any] | None = None, expected_size: int = 0
+    ) -> None:
         """Make the rows the table's whole content."""
         rows = rows.withColumns({"_deleted": F.lit(False), "_change_no": F.lit(0)})
-        base = LayerStore(self.journal, self.keys, rows.schema).write(rows)
+        base = LayerStore(self.journal, self.keys, rows.schema).write(rows, expected_size)
         entry = {"layers": [base], "change_no": 0, "note": note or {}}
         self.journal.publish({**entry, "schema": rows.schema.jsonValue()})
 
     def merge(
-        self, rows: DataFrame, delete: DataFrame | None = None, note: dict[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        delete: DataFrame | None = None,
+        note: dict[str, Any] | None = None,
+        expected_size: int = 0,
     ) -> None:
-        """Upsert the rows. Keys that occur in ``delete`` but not in ``rows`` are removed."""
+        """Upsert the rows. Keys that occur in ``delete`` but not in ``rows`` are removed.
+
+        A guess at the rows' stored bytes, ``expected_size``, spares writing many rows twice.
+        """
         if not self.exists:
-            self.replace(rows, note)
+            self.replace(rows, note, expected_size)
             return
         entry, store = self.journal.entry, self._store()
         change_no = entry["change_no"] + 1
@@ -58,7 +67,8 @@ class KeyedTable:
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        layers = [*entry["layers"], store.write(changes.withColumn("_change_no", F.lit(change_no)))]
+        changes = changes.withColumn("_change_no", F.lit(change_no))
+        layers = [*entry["layers"], store.write(changes, expected_size)]
 
         def combine(newest: list[Layer]) -> DataFrame:
             # Removals must be kept for as long as an older layer can still hold the key.
@@ -80,5 +90,9 @@ class KeyedTable:
         if len(layers) == 1:
             return base
         changes = self._store().read(layers[1:], only)
-        unchanged = base.join(changes, self.keys, "anti").select(base.columns)
+        if only is None and layers[0]["buckets"] > 1:
+            doubtful, untouched = self._store().split(base, changes)
+            unchanged = untouched.unionByName(doubtful.join(changes, self.keys, "anti"))
+        else:
+            unchanged = base.join(changes, self.keys, "anti").select(base.columns)
         return unchanged.unionByName(self._latest(changes).where(~F.col("_deleted")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.key_filter import split_by_keys
 from shelfcast.sources import files
 from shelfcast.sources.journal import Journal
 
@@ -47,10 +48,16 @@ class LayerStore:
             touched = [no for (no,) in only.select(self._bucket(finest)).distinct().collect()]
         folders = [folder for layer in layers for folder in self._folders(layer, touched)]
         rows = self.journal.read(folders, self.schema)
+        if touched:
+            rows, _ = self.split(rows, only)
         if only is not None:
             rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "semi")
         return rows.select(self.schema.names)
 
+    def split(self, rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in ``wanted``, and the others, which no join need shuffle."""
+        return split_by_keys(rows, wanted, self._typed_keys())
+
     def write(self, rows: DataFrame, expected_size: int = 0) -> Layer:
         """Write a layer. One that turns out to be large is written again, in buckets."""
         buckets = bucket_count(expected_size)
@@ -82,9 +89,11 @@ class LayerStore:
         first = next(outweighed, len(layers) - 2)
         return [*layers[:first], self.write(combine(layers[first:]), sum(sizes[first:]))]
 
+    def _typed_keys(self) -> list[Column]:
+        return [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+
     def _bucket(self, buckets: int) -> Column:
-        keys = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
-        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        return F.pmod(F.xxhash64(*self._typed_keys()), F.lit(buckets))
 
     def _folders(self, layer: Layer, touched: list[int] | None) -> list[str]:
         if touched is None or layer["buckets"] == 1:
