@@ -1,7 +1,10 @@
 """What the streaming jobs share: file streams, checkpoints and sinks that tolerate a replay."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,20 +34,28 @@ def read_stream(
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row per key, in the batch where the key first occurs. Needs update mode.
+    """Pass on one row per key, in the batch where the key first occurs.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate folds the copies
-    first, and a key is new exactly if all its sightings carry the same batch time. Copies may come
-    at any distance, so the state has no watermark.
+    ``dropDuplicates`` alone would shuffle every copy of a row to one task, so copies are first
+    folded within each Arrow batch. An aggregate would fold them too, but holds and spills all
+    distinct rows of a task. Copies may come at any distance, so the state has no watermark.
     """
-    others = [F.first(name).alias(name) for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *others)
-        .where("_is_new")
-        .select(stream.columns)
-    )
+    keys = list(keys)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_no", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_no", "min")])
+            yield batch.take(firsts["_no_min"].to_numpy())
+
+    # The state compares bytes, so both zeros and all NaNs must be written alike.
+    alike = {
+        name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)).cast(kind)
+        for name, kind in stream.dtypes
+        if name in keys and kind in ("float", "double")
+    }
+    rows = stream.withColumns(alike)
+    return rows.mapInArrow(fold, rows.schema).dropDuplicates(keys)
 
 
 class StreamJob:

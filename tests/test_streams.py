@@ -11,7 +11,7 @@ from shelfcast.plans import streams, streams_sql
 from shelfcast.sources.schemas import ADJUSTMENTS, EXPORT_FILES, MODEL_LEAVES, MOVEMENT, REQUESTS
 from shelfcast.sources.tables import table_path
 from shelfcast.streaming.base import StreamJob, read_stream
-from shelfcast.streaming.loading import ExportLoader
+from shelfcast.streaming.loading import DistinctRecords, ExportLoader
 from shelfcast.streaming.weekly import WasteWeekCloser
 from tests.bakery import sale, waste
 from tests.support import Stopped, add_file, assert_same_rows, data_folder, rows_of, run_sql
@@ -145,3 +145,16 @@ def test_an_item_is_scored_when_another_item_s_sale_ends_its_fourth_week(spark,
     days = ["02/01/2020", "13/01/2020", "20/01/2020", "27/01/2020", "03/02/2020"]
     assert arrive(sale("01/01/2020", "OLD", 1), *[sale(day, "RYE", 1) for day in days]) == []
     assert arrive(sale("10/02/2020", "OLD", 1)) == [("RYE", date(2020, 2, 10))]
+
+
+def test_copies_are_folded_before_the_shuffle_without_holding_a_task_s_records(spark, tmp_path):
+    copies = [sale("01/01/2020", "RYE", 1)] * 5000
+    add_file(tmp_path, MOVEMENT, [*copies, sale("01/01/2020", "RYE", 2)])
+    job = DistinctRecords(spark, f"{tmp_path}/out")
+    job.start(read_stream(spark, table_path(tmp_path, MOVEMENT), MOVEMENT))
+    (query,) = job.queries
+    job.wait()
+    assert rows_of(job.records().select("quantity_sold")) == [(1,), (2,)]
+    assert "Aggregate" not in query._jsq.explainInternal(False)
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
