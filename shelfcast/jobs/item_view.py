@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import ITEM
 from shelfcast.functions.combine import any_of
 from shelfcast.operators.cohort import History
+from shelfcast.session import tasks_for_rows
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.layers import LayerStore
 
@@ -78,5 +79,6 @@ class ItemView(ABC):
 
     def _result(self, spans: DataFrame, history: History) -> DataFrame:
         start, end = (F.lit(day).cast("date") for day in history)
-        combined = self.combine(spans.repartition(ITEM))
+        tasks = tasks_for_rows(spans.sparkSession, spans.count())
+        combined = self.combine(spans.repartition(tasks, ITEM))
         return self.derive(combined.withColumns({"history_start": start, "history_end": end}))
