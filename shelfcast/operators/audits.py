@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CATEGORY, ITEM, LABEL, WEEK
 from shelfcast.functions.combine import first_match
 from shelfcast.functions.dates import utc_date
+from shelfcast.functions.key_filter import split_repeats
 from shelfcast.functions.numbers import total
 from shelfcast.functions.text import fold_spelling
 from shelfcast.operators import cohort, weekly
@@ -53,8 +54,13 @@ def funnel(movement: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def delivery_quality(movement: DataFrame) -> DataFrame:
-    """Count each day's delivered sales records by fault. A record can have several."""
-    copies = movement.groupBy(*movement.columns).agg(F.count("*").alias("copies"))
+    """Count each day's delivered sales records by fault. A record can have several.
+
+    Only the records whose hash may repeat are shuffled, to be compared in all their columns.
+    """
+    alike, sole = split_repeats(movement, movement.columns)
+    counted = alike.groupBy(*movement.columns).agg(F.count("*").alias("copies"))
+    copies = counted.unionByName(sole.withColumn("copies", F.lit(1)))
     delivery_date, sale_date = utc_date(F.col("delivered_at")), F.col("sale_date")
     faults = {
         "bad_time": sale_date.isNull(),
