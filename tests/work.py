@@ -14,9 +14,10 @@ from tests.bakery import sale
 
 @dataclass
 class Work:
-    """The bytes that all tasks wrote to shuffles."""
+    """The bytes that all tasks wrote to shuffles, and the rows that they read from files."""
 
     shuffled_bytes: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -32,7 +33,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     jvm_context.listenerBus().waitUntilEmpty()
     jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        work.shuffled_bytes += jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteBytes()
+        attempt = jvm_context.statusStore().lastStageAttempt(stage)
+        work.shuffled_bytes += attempt.shuffleWriteBytes()
+        work.rows_read += attempt.inputRecords()
 
 
 def shuffled_size(rows: DataFrame) -> int:
