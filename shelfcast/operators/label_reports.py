store_success_labels: share one shuffle between store and chain labels

Symptom: After their rollup, the weekly sales were shuffled three more times: to merge the stores, and for the chain's and the stores' item lifespans.
Evidence: On 4.5 million sales (0.07 GB) the job shuffled 616 MB, of which these three took 146, 53 and 188 MB.
Fix: The weeks are shuffled once by item, into tasks counted from the data, and only then repeated for store and chain. An item that would crowd its task is still spread by store and by week.
Effect: at 1 GB of input CPU 1331 -> 1353 s, shuffle 6.71 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5758 -> 5593 s, shuffle 41.31 -> 27.77 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1207 -> 1273 s, shuffle 5.93 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,6 +1,8 @@
 """Reports on the success labels: by category, by store, by percentile and over time."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from shelfcast.columns import CATEGORY, HIERARCHY, ITEM, LABEL, LAUNCH, STORE
 from shelfcast.functions.dates import utc_date
 from shelfcast.operators import cohort, weekly
 from shelfcast.operators.labels import label_launches, launch_totals
-from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.lookup import MAX_HOT_KEYS, join_lookup
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.percentiles import exact_percentiles
 from shelfcast.session import tasks_for_rows
@@ -17,6 +19,8 @@ from shelfcast.settings import FeatureSettings
 from shelfcast.sources.scratch import materialize
 
 ALL = "(all)"
+# Fewer than a task's usual rows, since each is held for a store and the chain, merged and sorted.
+STORE_WEEKS_PER_TASK = 50_000
 
 
 def category_summary(labels: DataFrame) -> DataFrame:
@@ -89,22 +93,67 @@ def month_end_labels(movement: DataFrame, settings: FeatureSettings) -> DataFram
 
 
 def store_labels(movement: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Label launches within each store, beside their chain-wide label. Reads the sales once."""
+    """Label launches within each store, beside their chain-wide label. Reads the sales once.
 
-    def label(weeks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        sales = weekly.keep_new_item_weeks(weeks, settings, scope)
-        return label_launches(sales, settings.percentile, scope)
+    The sales are rolled up by store and week. One more shuffle brings an item's weeks together,
+    and only after it is each week repeated, to count for its store and for the chain. An item
+    that would crowd its task is shuffled by store and by week instead.
+    """
+    scope, chain_wide = [STORE, "chain_wide"], F.col("chain_wide")
+
+    def merged(weeks: DataFrame) -> DataFrame:
+        return weekly.merge_item_weeks(weeks, [*scope, "history_start"])
 
-    store_weeks = materialize(weekly.item_weeks(cohort.dated_sales(movement), [STORE]))
-    chain = label(cohort.with_history_start(weekly.merge_item_weeks(store_weeks)))
-    starts = store_weeks.groupBy(STORE).agg(cohort.history_start(), F.count("*").alias("weeks"))
+    weeks = cohort.with_history_start(weekly.item_weeks(cohort.dated_sales(movement), [STORE]))
+    starts = weeks.groupBy(STORE).agg(
+        cohort.history_start().alias("store_start"), F.count("*").alias("weeks")
+    )
+    weeks = join_lookup(weeks, starts, [STORE], "weeks", "left")
+    gathered, crowded = map(_for_store_and_chain, _gather_items(weeks))
+    parts = merged(gathered), merged(crowded.where(chain_wide)), crowded.where(~chain_wide)
+    kept = [weekly.keep_new_item_weeks(part, settings, scope) for part in parts]
+    # Stored, so that the task that merges and sorts the weeks need not hold their totals too.
+    labels = label_launches(materialize(reduce(DataFrame.union, kept)), settings.percentile, scope)
+    chain = labels.where(chain_wide).select(*LAUNCH, F.col(LABEL).alias("chain_success"))
     return (
-        label(join_lookup(store_weeks, starts, [STORE], "weeks"), [STORE])
-        .join(chain.select(*LAUNCH, F.col(LABEL).alias("chain_success")), list(LAUNCH), "left")
+        labels.where(~chain_wide)
+        .join(chain, list(LAUNCH), "left")
         .select(STORE, *LAUNCH, "weeks_count", "average_sales", "threshold", LABEL, "chain_success")
     )
 
 
+def _gather_items(weeks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weeks dealt to tasks by item, and apart those of items that would fill half a task.
+
+    Weeks are counted in lots, by a hash of the item, so that the counts stay few for any catalogue.
+    """
+    lot = F.pmod(F.xxhash64(ITEM), F.lit(MAX_HOT_KEYS))
+    sizes = dict(weeks.groupBy(lot).count().collect())
+    rows = sum(sizes.values())
+    usual_tasks = int(weeks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, math.ceil(rows / STORE_WEEKS_PER_TASK))
+    most = max(rows / tasks / 2, 2 * rows / MAX_HOT_KEYS)
+    crowded = lot.isin([no for no, size in sizes.items() if size > most])
+    return weeks.where(~crowded).repartition(tasks, ITEM), weeks.where(crowded)
+
+
+def _for_store_and_chain(weeks: DataFrame) -> DataFrame:
+    """Repeat each week as ``chain_wide`` and, if it has a store, with the store's own start.
+
+    The chain's rows all get the store number 0, since a null would match nothing in a join.
+    """
+    chain_wide = F.col("chain_wide")
+    scoped = {
+        STORE: F.when(chain_wide, 0).otherwise(F.col(STORE)),
+        "history_start": F.when(chain_wide, F.col("history_start")).otherwise(F.col("store_start")),
+    }
+    return (
+        weeks.withColumn("chain_wide", F.explode(F.lit([True, False])))
+        .where(chain_wide | F.col(STORE).isNotNull())
+        .withColumns(scoped)
+    )
+
+
 def top_launches(labels: DataFrame, count: int) -> DataFrame:
     """Each category's best sellers. Every task cuts its rows to the top ones before the shuffle."""
     by_sales = Window.partitionBy(CATEGORY).orderBy(F.desc("average_sales"), *LAUNCH)
